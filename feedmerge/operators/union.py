@@ -1,0 +1,13 @@
+"""Union of batches whose column sets differ."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
+    """Union-all by column name; a column a batch lacks is NULL in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
