@@ -49,3 +49,16 @@ def wall_clock(text: Column | str) -> Column:
     """Read audit text 'yyyy-MM-dd HH:mm:ss.SSS' as a zone-less wall-clock time."""
     c = F.col(text) if isinstance(text, str) else text
     return F.try_to_timestamp(c, F.lit(AUDIT_FORMAT)).cast("timestamp_ntz")
+
+
+def utc_text(ts: Column | str, fmt: str) -> Column:
+    """Format an instant as UTC wall-clock text, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")), fmt)
+
+
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in days of 86400 seconds (fractional, negative when end is earlier)."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return (F.unix_micros(e) - F.unix_micros(s)) / F.lit(86_400_000_000.0)
