@@ -21,6 +21,9 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     the record key) and ``key`` a link key, NULL for a record without links.  Returns
     ``(node, label)`` with one row per distinct node.
     """
+    from feedmerge.sinks.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(links.sparkSession)
     edges = links.filter(F.col("key").isNotNull()).select("node", "key").distinct().checkpoint()
     labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):

@@ -25,7 +25,10 @@ def group_sequence(
     range-partitioned input is checkpointed, so both uses of it see the same rows in
     the same partitions even if a task is retried.
     """
+    from feedmerge.sinks.workspace import ensure_checkpoint_dir
+
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(g).asc() for g in group] + list(order)
     ranged = (

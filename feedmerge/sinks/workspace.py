@@ -18,7 +18,15 @@ def workspace_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the session's shared checkpoint folder."""
+    root = workspace_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used: ``<root>/feedmerge/<job>/<utc time>-<random>``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{workspace_root(spark)}/feedmerge/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{ensure_checkpoint_dir(spark)}/feedmerge/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
