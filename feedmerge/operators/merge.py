@@ -67,7 +67,8 @@ def upsert(
         same = [F.col(k).eqNullSafe(F.col("_k_" + k)) for k in keys]
         batch = (
             batch.join(copies, same)
-            .withColumn("_copies", F.when(F.col("_copies") > 1, fail).otherwise(F.col("_copies")))
+            # A predicate, so the check cannot be pruned away with the column.
+            .filter(F.when(F.col("_copies") > 1, fail.cast("boolean")).otherwise(F.lit(True)))
             .drop("_copies", *["_k_" + k for k in keys])
         )
     cols = list(dict.fromkeys(list(target.columns) + list(batch.columns)))
