@@ -68,6 +68,15 @@ def target_keys(L: Landing, entities: Sequence[str] = FACT_ENTITIES) -> DataFram
     return target_versions(L, entities).groupBy(*KEY).agg(F.max("updated_at").alias("updated_at"))
 
 
+def target_marks(L: Landing, entities: Sequence[str] = FACT_ENTITIES) -> DataFrame:
+    """Per (entity, source) the greatest readable instant of the target.
+
+    Aggregated straight from the target rows: the partial aggregation leaves one row
+    per task and source to shuffle, instead of every target key.
+    """
+    return target_versions(L, entities).groupBy("entity", "source").agg(F.max("updated_at").alias("mark"))
+
+
 def marks_from_keys(keys: DataFrame) -> DataFrame:
     """Per (entity, source) the greatest instant in the target (NULL when none is readable)."""
     return keys.groupBy("entity", "source").agg(F.max("updated_at").alias("mark"))

@@ -13,7 +13,7 @@ from feedmerge.operators import action_counts, changed_since, merge_actions, mer
 from feedmerge.operators.sequence import group_sequence
 from feedmerge.plans.common import (
     KEY, TARGETS, entity_records, landing, latest_records, marks_from_keys, only_active, target_keys,
-    target_versions, with_entities,
+    target_marks, target_versions, with_entities,
 )
 from feedmerge.sources import FACT_ENTITIES, Landing
 
@@ -24,7 +24,7 @@ def fact_batch(L: Landing, entities: Sequence[str] = FACT_ENTITIES, marks: DataF
     """Every record of an active source at or after its (entity, source) mark (all versions)."""
     recs = only_active(entity_records(L.api_pages, entities), L.tenants)
     if marks is None:
-        marks = marks_from_keys(target_keys(L, entities))
+        marks = target_marks(L, entities)
     return changed_since(recs, marks, keys=("entity",), default=DEFAULT_MARK)
 
 
@@ -34,7 +34,7 @@ def fact_actions(L: Landing, entities: Sequence[str] = FACT_ENTITIES) -> DataFra
     updated_at is the batch winner's instant, else the target's greatest.
     """
     tkeys = target_keys(L, entities)
-    batch = latest_records(fact_batch(L, entities, marks_from_keys(tkeys))).select(*KEY, "updated_at")
+    batch = latest_records(fact_batch(L, entities, target_marks(L, entities))).select(*KEY, "updated_at")
     m = merge_actions(tkeys, batch, list(KEY))
     upd = F.when(F.col("action") == "keep", F.col("t_updated_at")).otherwise(F.col("b_updated_at"))
     return m.select(*KEY, upd.alias("updated_at"), "action")
@@ -60,7 +60,7 @@ def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records kept by the incremental filter; dimensions pass unfiltered."""
     L = landing(spark, data_dir)
     recs = entity_records(L.api_pages)
-    marks = marks_from_keys(target_keys(L))
+    marks = target_marks(L)
     facts = changed_since(recs.filter(F.col("entity").isin(*FACT_ENTITIES)), marks)
     dims = recs.filter(~F.col("entity").isin(*FACT_ENTITIES))
     cols = ["page_id", "position", "source", "entity", "id"]

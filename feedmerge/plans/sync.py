@@ -22,7 +22,7 @@ from feedmerge.operators import action_counts, changed_since, check_pairing, lat
 from feedmerge.operators.conform import batch_presence, leaf_value
 from feedmerge.operators.flatten import leaf_paths, staging_name
 from feedmerge.plans.common import (
-    TARGETS, active_sources, entity_records, landing, latest_target_row, only_active, target_keys,
+    TARGETS, active_sources, entity_records, landing, latest_target_row, only_active, target_keys, target_marks,
 )
 from feedmerge.plans.facts import merge_counts_of
 from feedmerge.plans.normalize import RUN_TIME, stamp_lineage
@@ -174,8 +174,7 @@ class FactCycle:
 
     def marks(self) -> DataFrame:
         if self._marks is None:
-            tk = target_keys(self.L, self.entities)
-            self._marks = tk.groupBy("entity", "source").agg(F.max("updated_at").alias("mark"))
+            self._marks = target_marks(self.L, self.entities)
         return self._marks
 
     def write_rejects(self) -> None:

@@ -23,13 +23,15 @@ def parse_responses(responses: DataFrame, body: str = "body") -> DataFrame:
 
 
 def good_responses(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Responses with status 200 whose body parses; ``doc`` holds the parsed body."""
-    return (
-        responses.filter(F.col("http_status") == 200)
-        .withColumn("doc", F.try_parse_json(F.col(body)))
-        .filter(F.col("doc").isNotNull())
-        .drop(body)
-    )
+    """Responses with status 200 whose body parses; ``doc`` holds the parsed body.
+
+    The NULL check is a generator (zero or one row per response), not a filter:
+    Catalyst would push a predicate on the parsed body below the projection and parse
+    every body twice.
+    """
+    ok = responses.filter(F.col("http_status") == 200)
+    parsed_once = F.filter(F.array(F.try_parse_json(F.col(body))), lambda d: d.isNotNull())
+    return ok.select(*[c for c in ok.columns if c != body], F.explode(parsed_once).alias("doc"))
 
 
 def explode_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
