@@ -75,7 +75,9 @@ def run_page_parse(spark: SparkSession, landing_dir: str, schema: StructType, ou
     return f"{out_dir}/records"
 
 
-_VERSION = F.struct("updated_at", "page_id", "position")
+def _version():
+    """Version order of a record: instant, then landing page, then position."""
+    return F.struct("updated_at", "page_id", "position")
 
 
 def run_latest_per_key(
@@ -89,7 +91,7 @@ def run_latest_per_key(
     """
     stream = landed_stream(spark, landing_dir, schema, files_per_trigger).filter(F.col("entity") == entity)
     recs = parsed_records(stream)
-    agg = recs.groupBy("source", "id").agg(F.max(_VERSION).alias("v"))
+    agg = recs.groupBy("source", "id").agg(F.max(_version()).alias("v"))
     q = _changes_sink(agg, f"{out_dir}/changes", f"{out_dir}/_checkpoints/latest")
     _await(q)
     return f"{out_dir}/changes"
@@ -151,7 +153,7 @@ def run_fact_sync(
     facts = facts.join(F.broadcast(m), ["entity", "source"], "left").filter(
         F.col("updated_at") >= F.coalesce(F.col("_mark"), default_mark(default))
     )
-    agg = facts.groupBy("entity", "source", "id").agg(F.max(_VERSION).alias("v"))
+    agg = facts.groupBy("entity", "source", "id").agg(F.max(_version()).alias("v"))
     q1 = _changes_sink(agg, f"{out_dir}/changes", f"{out_dir}/_checkpoints/facts")
     q2 = _file_sink(rejected_responses(stream), f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects")
     _await(q1, q2)
