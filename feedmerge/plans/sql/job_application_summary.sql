@@ -12,7 +12,7 @@ WITH apps AS (
 ),
 jp AS (
   SELECT source, r ->> 'id' AS id, timezone('UTC', try_cast(r -> 'attributes' ->> 'updated-at' AS TIMESTAMPTZ)) AS u,
-         1 AS origin_rank, page_id AS tiebreak, NULL AS stamp, r -> 'attributes' ->> 'title' AS title, r -> 'attributes' ->> 'status' AS status
+         1 AS origin_rank, page_id AS tiebreak, CAST(NULL AS VARCHAR) AS stamp, r -> 'attributes' ->> 'title' AS title, r -> 'attributes' ->> 'status' AS status
   FROM (SELECT page_id, source, unnest(json_extract(body, '$.data[*]')) AS r FROM api_pages
         WHERE http_status = 200 AND json_valid(body) AND entity = 'job' AND json_type(body, '$.data') = 'ARRAY') y
   UNION ALL

@@ -13,7 +13,7 @@ landed AS (
   FROM recs
 ),
 versions AS (
-  SELECT source, id, updated_at, 'page' AS origin, 1 AS origin_rank, page_id AS tiebreak, NULL AS stamp
+  SELECT source, id, updated_at, 'page' AS origin, 1 AS origin_rank, page_id AS tiebreak, CAST(NULL AS VARCHAR) AS stamp
   FROM landed WHERE entity = 'candidate'
   UNION ALL
   SELECT source, id, CASE WHEN attributes_updated_at NOT IN ('None', 'nan', '') THEN timezone('UTC', try_cast(attributes_updated_at AS TIMESTAMPTZ)) END,

@@ -13,7 +13,7 @@ landed AS (
   FROM recs
 ),
 versions AS (
-  SELECT source, id, updated_at, 1 AS origin_rank, page_id AS tiebreak, NULL AS stamp,
+  SELECT source, id, updated_at, 1 AS origin_rank, page_id AS tiebreak, CAST(NULL AS VARCHAR) AS stamp,
          rec -> 'relationships' -> 'candidate' -> 'data' ->> 'id' AS candidate_id,
          rec -> 'relationships' -> 'job' -> 'data' ->> 'id' AS job_id
   FROM landed WHERE entity = 'job_application'
