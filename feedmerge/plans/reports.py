@@ -94,6 +94,16 @@ def approx_days_to_hire_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def with_share(counts: DataFrame, count_col: str, group: str = "source") -> DataFrame:
+    """Add ``share``: the row's count over its group's total.
+
+    The totals are one row per group (partial aggregation) and are broadcast back, so a
+    group with very many rows is never gathered into one task.
+    """
+    totals = counts.groupBy(group).agg(F.sum(count_col).alias("_total"))
+    return counts.join(F.broadcast(totals), group).withColumn("share", F.col(count_col) / F.col("_total")).drop("_total")
+
+
 def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected applications per source and reject reason, with the reason text and share."""
     L = landing(spark, data_dir)
@@ -104,10 +114,8 @@ def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     reasons = latest_per_key(
         entity_records(L.api_pages, ["reject_reasons"]), ["source", "id"], [F.col("page_id").desc(), F.col("position").desc()]
     ).select("source", F.col("id").alias("reject_reason_id"), jstr("rec", "attributes", "reason").alias("reason"))
-    out = counts.join(reasons, ["source", "reject_reason_id"], "left")
-    # One row per source and reason: the share window runs over this small result.
-    share = F.col("rejected") / F.sum("rejected").over(Window.partitionBy("source"))
-    return out.select("source", "reject_reason_id", "reason", "rejected", share.alias("share"))
+    out = with_share(counts.join(reasons, ["source", "reject_reason_id"], "left"), "rejected")
+    return out.select("source", "reject_reason_id", "reason", "rejected", "share")
 
 
 def application_hosts(L: Landing) -> DataFrame:
@@ -118,8 +126,7 @@ def application_hosts(L: Landing) -> DataFrame:
 def referral_site_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications per source and referring host, with the host's share of the source."""
     counts = application_hosts(landing(spark, data_dir)).groupBy("source", "host").agg(F.count(F.lit(1)).alias("applications"))
-    share = F.col("applications") / F.sum("applications").over(Window.partitionBy("source"))
-    return counts.select("source", "host", "applications", share.alias("share"))
+    return with_share(counts, "applications").select("source", "host", "applications", "share")
 
 
 def approx_top_referring_sites(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

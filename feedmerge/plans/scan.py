@@ -97,17 +97,23 @@ def singleton_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def classify_responses(api_pages: DataFrame) -> DataFrame:
-    """Outcome of every landed response: 'http_error', 'malformed' or 'ok', with its record count."""
-    p = parse_responses(api_pages)
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Every landed response with its outcome ('http_error', 'malformed' or 'ok'), record
+    count, whether it parsed, and its announced page count (1 for a good body without
+    meta).  The body is parsed once; the input columns are kept."""
+    p = parse_responses(responses)
     data = F.try_variant_get("doc", "$.data", "variant")
     arr = _data_list(F.col("doc"))
     is_doc = is_object(F.col("doc")) & data.isNotNull()
     outcome = F.when(F.col("http_status") != 200, "http_error").when(~is_doc | F.col("doc").isNull(), "malformed").otherwise("ok")
     n = F.when(arr.isNotNull(), F.size(arr)).when(is_object(data), F.lit(1)).otherwise(F.lit(0))
+    count = F.coalesce(
+        jget("doc", "meta", "page-count", as_type="int"),
+        F.when(F.col("doc").isNotNull() & jget("doc", "meta").isNull(), F.lit(1)),
+    )
     return p.select(
-        "page_id", "source", "entity", "http_status", "body", outcome.alias("outcome"),
-        F.when(outcome == "ok", n).cast("int").alias("n_records"),
+        *responses.columns, "good", F.col("doc").isNotNull().alias("parsed"), outcome.alias("outcome"),
+        F.when(outcome == "ok", n).cast("int").alias("n_records"), F.when(F.col("good"), count).alias("page_count"),
     )
 
 
@@ -158,17 +164,14 @@ def json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_paths_of(L.api_pages, "api", "page_id").unionByName(json_paths_of(L.link_pages, "link", "response_id"))
 
 
-def page_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed scan: announced pages, pages that arrived intact, retries, repeats and broken bodies."""
-    L = landing(spark, data_dir)
-    p = parse_responses(L.api_pages)
-    count = F.coalesce(jget("doc", "meta", "page-count", as_type="int"), F.when(F.col("good") & F.col("doc").isNotNull() & jget("doc", "meta").isNull(), F.lit(1)))
-    per_page = p.groupBy("scan_id", "page").agg(
+def completeness(summary: DataFrame) -> DataFrame:
+    """Per scan, from response summaries: pages announced, arrived intact, errors, repeats."""
+    per_page = summary.groupBy("scan_id", "page").agg(
         F.first("source").alias("source"), F.first("entity").alias("entity"),
         F.count_if(F.col("good")).alias("good_n"),
-        F.max(F.when(F.col("good"), count)).alias("pc"),
+        F.max("page_count").alias("pc"),
         F.count_if(F.col("http_status") != 200).alias("http_errors"),
-        F.count_if((F.col("http_status") == 200) & F.col("doc").isNull()).alias("broken"),
+        F.count_if((F.col("http_status") == 200) & ~F.col("parsed")).alias("broken"),
     )
     per_scan = per_page.groupBy("scan_id").agg(
         F.first("source").alias("source"), F.first("entity").alias("entity"),
@@ -194,6 +197,12 @@ def page_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed scan: announced pages, pages that arrived intact, retries, repeats and broken bodies."""
+    api_pages = landing(spark, data_dir).api_pages.drop("fetched_at")
+    return completeness(classify_responses(api_pages))
+
+
 def local_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing time of every response as Paris wall-clock text, milliseconds truncated."""
     L = landing(spark, data_dir)

@@ -26,7 +26,7 @@ from feedmerge.plans.common import (
 )
 from feedmerge.plans.facts import merge_counts_of
 from feedmerge.plans.normalize import RUN_TIME, stamp_lineage
-from feedmerge.plans.scan import classify_responses, page_completeness_audit
+from feedmerge.plans.scan import classify_responses, completeness
 from feedmerge.sinks import append_log, new_run_dir, read_back, write_table
 from feedmerge.sinks.workspace import ensure_checkpoint_dir
 from feedmerge.sources import DIM_ENTITIES, ENTITIES, FACT_ENTITIES, Landing, api_records
@@ -177,10 +177,12 @@ class FactCycle:
             self._marks = target_marks(self.L, self.entities)
         return self._marks
 
-    def write_rejects(self) -> None:
-        bad = classify_responses(self.L.api_pages).filter(F.col("outcome") != "ok")
-        write_table(bad.select("page_id", "source", "entity", "http_status", F.col("outcome").alias("reason"), "body"),
-                    f"{self.run_dir}/rejects", mode="append")
+    def write_responses(self) -> None:
+        """Classify every landed response once.  ``responses`` (partitioned by outcome)
+        keeps what the audits need for all of them, and the body only for rejects."""
+        c = classify_responses(self.L.api_pages)
+        c = c.withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
+        write_table(c, f"{self.run_dir}/responses", ("outcome",), mode="append")
 
     def stage(self) -> None:
         """Land the filtered batch once (parsed, as VARIANT), then stage each entity as text.
@@ -212,7 +214,8 @@ class FactCycle:
         """(entity, source) pairs whose landed scan misses pages; their merge waits."""
         if not self.require_complete_scans:
             return []
-        audit = page_completeness_audit(self.spark, self.L.base_dir).filter(F.col("entity").isin(list(self.entities)))
+        summary = read_back(self.spark, f"{self.run_dir}/responses").filter(F.col("entity").isin(list(self.entities)))
+        audit = completeness(summary)
         bad = audit.filter(~F.coalesce("complete", F.lit(False))).select("entity", "source").distinct()
         return [(r["entity"], r["source"]) for r in bad.collect()]
 
@@ -268,7 +271,7 @@ class FactCycle:
         try:
             done = self.done()
             if not done:
-                self.write_rejects()
+                self.write_responses()
                 self.stage()
             hold = self.incomplete()
             for e in self.entities:
