@@ -77,11 +77,6 @@ def target_marks(L: Landing, entities: Sequence[str] = FACT_ENTITIES) -> DataFra
     return target_versions(L, entities).groupBy("entity", "source").agg(F.max("updated_at").alias("mark"))
 
 
-def marks_from_keys(keys: DataFrame) -> DataFrame:
-    """Per (entity, source) the greatest instant in the target (NULL when none is readable)."""
-    return keys.groupBy("entity", "source").agg(F.max("updated_at").alias("mark"))
-
-
 def with_entities(df: DataFrame, entities: Sequence[str]) -> DataFrame:
     """Each row once per entity (a generator over a literal list, not a join)."""
     return df.withColumn("entity", F.explode(F.array(*[F.lit(e) for e in entities])))

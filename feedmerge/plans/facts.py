@@ -5,14 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmerge.functions import DEFAULT_MARK, default_mark, instant, jstr, null_if_spelled
+from feedmerge.functions import DEFAULT_MARK, default_mark
 from feedmerge.operators import action_counts, changed_since, merge_actions, merge_message
 from feedmerge.operators.sequence import group_sequence
 from feedmerge.plans.common import (
-    KEY, TARGETS, entity_records, landing, latest_records, marks_from_keys, only_active, target_keys,
+    KEY, entity_records, landing, latest_records, only_active, target_keys,
     target_marks, target_versions, with_entities,
 )
 from feedmerge.sources import FACT_ENTITIES, Landing

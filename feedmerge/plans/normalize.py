@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.functions import display_name as name_expr
-from feedmerge.functions import instant, jget, jstr, null_if_spelled, paris_text
+from feedmerge.functions import jget, jstr, null_if_spelled, paris_text
 from feedmerge.functions.instants import AUDIT_ZONE
 from feedmerge.functions.json import variant_type
 from feedmerge.operators.conform import blank_paths, conform_paths, leaf_value
 from feedmerge.operators.flatten import flatten_long, staging_name
-from feedmerge.plans.common import TARGETS, active_sources as _active, entity_records, landing, latest_entity, only_active
-from feedmerge.sources import ENTITIES, activity_records, api_records
+from feedmerge.plans.common import TARGETS, landing, latest_entity, only_active
+from feedmerge.sources import activity_records, api_records
 
 # Audit time of one run, used where a job stamps rows.
 RUN_TIME = "2025-01-06T08:00:00Z"

@@ -7,16 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmerge.functions import has_member, instant, jget, jstr, null_if_spelled
+from feedmerge.functions import has_member, instant, jstr, null_if_spelled
 from feedmerge.functions.json import is_object
 from feedmerge.operators import latest_per_key, merge_actions
 from feedmerge.plans.common import (
-    active_sources, entity_records, landing, latest_entity, latest_records, latest_target_row, only_active,
+    entity_records, landing, latest_entity, latest_records, latest_target_row, only_active,
 )
 from feedmerge.plans.facts import fact_batch
 from feedmerge.plans.normalize import RUN_TIME, stamp_lineage
 from feedmerge.sinks import new_run_dir, overwrite_partitions, append_partitioned, read_back, write_table
-from feedmerge.sources import FACT_ENTITIES, Landing, activity_records, stage_responses
+from feedmerge.sources import Landing, activity_records, stage_responses
 
 
 def _as_bigint(c):
@@ -67,6 +67,7 @@ def latest_stage_activity(L: Landing) -> DataFrame:
         jstr("rec", "relationships", "job", "data", "id").alias("job_id"),
         jstr("rec", "relationships", "user", "data", "id").alias("user_id"),
         jstr("rec", "attributes", "code").alias("code"),
+        jstr("rec", "attributes", "created-at").alias("created_text"),
     )
 
 
@@ -82,7 +83,7 @@ def activity_staging_rows(extracted: DataFrame, tenants: DataFrame, run_time: st
     return stamped.select(
         F.col("activity_id").cast("string").alias("id"), F.lit("activities").alias("type"),
         F.col("code").alias("attributes_code"),
-        F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("attributes_created_at"),
+        F.col("created_text").alias("attributes_created_at"),
         F.col("user_id").alias("relationships_user_data_id"), F.col("stage_id").alias("relationships_stage_data_id"),
         F.col("job_id").alias("relationships_job_data_id"), "candidate_id", "country", "source", "creation_dtm",
     )
@@ -151,7 +152,7 @@ def stage_records(L: Landing) -> DataFrame:
     return resp.withColumn("stage_id", jstr("data", "id"))
 
 
-def _stage_columns(df: DataFrame) -> list:
+def _stage_columns() -> list:
     return [
         "source", "stage_id", jstr("data", "attributes", "name").alias("name"),
         jstr("data", "attributes", "stage-type").alias("stage_type"),
@@ -164,7 +165,7 @@ def stage_extraction(spark: SparkSession, data_dir: str, run_time: str = RUN_TIM
     stages = only_active(stage_records(L), L.tenants)
     one = latest_per_key(stages, ["source", "stage_id"], [F.col("response_id").desc()])
     out = one.select(
-        *_stage_columns(one),
+        *_stage_columns(),
         F.try_variant_get("data", '$.attributes["row-order"]', "int").alias("row_order"),
         jstr("data", "relationships", "job", "data", "id").alias("job_id"),
     )
@@ -180,7 +181,7 @@ def stage_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = apps.filter(has_member("rec", "relationships", "stage")).select("source", F.col("id").alias("application_id"))
     stages = stage_records(L).join(apps, ["source", "application_id"], "left_semi")
     one = latest_per_key(stages, ["source", "stage_id"], [F.col("response_id").desc()])
-    return one.select(*_stage_columns(one))
+    return one.select(*_stage_columns())
 
 
 def has_relationship(spark: SparkSession, data_dir: str) -> DataFrame:

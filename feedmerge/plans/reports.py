@@ -15,7 +15,7 @@ from feedmerge.functions.json import variant_type
 from feedmerge.operators import latest_per_key
 from feedmerge.operators.components import connected_components
 from feedmerge.plans.common import (
-    FACT_ENTITIES, TARGETS, active_sources, entity_records, landing, latest_entity, latest_target_row, target_keys,
+    FACT_ENTITIES, active_sources, entity_records, landing, latest_entity, latest_target_row, target_keys,
     target_versions, with_entities,
 )
 from feedmerge.sinks import new_run_dir, replace_table

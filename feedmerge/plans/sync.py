@@ -17,8 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmerge.functions import DEFAULT_MARK, default_mark, instant, jstr, paris_text
-from feedmerge.operators import action_counts, changed_since, check_pairing, latest_per_key, merge_message
+from feedmerge.functions import instant, jstr
+from feedmerge.operators import action_counts, changed_since, check_pairing, latest_per_key
 from feedmerge.operators.conform import batch_presence, leaf_value
 from feedmerge.operators.flatten import leaf_paths, staging_name
 from feedmerge.plans.common import (

@@ -3,10 +3,9 @@
 from feedmerge.sinks.workspace import workspace_root, new_run_dir
 from feedmerge.sinks.writers import (
     append_partitioned, overwrite_partitions, replace_table, append_log, write_table, read_back,
-    reset_staging,
 )
 
 __all__ = [
     "workspace_root", "new_run_dir", "append_partitioned", "overwrite_partitions", "replace_table",
-    "append_log", "write_table", "read_back", "reset_staging",
+    "append_log", "write_table", "read_back",
 ]

@@ -71,25 +71,5 @@ def append_log(spark: SparkSession, path: str, log_type: str, message: str, star
     row.coalesce(1).write.mode("append").parquet(path)
 
 
-def reset_staging(spark: SparkSession, staging_root: str, tables: list[str]) -> int:
-    """Start a run with empty staging: count the listed staging tables that hold rows.
-
-    Staging is path based, and each run stages into its own fresh folder, so
-    "emptying" means the new run does not see the old rows; nothing is deleted.
-    Returns how many previous tables were non-empty.
-    """
-    from pyspark.errors import AnalysisException
-
-    n = 0
-    for t in tables:
-        try:
-            staged = spark.read.parquet(f"{staging_root}/{t}")
-        except AnalysisException:  # a table never written is an empty one
-            continue
-        if not staged.isEmpty():
-            n += 1
-    return n
-
-
 def one_row(spark: SparkSession, **cols) -> DataFrame:
     return spark.range(1).select([F.lit(v).alias(k) for k, v in cols.items()])
