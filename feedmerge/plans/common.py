@@ -49,10 +49,16 @@ def latest_entity(api_pages: DataFrame, entity: str) -> DataFrame:
     return latest_records(entity_records(api_pages, [entity]), ("source", "id"))
 
 
-def target_versions(L: Landing, entities: Sequence[str] = FACT_ENTITIES) -> DataFrame:
-    """``(entity, source, id, updated_at)`` of every target row of the fact entities."""
+def target_versions(
+    L: Landing, entities: Sequence[str] = FACT_ENTITIES, tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """``(entity, source, id, updated_at)`` of every target row of the fact entities.
+
+    ``tables`` overrides the landed targets per entity (e.g. the previous run's output).
+    """
+    tables = tables or {}
     parts = [
-        L.table(TARGETS[e]).select(
+        (tables[e] if e in tables else L.table(TARGETS[e])).select(
             F.lit(e).alias("entity"), "source", "id", instant("attributes_updated_at").alias("updated_at")
         )
         for e in entities
@@ -68,13 +74,15 @@ def target_keys(L: Landing, entities: Sequence[str] = FACT_ENTITIES) -> DataFram
     return target_versions(L, entities).groupBy(*KEY).agg(F.max("updated_at").alias("updated_at"))
 
 
-def target_marks(L: Landing, entities: Sequence[str] = FACT_ENTITIES) -> DataFrame:
+def target_marks(
+    L: Landing, entities: Sequence[str] = FACT_ENTITIES, tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Per (entity, source) the greatest readable instant of the target.
 
     Aggregated straight from the target rows: the partial aggregation leaves one row
     per task and source to shuffle, instead of every target key.
     """
-    return target_versions(L, entities).groupBy("entity", "source").agg(F.max("updated_at").alias("mark"))
+    return target_versions(L, entities, tables).groupBy("entity", "source").agg(F.max("updated_at").alias("mark"))
 
 
 def with_entities(df: DataFrame, entities: Sequence[str]) -> DataFrame:

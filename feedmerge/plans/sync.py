@@ -162,21 +162,35 @@ class FactCycle:
     entities: tuple[str, ...] = FACT_ENTITIES
     log_path: str | None = None
     require_complete_scans: bool = True
+    # Targets to merge into, per entity: folders written by an earlier cycle.  By
+    # default the landed current_* tables.
+    target_paths: dict[str, str] = field(default_factory=dict)
     _marks: DataFrame | None = field(default=None, repr=False)
 
     @property
     def log(self) -> str:
         return self.log_path or f"{self.run_dir}/log"
 
+    def target_table(self, entity: str) -> DataFrame:
+        if entity in self.target_paths:
+            t = read_back(self.spark, self.target_paths[entity])
+            return t.select([c for c in t.columns if not c.startswith("_")])
+        return self.L.table(TARGETS[entity])
+
     def target(self, entity: str) -> DataFrame:
         """The entity's current target, one row per (id, source) (greatest creation_dtm)."""
-        return latest_target_row(self.L.table(TARGETS[entity]))
+        return latest_target_row(self.target_table(entity))
 
     def marks(self) -> DataFrame:
         if self._marks is None:
-            self._marks = target_marks(self.L, self.entities)
+            tables = {e: self.target_table(e) for e in self.target_paths}
+            self._marks = target_marks(self.L, self.entities, tables)
         return self._marks
 
+    def new_targets(self) -> dict[str, str]:
+        """Folders of the targets this cycle wrote; pass them as the next cycle's ``target_paths``."""
+        return {e: f"{self.run_dir}/targets/{TARGETS[e]}" for e in self.entities}
+
     def write_responses(self) -> None:
         """Classify every landed response once.  ``responses`` (partitioned by outcome)
         keeps what the audits need for all of them, and the body only for rejects."""
