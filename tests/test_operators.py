@@ -135,3 +135,29 @@ def test_latest_per_key_breaks_ties(spark):
     df = spark.createDataFrame([("a", 1, 5), ("a", 1, 7), ("b", None, 1), ("b", 2, 0)], "k string, ts int, page int")
     out = latest_per_key(df, ["k"], [F.col("ts").desc_nulls_last(), F.col("page").desc()]).collect()
     assert sorted((r["k"], r["ts"], r["page"]) for r in out) == [("a", 1, 7), ("b", 2, 0)]
+
+
+keys_st = st.lists(st.tuples(st.sampled_from(["1", "2", "3", None]), st.sampled_from(["a", "b"]), st.integers(0, 3)),
+                   max_size=8)
+
+
+@settings(max_examples=10, deadline=None)
+@given(keys_st, keys_st)
+def test_upsert_properties(spark, target_rows, batch_rows):
+    schema = "id string, source string, v int"
+    target = spark.createDataFrame(target_rows, schema).dropDuplicates(["id", "source"])
+    batch = spark.createDataFrame(batch_rows, schema)
+    once = upsert(target, batch, ["id", "source"], order_by=[F.col("v").desc()], with_action=True).collect()
+    non_null = [(r["id"], r["source"]) for r in once if r["id"] is not None]
+    assert len(non_null) == len(set(non_null))
+    changed = sum(1 for r in once if r["action"] in ("insert", "update"))
+    # The batch keeps one row per (id, source); that reduction groups NULL ids per source.
+    assert changed == len({(r[0], r[1]) for r in batch_rows})
+    # Applying the batch again changes nothing for non-NULL keys; NULL keys never match,
+    # so their batch rows are inserted again.
+    merged = spark.createDataFrame([tuple(r[:3]) for r in once], schema)
+    twice = upsert(merged, batch, ["id", "source"], order_by=[F.col("v").desc()]).collect()
+    keyed = lambda rows: sorted((tuple(r[:3]) for r in rows if r["id"] is not None), key=str)
+    assert keyed(twice) == keyed(once)
+    null_batch = len({r[1] for r in batch_rows if r[0] is None})
+    assert len(twice) - len(keyed(twice)) == len(once) - len(keyed(once)) + null_batch
