@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL (DuckDB over the same tables)."""
+"""Jobs against their result SQL (DuckDB over the same tables)."""
 
 import datetime as dt
 import glob
@@ -44,7 +44,7 @@ def duck(data_dir, sql):
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, data_root, name):
+def test_job_matches_result_sql(spark, data_root, name):
     data_dir = os.path.join(data_root, "sf0.001")
     try:
         fn = job(name)
