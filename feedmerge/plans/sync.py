@@ -375,10 +375,15 @@ def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
                          "creation_dtm").distinct()
 
 
-def refresh_all_counts(spark: SparkSession, run_dir: str, staged: Sequence[str], targets: Sequence[str],
-                       cycle: FactCycle) -> DataFrame:
-    """Pair staged entities with targets by name, merge each, and report the counts."""
-    entities = check_pairing(staged, targets)
+def refresh_all_for(spark: SparkSession, L: Landing, staged: Sequence[str], targets: dict[str, str]) -> DataFrame:
+    """Pair staged entities with targets by name, stage and merge each, and report the counts.
+
+    The pairing is checked before anything is written; a staged entity without a
+    target, or a target without a staged entity, fails the job with no rows.
+    """
+    entities = check_pairing(staged, list(targets))
+    cycle = FactCycle(spark, L, new_run_dir(spark, "refresh_all"), entities=tuple(entities))
+    cycle.stage()
     for e in entities:
         cycle.merge(e)
     return merge_counts_of(cycle.actions())
@@ -386,11 +391,7 @@ def refresh_all_counts(spark: SparkSession, run_dir: str, staged: Sequence[str],
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every staged entity into the target of the same name; totals and the summary message."""
-    L = landing(spark, data_dir)
-    cycle = FactCycle(spark, L, new_run_dir(spark, "refresh_all"))
-    cycle.stage()
-    staged = [e for e in FACT_ENTITIES if cycle.staged(e) is not None]
-    return refresh_all_counts(spark, cycle.run_dir, staged, list(TARGETS), cycle)
+    return refresh_all_for(spark, landing(spark, data_dir), FACT_ENTITIES, TARGETS)
 
 
 def run_log_append(spark: SparkSession, data_dir: str, start: str = "2025-01-06T08:00:00Z",

@@ -25,3 +25,18 @@ def test_second_cycle_inserts_nothing(spark, data_root):
     before = {(r["entity"], r["source"], r["id"]): r["updated_at"] for r in a1.collect()}
     after = {(r["entity"], r["source"], r["id"]): r["updated_at"] for r in a2.collect()}
     assert before == after
+
+
+def test_refresh_refuses_unpaired_entities_before_writing(spark, data_root):
+    import pytest
+
+    from feedmerge.plans.sync import refresh_all_for
+    from feedmerge.sinks.workspace import workspace_root
+
+    L = landing(spark, os.path.join(data_root, "sf0.001"))
+    root = workspace_root(spark).removeprefix("file:") + "/feedmerge/refresh_all"
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    with pytest.raises(ValueError):
+        refresh_all_for(spark, L, ["job", "candidate", "stages"], {"job": "current_jobs", "candidate": "current_candidates"})
+    after = set(os.listdir(root)) if os.path.isdir(root) else set()
+    assert after == before
