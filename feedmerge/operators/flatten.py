@@ -32,23 +32,29 @@ def leaf_text(v: Column) -> Column:
 
 def flatten_long(records: DataFrame, keep: Sequence[str], rec: str = "rec", max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """One row per leaf of each record: ``keep`` columns, ``keys`` (array of object keys),
-    ``path`` (keys joined by '.'), ``leaf`` (the variant) and ``value`` (its text).
+    ``path`` (keys joined by '.'), ``leaf`` (the variant), ``value`` (its text) and
+    ``first_leaf`` (true on exactly one leaf per record, so records can be counted
+    from the leaves without a second pass).
 
     Nesting deeper than ``max_depth`` fails the job rather than emitting a truncated path.
     """
-    df = records.select(*keep, F.array().cast("array<string>").alias("keys"), F.col(rec).alias("_v"))
+    df = records.select(
+        *keep, F.array().cast("array<string>").alias("keys"), F.col(rec).alias("_v"), F.lit(True).alias("_first")
+    )
     for _ in range(max_depth):
-        df = df.select(*keep, "keys", "_v", F.explode_outer(_as_object(F.col("_v"))).alias("_k", "_cv"))
+        df = df.select(*keep, "keys", "_v", "_first", F.posexplode_outer(_as_object(F.col("_v"))).alias("_i", "_k", "_cv"))
         descended = F.col("_k").isNotNull()
         df = df.select(
             *keep,
             F.when(descended, F.array_append(F.col("keys"), F.col("_k"))).otherwise(F.col("keys")).alias("keys"),
             F.when(descended, F.col("_cv")).otherwise(F.col("_v")).alias("_v"),
+            (F.col("_first") & (~descended | (F.col("_i") == 0))).alias("_first"),
         )
     too_deep = F.raise_error(F.lit(f"record nests deeper than {max_depth} levels"))
     leaf = F.when(_as_object(F.col("_v")).isNotNull(), too_deep.cast("variant")).otherwise(F.col("_v"))
     return df.select(
-        *keep, "keys", F.array_join("keys", ".").alias("path"), leaf.alias("leaf"), leaf_text(leaf).alias("value")
+        *keep, "keys", F.array_join("keys", ".").alias("path"), leaf.alias("leaf"), leaf_text(leaf).alias("value"),
+        F.col("_first").alias("first_leaf"),
     )
 
 

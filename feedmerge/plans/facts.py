@@ -60,11 +60,11 @@ def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records kept by the incremental filter; dimensions pass unfiltered."""
     L = landing(spark, data_dir)
     recs = entity_records(L.api_pages)
-    marks = target_marks(L)
-    facts = changed_since(recs.filter(F.col("entity").isin(*FACT_ENTITIES)), marks)
-    dims = recs.filter(~F.col("entity").isin(*FACT_ENTITIES))
-    cols = ["page_id", "position", "source", "entity", "id"]
-    return facts.select(*cols).unionByName(dims.select(*cols))
+    m = target_marks(L).select("entity", "source", F.col("mark").alias("_mark"))
+    # One pass over the records: marks are broadcast, dimensions are exempt from them.
+    j = recs.join(F.broadcast(m), ["entity", "source"], "left")
+    keep = ~F.col("entity").isin(*FACT_ENTITIES) | (F.col("updated_at") >= F.coalesce("_mark", default_mark()))
+    return j.filter(keep).select("page_id", "position", "source", "entity", "id")
 
 
 def fact_load_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ stamping lineage, aligning with targets; plus text-level fixes of old targets.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmerge.functions import display_name as name_expr
@@ -38,9 +38,13 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     L = landing(spark, data_dir)
     recs = api_records(L.api_pages)
     flat = flatten_long(recs, ["page_id", "position", "source", "entity"])
-    with_path = flat.groupBy("entity", "source", "path").agg(F.count(F.lit(1)).alias("records_with_path"))
-    totals = recs.groupBy("entity", "source").agg(F.count(F.lit(1)).alias("records"))
-    out = with_path.join(F.broadcast(totals), ["entity", "source"])
+    # One aggregation over the leaves; records are counted by their first leaf.  The
+    # totals window runs over the aggregated table, which holds one row per path (the
+    # schema's width) per entity and source, so nothing is parsed twice.
+    with_path = flat.groupBy("entity", "source", "path").agg(
+        F.count(F.lit(1)).alias("records_with_path"), F.count_if("first_leaf").alias("_firsts")
+    )
+    out = with_path.withColumn("records", F.sum("_firsts").over(Window.partitionBy("entity", "source")))
     return out.select(
         "entity", "source", "path", "records_with_path", "records",
         (F.col("records_with_path") < F.col("records")).alias("partial"),

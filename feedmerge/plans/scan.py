@@ -144,17 +144,18 @@ def _first_related(rel):
 
 def json_paths_of(responses: DataFrame, origin: str, row_id: str) -> DataFrame:
     """Page count, record count, first related link and error status read straight from bodies."""
-    doc = F.try_parse_json("body")
-    as_list = F.from_json("body", _DATA_LIST)["data"]
-    as_one = F.from_json("body", _DATA_ONE)["data"]
-    first_in_list = F.get(F.filter(F.transform(as_list, lambda e: _first_related(e["relationships"])), lambda x: x.isNotNull()), 0)
-    first = F.coalesce(first_in_list, _first_related(as_one["relationships"]))
-    return responses.select(
+    parsed = responses.select(
+        row_id, F.try_parse_json("body").alias("doc"),
+        F.from_json("body", _DATA_LIST)["data"].alias("as_list"), F.from_json("body", _DATA_ONE)["data"].alias("as_one"),
+    )
+    first_in_list = F.get(F.filter(F.transform("as_list", lambda e: _first_related(e["relationships"])), lambda x: x.isNotNull()), 0)
+    first = F.coalesce(first_in_list, _first_related(F.col("as_one")["relationships"]))
+    return parsed.select(
         F.lit(origin).alias("origin"), F.col(row_id).cast("bigint").alias("row_id"),
-        F.try_variant_get(doc, '$.meta["page-count"]', "int").alias("page_count"),
-        F.try_variant_get(doc, '$.meta["record-count"]', "int").alias("record_count"),
-        F.when(doc.isNotNull(), first).alias("first_related"),
-        F.try_variant_get(doc, "$.errors[0].status", "string").alias("error_status"),
+        F.try_variant_get("doc", '$.meta["page-count"]', "int").alias("page_count"),
+        F.try_variant_get("doc", '$.meta["record-count"]', "int").alias("record_count"),
+        F.when(F.col("doc").isNotNull(), first).alias("first_related"),
+        F.try_variant_get("doc", "$.errors[0].status", "string").alias("error_status"),
     )
 
 
@@ -165,14 +166,22 @@ def json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completeness(summary: DataFrame) -> DataFrame:
-    """Per scan, from response summaries: pages announced, arrived intact, errors, repeats."""
+    """Per scan, from response summaries: pages announced, arrived intact, errors, repeats.
+
+    The per-page table (one row per page, small next to the bodies) is checkpointed:
+    both the per-scan totals and the count of intact pages read it, and the bodies
+    behind it are parsed once.
+    """
+    from feedmerge.sinks.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(summary.sparkSession)
     per_page = summary.groupBy("scan_id", "page").agg(
         F.first("source").alias("source"), F.first("entity").alias("entity"),
         F.count_if(F.col("good")).alias("good_n"),
         F.max("page_count").alias("pc"),
         F.count_if(F.col("http_status") != 200).alias("http_errors"),
         F.count_if((F.col("http_status") == 200) & ~F.col("parsed")).alias("broken"),
-    )
+    ).checkpoint()
     per_scan = per_page.groupBy("scan_id").agg(
         F.first("source").alias("source"), F.first("entity").alias("entity"),
         F.max("pc").alias("page_count"),
