@@ -165,12 +165,13 @@ def json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_paths_of(L.api_pages, "api", "page_id").unionByName(json_paths_of(L.link_pages, "link", "response_id"))
 
 
-def completeness(summary: DataFrame) -> DataFrame:
+def completeness(summary: DataFrame, materialize: bool = True) -> DataFrame:
     """Per scan, from response summaries: pages announced, arrived intact, errors, repeats.
 
     The per-page table (one row per page, small next to the bodies) is checkpointed:
     both the per-scan totals and the count of intact pages read it, and the bodies
-    behind it are parsed once.
+    behind it are parsed once.  Pass ``materialize=False`` when ``summary`` is already
+    a written table.
     """
     from feedmerge.sinks.workspace import ensure_checkpoint_dir
 
@@ -181,7 +182,9 @@ def completeness(summary: DataFrame) -> DataFrame:
         F.max("page_count").alias("pc"),
         F.count_if(F.col("http_status") != 200).alias("http_errors"),
         F.count_if((F.col("http_status") == 200) & ~F.col("parsed")).alias("broken"),
-    ).checkpoint()
+    )
+    if materialize:
+        per_page = per_page.checkpoint()
     per_scan = per_page.groupBy("scan_id").agg(
         F.first("source").alias("source"), F.first("entity").alias("entity"),
         F.max("pc").alias("page_count"),

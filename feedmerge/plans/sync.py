@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmerge.functions import instant, jstr
@@ -229,7 +229,7 @@ class FactCycle:
         if not self.require_complete_scans:
             return []
         summary = read_back(self.spark, f"{self.run_dir}/responses").filter(F.col("entity").isin(list(self.entities)))
-        audit = completeness(summary)
+        audit = completeness(summary, materialize=False)
         bad = audit.filter(~F.coalesce("complete", F.lit(False))).select("entity", "source").distinct()
         return [(r["entity"], r["source"]) for r in bad.collect()]
 
@@ -257,14 +257,21 @@ class FactCycle:
         if sources is not None:
             target = target.filter(F.col("source").isin(list(sources)))
             batch = batch.filter(F.col("source").isin(list(sources)))
-        merged = merge_rows(target, batch)
+        # The sources written are observed during the write (a set bounded by the tenant
+        # list), so recording progress needs no second pass over the new target.
+        seen = Observation(f"merge-{entity}")
+        merged = merge_rows(target, batch).observe(seen, F.collect_set("source").alias("sources"))
         path = f"{self.run_dir}/targets/{TARGETS[entity]}"
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source").parquet(path))
-        written = read_back(self.spark, path).select("source").distinct()
+        written = sorted(seen.get["sources"])
         if sources is not None:
-            written = written.filter(F.col("source").isin(list(sources)))
-        written.select(F.lit(entity).alias("entity"), "source").write.mode("append").parquet(f"{self.run_dir}/progress")
+            written = [s for s in written if s in set(sources)]
+        rows = [(entity, s) for s in written]
+        if rows:
+            self.spark.createDataFrame(rows, "entity string, source string").write.mode("append").parquet(
+                f"{self.run_dir}/progress"
+            )
 
     def actions(self) -> DataFrame:
         parts = []
