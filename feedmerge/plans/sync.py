@@ -49,7 +49,8 @@ def _paris(text: str) -> str:
 # ---------------------------------------------------------------- staging
 
 def staged_rows(
-    records: DataFrame, entity: str, tenants: DataFrame, run_time: str, paths: Sequence[Sequence[str]] | None = None
+    records: DataFrame, entity: str, tenants: DataFrame, run_time: str, paths: Sequence[Sequence[str]] | None = None,
+    source_paths: dict[str, set] | None = None,
 ) -> DataFrame:
     """Records of one entity as staging text.
 
@@ -58,6 +59,9 @@ def staged_rows(
     wherever the source's batch has them, and country, source and creation_dtm are
     stamped.  Identical rows collapse to one that remembers its latest landing
     (``_page_id``, ``_position``) for tie-breaks in the merge.
+
+    ``source_paths`` (source -> leaf paths of its batch, from ``leaf_paths_by``) saves
+    the pass that finds which sources carry the listed paths.
     """
     spec = ENTITIES[entity]
     if paths is None:
@@ -65,7 +69,14 @@ def staged_rows(
     conform = {staging_name(p): p.split(".") for p in spec.conform_paths}
     blank = {staging_name(p): p.split(".") for p in spec.blank_paths}
     special = {**conform, **blank}
-    pres = batch_presence(records, special) if special else None
+    if not special:
+        pres = None
+    elif source_paths is not None:
+        rows = [(src, *[int(tuple(k) in have) for k in special.values()]) for src, have in source_paths.items()]
+        schema = "source string, " + ", ".join(f"`_has_{n}` int" for n in special)
+        pres = records.sparkSession.createDataFrame(rows, schema)
+    else:
+        pres = batch_presence(records, special)
     df = records if pres is None else records.join(F.broadcast(pres), "source", "left")
     cols = {}
     for p in paths:
@@ -99,17 +110,26 @@ def stage_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").partitionBy("source").parquet(path)
 
 
-def leaf_paths_by(records: DataFrame, group: str = "entity", limit: int = 10_000) -> dict[str, list[tuple[str, ...]]]:
-    """Distinct leaf paths per value of ``group`` in one pass (the list grows with the schema only)."""
+def leaf_paths_by(
+    records: DataFrame, group: str = "entity", limit: int = 100_000
+) -> tuple[dict[str, list[tuple[str, ...]]], dict[str, dict[str, set]]]:
+    """Distinct leaf paths per ``group`` value, and per source within it, in one pass.
+
+    Returns ``(paths by group, paths by group and source)``.  The result grows with the
+    schema's width times the number of sources, never with the data.
+    """
     from feedmerge.operators.flatten import flatten_long
 
-    rows = flatten_long(records, [group]).select(group, "keys").distinct().limit(limit + 1).collect()
+    rows = flatten_long(records, [group, "source"]).select(group, "source", "keys").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct flattened paths")
+        raise ValueError(f"more than {limit} distinct flattened paths per source")
     out: dict[str, set] = {}
+    per_source: dict[str, dict[str, set]] = {}
     for r in rows:
-        out.setdefault(r[group], set()).add(tuple(r["keys"]))
-    return {k: sorted(v) for k, v in out.items()}
+        keys = tuple(r["keys"])
+        out.setdefault(r[group], set()).add(keys)
+        per_source.setdefault(r[group], {}).setdefault(r["source"], set()).add(keys)
+    return {k: sorted(v) for k, v in out.items()}, per_source
 
 
 # ---------------------------------------------------------------- merge
@@ -212,10 +232,11 @@ class FactCycle:
             landed = read_back(self.spark, f"{self.run_dir}/batch")
         except AnalysisException:
             return
-        paths = leaf_paths_by(landed)
+        paths, per_source = leaf_paths_by(landed)
         for e in self.entities:
             if e in paths:
-                rows = staged_rows(landed.filter(F.col("entity") == e), e, self.L.tenants, self.run_time, paths[e])
+                rows = staged_rows(landed.filter(F.col("entity") == e), e, self.L.tenants, self.run_time, paths[e],
+                                   per_source[e])
                 stage_table(rows, f"{self.run_dir}/staging/api_{e}")
 
     def staged(self, entity: str) -> DataFrame | None:
@@ -442,12 +463,12 @@ def dimension_load(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME)
     run = new_run_dir(spark, "dimension_load")
     recs = only_active(api_records(L.api_pages, DIM_ENTITIES), L.tenants).withColumn("id", jstr("rec", "id"))
     one = latest_per_key(recs, ["entity", "source", "id"], [F.col("page_id").desc(), F.col("position").desc()])
-    paths = leaf_paths_by(one)
+    paths, per_source = leaf_paths_by(one)
     for e in DIM_ENTITIES:
         if e not in paths:
             continue
         part = one.filter(F.col("entity") == e)
-        stage_table(staged_rows(part, e, L.tenants, run_time, paths[e]), f"{run}/staging/api_{e}")
+        stage_table(staged_rows(part, e, L.tenants, run_time, paths[e], per_source[e]), f"{run}/staging/api_{e}")
         staged = None
         try:
             staged = read_back(spark, f"{run}/staging/api_{e}")
@@ -496,10 +517,10 @@ def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_load_into(spark: SparkSession, L: Landing, run: str) -> None:
     recs = only_active(api_records(L.api_pages, DIM_ENTITIES), L.tenants)
-    paths = leaf_paths_by(recs)
+    paths, per_source = leaf_paths_by(recs)
     for e in DIM_ENTITIES:
         if e in paths:
-            rows = staged_rows(recs.filter(F.col("entity") == e), e, L.tenants, RUN_TIME, paths[e])
+            rows = staged_rows(recs.filter(F.col("entity") == e), e, L.tenants, RUN_TIME, paths[e], per_source[e])
             stage_table(rows, f"{run}/staging/api_{e}")
 
 
