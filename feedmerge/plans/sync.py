@@ -10,6 +10,7 @@ target folder becomes the next run's target.  Merges are recorded per
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -33,6 +34,9 @@ from feedmerge.sources import DIM_ENTITIES, ENTITIES, FACT_ENTITIES, Landing, ap
 
 LINEAGE = ("_page_id", "_position")
 
+# Progress row marking a completed staging attempt (its source column holds the attempt).
+STAGED = "__staged__"
+
 
 def _instant_literal(text: str):
     return F.try_to_timestamp(F.lit(text))
@@ -186,11 +190,25 @@ class FactCycle:
     # default the landed current_* tables.
     target_paths: dict[str, str] = field(default_factory=dict)
     _marks: DataFrame | None = field(default=None, repr=False)
+    _attempt: str | None = field(default=None, repr=False)
 
     @property
     def log(self) -> str:
         return self.log_path or f"{self.run_dir}/log"
 
+    @property
+    def work(self) -> str:
+        """Folder of this cycle's staging attempt.
+
+        A restarted cycle reuses the attempt recorded as complete in ``progress``; a
+        cycle stopped while staging starts a fresh attempt, so partial staging is never
+        read and never has to be deleted.
+        """
+        if self._attempt is None:
+            staged = [s for (e, s) in self._progress() if e == STAGED]
+            self._attempt = staged[-1] if staged else uuid.uuid4().hex[:12]
+        return f"{self.run_dir}/attempts/{self._attempt}"
+
     def target_table(self, entity: str) -> DataFrame:
         if entity in self.target_paths:
             t = read_back(self.spark, self.target_paths[entity])
@@ -216,7 +234,7 @@ class FactCycle:
         keeps what the audits need for all of them, and the body only for rejects."""
         c = classify_responses(self.L.api_pages)
         c = c.withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
-        write_table(c, f"{self.run_dir}/responses", ("outcome",), mode="append")
+        write_table(c, f"{self.work}/responses", ("outcome",), mode="append")
 
     def stage(self) -> None:
         """Land the filtered batch once (parsed, as VARIANT), then stage each entity as text.
@@ -227,21 +245,27 @@ class FactCycle:
         batch = changed_since(recs, self.marks()).select(
             "entity", "source", "id", "updated_at", "page_id", "position", "rec"
         )
-        batch.write.mode("append").partitionBy("entity").parquet(f"{self.run_dir}/batch")
+        batch.write.mode("append").partitionBy("entity").parquet(f"{self.work}/batch")
         try:
-            landed = read_back(self.spark, f"{self.run_dir}/batch")
+            landed = read_back(self.spark, f"{self.work}/batch")
         except AnalysisException:
+            self._mark_staged()
             return
         paths, per_source = leaf_paths_by(landed)
         for e in self.entities:
             if e in paths:
                 rows = staged_rows(landed.filter(F.col("entity") == e), e, self.L.tenants, self.run_time, paths[e],
                                    per_source[e])
-                stage_table(rows, f"{self.run_dir}/staging/api_{e}")
+                stage_table(rows, f"{self.work}/staging/api_{e}")
+        self._mark_staged()
+
+    def _mark_staged(self) -> None:
+        row = self.spark.createDataFrame([(STAGED, self._attempt)], "entity string, source string")
+        row.write.mode("append").parquet(f"{self.run_dir}/progress")
 
     def staged(self, entity: str) -> DataFrame | None:
         try:
-            return read_back(self.spark, f"{self.run_dir}/staging/api_{entity}")
+            return read_back(self.spark, f"{self.work}/staging/api_{entity}")
         except AnalysisException:
             return None
 
@@ -249,18 +273,25 @@ class FactCycle:
         """(entity, source) pairs whose landed scan misses pages; their merge waits."""
         if not self.require_complete_scans:
             return []
-        summary = read_back(self.spark, f"{self.run_dir}/responses").filter(F.col("entity").isin(list(self.entities)))
+        summary = read_back(self.spark, f"{self.work}/responses").filter(F.col("entity").isin(list(self.entities)))
         audit = completeness(summary, materialize=False)
         bad = audit.filter(~F.coalesce("complete", F.lit(False))).select("entity", "source").distinct()
         return [(r["entity"], r["source"]) for r in bad.collect()]
 
-    def done(self) -> list[tuple[str, str]]:
+    def _progress(self) -> list[tuple[str, str]]:
         try:
             prog = read_back(self.spark, f"{self.run_dir}/progress")
         except AnalysisException:
             return []
         return [(r["entity"], r["source"]) for r in prog.distinct().collect()]
 
+    def done(self) -> list[tuple[str, str]]:
+        """(entity, source) merges recorded as complete."""
+        return [(e, s) for (e, s) in self._progress() if e != STAGED]
+
+    def is_staged(self) -> bool:
+        return any(e == STAGED for (e, _) in self._progress())
+
     def merge(self, entity: str, sources: Sequence[str] | None = None, hold: Sequence[str] = ()) -> None:
         """Merge the staged batch into a new target folder, source partitions only.
 
@@ -312,7 +343,7 @@ class FactCycle:
         start = start_text or paris_text_now()
         try:
             done = self.done()
-            if not done:
+            if not self.is_staged():
                 self.write_responses()
                 self.stage()
             hold = self.incomplete()

@@ -40,3 +40,12 @@ def test_refresh_refuses_unpaired_entities_before_writing(spark, data_root):
         refresh_all_for(spark, L, ["job", "candidate", "stages"], {"job": "current_jobs", "candidate": "current_candidates"})
     after = set(os.listdir(root)) if os.path.isdir(root) else set()
     assert after == before
+
+
+def test_restart_after_stop_during_staging(spark, data_root):
+    L = landing(spark, os.path.join(data_root, "sf0.001"))
+    run_dir = new_run_dir(spark, "test-stop-in-staging")
+    stopped = FactCycle(spark, L, run_dir)
+    stopped.write_responses()  # the cycle stops here, before its staging is recorded as complete
+    resumed = FactCycle(spark, L, run_dir).run()
+    assert sorted(resumed.collect()) == sorted(fact_actions(L).collect())
