@@ -38,10 +38,6 @@ LINEAGE = ("_page_id", "_position")
 STAGED = "__staged__"
 
 
-def _instant_literal(text: str):
-    return F.try_to_timestamp(F.lit(text))
-
-
 def _paris(text: str) -> str:
     """Render an ISO instant as Paris audit text on the driver (a single scalar)."""
     from zoneinfo import ZoneInfo
@@ -99,12 +95,6 @@ def staged_rows(
     return dedup.select(*data_cols, "_l._page_id", "_l._position")
 
 
-def fact_batch_records(L: Landing, entity: str, marks: DataFrame) -> DataFrame:
-    """All versions of an entity's records from active sources at or after their marks."""
-    recs = only_active(entity_records(L.api_pages, [entity]), L.tenants)
-    return changed_since(recs, marks)
-
-
 def stage_table(df: DataFrame, path: str) -> None:
     """Append a staged batch partitioned by source.
 

@@ -69,7 +69,3 @@ def append_log(spark: SparkSession, path: str, log_type: str, message: str, star
         [(end_text, log_type, message, start_text, end_text)], ", ".join(f"{c} string" for c in LOG_COLUMNS)
     )
     row.coalesce(1).write.mode("append").parquet(path)
-
-
-def one_row(spark: SparkSession, **cols) -> DataFrame:
-    return spark.range(1).select([F.lit(v).alias(k) for k, v in cols.items()])
