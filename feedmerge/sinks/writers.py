@@ -1,5 +1,6 @@
-"""Writers.  Every write is a Spark job whose tasks write their own files; a lost
-executor only re-runs its tasks, and committed output is never rewritten in place."""
+"""Writers.  Every write is a Spark job whose tasks write their own files, so a lost
+executor only re-runs its tasks.  Output of earlier runs is never rewritten: a run
+overwrites partitions only inside the folder it created itself."""
 
 from __future__ import annotations
 
