@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmerge.functions import instant, jstr
@@ -299,14 +299,13 @@ class FactCycle:
         if sources is not None:
             target = target.filter(F.col("source").isin(list(sources)))
             batch = batch.filter(F.col("source").isin(list(sources)))
-        # The sources written are observed during the write (a set bounded by the tenant
-        # list), so recording progress needs no second pass over the new target.
-        seen = Observation(f"merge-{entity}")
-        merged = merge_rows(target, batch).observe(seen, F.collect_set("source").alias("sources"))
+        merged = merge_rows(target, batch)
         path = f"{self.run_dir}/targets/{TARGETS[entity]}"
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source").parquet(path))
-        written = sorted(seen.get["sources"])
+        # Progress lists the partitions actually committed (a set bounded by the tenant list).
+        committed = read_back(self.spark, path).select("source").distinct().collect()
+        written = sorted(r["source"] for r in committed)
         if sources is not None:
             written = [s for s in written if s in set(sources)]
         rows = [(entity, s) for s in written]
