@@ -1,19 +1,19 @@
 """Making this library importable in executor Python workers.
 
-Executors may not have the package on their path.  A zip of each needed package is
-written once per session under the run workspace and added with ``addPyFile``.
+Executors may not have the package on their path.  A zip of each needed package is written
+once per session to a temporary folder of the machine that submits the work; ``addPyFile``
+serves it to the executors from there.
 """
 
 from __future__ import annotations
 
 import importlib
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from feedmerge.sinks.workspace import new_run_dir
-
 _SHIPPED: set[tuple[str, str]] = set()
 
 
@@ -23,18 +23,13 @@ def ship_packages(spark: SparkSession, *packages: str) -> None:
     for name in packages:
         if (app, name) in _SHIPPED:
             continue
-        pkg = importlib.import_module(name)
-        root = os.path.dirname(os.path.abspath(pkg.__file__))
-        parent = os.path.dirname(root)
-        folder = new_run_dir(spark, "python")
-        local = folder.removeprefix("file:")
-        os.makedirs(local, exist_ok=True)
-        target = os.path.join(local, f"{name}.zip")
+        root = os.path.dirname(os.path.abspath(importlib.import_module(name).__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="feedmerge-python-"), f"{name}.zip")
         with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
             for base, _, files in os.walk(root):
                 for f in files:
-                    if f.endswith(".py") or f.endswith(".sql"):
+                    if f.endswith((".py", ".sql")):
                         full = os.path.join(base, f)
-                        z.write(full, os.path.relpath(full, parent))
+                        z.write(full, os.path.relpath(full, os.path.dirname(root)))
         spark.sparkContext.addPyFile(target)
         _SHIPPED.add((app, name))
