@@ -41,16 +41,17 @@ class DomainModel:
 
     domains: list[str]
     words: dict[str, np.ndarray]
-    prior: np.ndarray
+    offset: np.ndarray  # of a text without any telling word
 
     @classmethod
     def fit(
-        cls, texts: list[str], labels: list[str], domains: list[str], epochs: int = 300, rate: float = 0.3, penalty: float = 1e-5, min_z: float = 5.0,
+        cls, texts: list[str], labels: list[str], domains: list[str], shares: list[float] | None = None, epochs: int = 300, rate: float = 0.3, penalty: float = 1e-5, min_z: float = 5.0,
     ) -> DomainModel:
         """Adaptive full-batch gradient descent.  A domain without examples gets probability 0.
 
         Only words that some domain uses more or less often than the others, by ``min_z`` standard
         errors, are learned from; the many other words of a long text would drown them.
+        ``shares`` are the domains' shares among all documents, if the sample's are others.
         """
         if not texts:
             return cls(domains, {}, np.zeros(len(domains)))
@@ -59,26 +60,29 @@ class DomainModel:
         words, owner = np.fromiter(itertools.chain(*rows), np.int64), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         y = np.array([domains.index(v) for v in labels])
         counts = np.bincount(y, minlength=len(domains)).astype(float)
-        prior = np.log(np.maximum(counts, 1e-300) / counts.sum())
+        sampled = np.log(np.maximum(counts, 1e-300) / counts.sum())
         texts_with = np.stack([np.bincount(words[y[owner] == k], minlength=len(number)) for k in range(len(domains))], axis=1)
         share = texts_with.sum(axis=1, keepdims=True) / len(rows)
         apart = np.abs(texts_with - counts * share) / np.sqrt(np.maximum(1.0, counts * share * (1 - share)))
         telling = np.flatnonzero(apart.max(axis=1, initial=0) >= min_z)
         kept = np.isin(words, telling)
         words, owner = np.searchsorted(telling, words[kept]), owner[kept]
-        w, squares = np.zeros((len(telling), len(domains))), np.full((len(telling), len(domains)), 1e-8)
+        # The last row is the offset: that a text has no telling word says something, too.
+        words, owner = np.append(words, np.full(len(rows), len(telling))), np.append(owner, np.arange(len(rows)))
+        w, squares = np.zeros((len(telling) + 1, len(domains))), np.full((len(telling) + 1, len(domains)), 1e-8)
         for _ in range(epochs):
-            logits = np.stack([np.bincount(owner, w[words, k], len(rows)) for k in range(len(domains))], axis=1) + prior
+            logits = np.stack([np.bincount(owner, w[words, k], len(rows)) for k in range(len(domains))], axis=1) + sampled
             p = np.exp(logits - logits.max(axis=1, keepdims=True))
             error = p / p.sum(axis=1, keepdims=True) - np.eye(len(domains))[y]
-            grad = np.stack([np.bincount(words, error[owner, k], len(telling)) for k in range(len(domains))], axis=1) / len(rows) + penalty * w
+            grad = np.stack([np.bincount(words, error[owner, k], len(w)) for k in range(len(domains))], axis=1) / len(rows) + penalty * w
             squares += grad * grad
             w -= rate * grad / np.sqrt(squares)
         names = list(number)
-        return cls(domains, {names[i]: w[k] for k, i in enumerate(telling)}, prior)
+        true = sampled if shares is None else np.log(np.maximum(shares, 1e-300) / np.sum(shares))
+        return cls(domains, {names[i]: w[k] for k, i in enumerate(telling)}, w[-1] + np.where(counts > 0, true, sampled))
 
     def posterior(self, text: str | None) -> np.ndarray:
-        logits = sum((self.words[t] for t in self.words.keys() & tokens_of(text)), self.prior)
+        logits = sum((self.words[t] for t in self.words.keys() & tokens_of(text)), self.offset)
         p = np.exp(logits - logits.max())
         return p / p.sum()
 
@@ -104,7 +108,7 @@ def mixing_rates(
     ``anchor`` domain keeps the tokens it has.  ``labels`` gives ``(id, domain)`` for some
     documents, of which up to ``per_domain`` of each domain are learned from; labels outside
     ``targets`` are ignored.  A rate within ``tolerance`` of a whole number counts as that number,
-    so documents are not dropped or doubled for small doubts about their domain.  NULL and empty texts have no tokens and the prior's posterior.
+    so documents are not dropped or doubled for small doubts about their domain.  NULL and empty texts have no tokens and the posterior of a text without telling words.
     Repeated rows get the same rate and copies; an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -112,7 +116,8 @@ def mixing_rates(
     domains = list(targets)
     known = labels.filter(F.col(domain_col).isin(domains))
     sample = labelled_texts(docs, sample_per_class(known, id_col, domain_col, per_domain), id_col, text_col)
-    model = DomainModel.fit([t for t, _ in sample], [d for _, d in sample], domains)
+    labelled = {r["domain"]: r["count"] for r in known.groupBy(F.col(domain_col).alias("domain")).count().collect()}
+    model = DomainModel.fit([t for t, _ in sample], [d for _, d in sample], domains, [labelled.get(d, 0) for d in domains])
 
     @F.pandas_udf("tokens bigint, posterior array<double>")
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
