@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def sample_per_class(labels: DataFrame, id_col: str, label_col: str, per_class: int) -> DataFrame:
-    """Up to ``per_class`` ``(id, label)`` rows of each class, picked by a hash of the id; NULLs are left out.
+    """About ``per_class`` ``(id, label)`` rows of each class, or all if it has fewer; NULLs are left out.
 
-    The ranking stops early in every task, so a class of any size costs ``per_class`` rows a task.
+    A hash of the id decides, with a share that follows from the class's size, so no rows move.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).filter("id is not null and label is not null")
-    return rows.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_class).drop("_rank")
+    share = rows.groupBy("label").agg((F.lit(per_class) / F.count("*")).alias("share"))
+    draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    return rows.join(F.broadcast(share), "label").filter(draw < F.col("share")).select("id", "label")
 
 
 def labelled_texts(docs: DataFrame, picked: DataFrame, id_col: str, text_col: str) -> list[tuple[str, object]]:

@@ -111,7 +111,7 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 500,
 ) -> LanguageModel:
-    """A model from up to ``per_language`` labelled texts of each language."""
+    """A model from about ``per_language`` labelled texts of each language."""
     sample = labelled_texts(docs, sample_per_class(labels, id_col, lang_col, per_language), id_col, text_col)
     sample = [(t, y) for t, y in sample if LETTER.search(t)]
     return LanguageModel.fit([t for t, _ in sample], [y for _, y in sample])

@@ -106,7 +106,7 @@ def mixing_rates(
 
     ``targets`` are the domains' shares of the tokens taken.  The total is set so that the
     ``anchor`` domain keeps the tokens it has.  ``labels`` gives ``(id, domain)`` for some
-    documents, of which up to ``per_domain`` of each domain are learned from; labels outside
+    documents, of which about ``per_domain`` of each domain are learned from; labels outside
     ``targets`` are ignored.  A rate within ``tolerance`` of a whole number counts as that number,
     so documents are not dropped or doubled for small doubts about their domain.  NULL and empty texts have no tokens and the posterior of a text without telling words.
     Repeated rows get the same rate and copies; an empty table gives an empty result.

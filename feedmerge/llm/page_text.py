@@ -70,8 +70,8 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        if tag == "p" and any(t == "p" for t, _, _ in self.open):
-            self.pop_to("p")  # a paragraph ends where the next begins
+        if tag not in INLINE and any(t == "p" for t, _, _ in self.open):
+            self.pop_to("p")  # a paragraph ends where the next block begins
         if tag in HIDDEN:
             kind = "hidden"
         elif tag in ARTICLE:

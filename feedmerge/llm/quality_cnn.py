@@ -104,7 +104,7 @@ def fit_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
     per_class: int = 1500, vector_size: int = 6, filters: int = 24, epochs: int = 10, rate: float = 0.005, seed: int = 1,
 ) -> ByteNetwork:
-    """A network that tells label 1 from label 0, fitted on up to ``per_class`` documents of each.
+    """A network that tells label 1 from label 0, fitted on about ``per_class`` documents of each.
 
     Without labelled texts the network is untrained; with one class only it leans to that class.
     """
