@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 FIRST = -(1 << 63)
 
 
+def _numbers(values: list[int]) -> Column:
+    """A constant array; one literal, however long."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def _range_of(splitters: list[tuple[int, int]], group: Column, tie: Column) -> Column:
     """How many of the sorted splitters are at or below the key, by binary search on the JVM."""
     steps = len(splitters).bit_length()
     padded = splitters + [((1 << 63) - 1, (1 << 63) - 1)] * ((1 << steps) - 1 - len(splitters))
     if not padded:
         return F.lit(0)
-    groups, ties = (F.split(F.lit(",".join(str(s[i]) for s in padded)), ",").cast("array<bigint>") for i in (0, 1))
+    groups, ties = (_numbers([s[i] for s in padded]) for i in (0, 1))
 
     def step(low: Column, half: Column) -> Column:
         at = (low + half).cast("int")
@@ -87,21 +92,22 @@ def shard_by_bytes(
         if not overfull:
             break
 
-    before, starts = [0, 0], []
-    for t in totals:
-        starts.append((t.r, *before))
-        before = [before[0] + t.bytes, before[1] + t.n]
-    spark = rows.sparkSession
-    base = F.broadcast(spark.createDataFrame(starts, "_range int, _bytes bigint, _rows bigint"))
+    own = {t.r: t for t in totals}
+    bytes_before, rows_before = [0], [0]
+    for r in range(len(splitters) + 1):
+        bytes_before.append(bytes_before[-1] + (own[r].bytes if r in own else 0))
+        rows_before.append(rows_before[-1] + (own[r].n if r in own else 0))
     order = Window.partitionBy("_range").orderBy("_group", "_tie")
     ranged = keyed.withColumn("_range", place).withColumns({
         "_end": F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, 0)), "_n": F.row_number().over(order) - 1,
     })
     # A text's rows in a range go where their middle byte falls.
-    own = Window.partitionBy("_range", "_group")
-    middle = F.col("_bytes") + (F.min(F.col("_end") - F.col("_size")).over(own) + F.max("_end").over(own)) / 2
-    placed = ranged.join(base, "_range").withColumns({
-        "shard": F.least(F.lit(shards - 1), F.floor(middle * shards / max(1, total))).cast("int"), "_n": F.col("_rows") + F.col("_n"),
+    copies = Window.partitionBy("_range", "_group")
+    middle = F.element_at(_numbers(bytes_before), F.col("_range") + 1) + (
+        F.min(F.col("_end") - F.col("_size")).over(copies) + F.max("_end").over(copies)) / 2
+    placed = ranged.withColumns({
+        "shard": F.least(F.lit(shards - 1), F.floor(middle * shards / max(1, total))).cast("int"),
+        "_n": F.element_at(_numbers(rows_before), F.col("_range") + 1) + F.col("_n"),
     })
     firsts = F.broadcast(placed.groupBy("shard").agg(F.min("_n").alias("_first")))
     return placed.join(firsts, "shard").select(*names, "shard", (F.col("_n") - F.col("_first")).alias("slot"))
