@@ -37,12 +37,16 @@ def default_mark(bound: str = DEFAULT_MARK) -> Column:
 def paris_text(ts: Column | str, zone: str = AUDIT_ZONE) -> Column:
     """Render an instant as wall-clock text of ``zone``, milliseconds truncated.
 
-    ``convert_timezone`` starts from the session zone's wall clock, so the result does
-    not depend on the session time zone.
+    The wall clock is built from the instant itself, not from the session zone's wall clock,
+    which shows one hour twice when summer time ends.
     """
+    return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall(ts)), AUDIT_FORMAT)
+
+
+def utc_wall(ts: Column | str) -> Column:
+    """UTC wall clock of an instant as a zone-less time, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    wall = F.convert_timezone(F.current_timezone(), F.lit(zone), c.cast("timestamp_ntz"))
-    return F.date_format(wall, AUDIT_FORMAT)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=(F.unix_micros(c) / F.lit(1_000_000)).cast("decimal(18,6)"))
 
 
 def wall_clock(text: Column | str) -> Column:
@@ -53,8 +57,7 @@ def wall_clock(text: Column | str) -> Column:
 
 def utc_text(ts: Column | str, fmt: str) -> Column:
     """Format an instant as UTC wall-clock text, whatever the session time zone."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")), fmt)
+    return F.date_format(utc_wall(ts), fmt)
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -42,27 +42,11 @@ def jstr(v: Column | str, *keys: str | int) -> Column:
     return jget(v, *keys, as_type="string")
 
 
-def jtext(v: Column | str, *keys: str | int) -> Column:
-    """Leaf as staging text: strings unchanged, other values as compact JSON, JSON null as NULL."""
-    x = jget(v, *keys) if keys else _c(v)
-    return (
-        F.when(x.isNull() | F.is_variant_null(x), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
-        .otherwise(F.to_json(x))
-    )
-
-
 def has_member(v: Column | str, *keys: str | int) -> Column:
     """True when the path exists, whatever its value (JSON null included)."""
     return jget(v, *keys).isNotNull()
 
 
-def is_json_null(v: Column | str, *keys: str | int) -> Column:
-    """True when the path exists and holds JSON null."""
-    x = jget(v, *keys)
-    return x.isNotNull() & F.is_variant_null(x)
-
-
 def variant_type(v: Column | str) -> Column:
     """Top-level type name of a variant: OBJECT, ARRAY, STRING, BIGINT, BOOLEAN, VOID, ..."""
     return F.regexp_extract(F.schema_of_variant(_c(v)), r"^([A-Z]+)", 1)

@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmerge.functions.json import jget
-
 # JSON:API resources nest five levels deep (relationships.<name>.data.id); this leaves room.
 DEFAULT_MAX_DEPTH = 12
 
@@ -36,7 +34,7 @@ def flatten_long(records: DataFrame, keep: Sequence[str], rec: str = "rec", max_
     ``first_leaf`` (true on exactly one leaf per record, so records can be counted
     from the leaves without a second pass).
 
-    Nesting deeper than ``max_depth`` fails the job rather than emitting a truncated path.
+    An object nested deeper than ``max_depth`` is kept whole, as one leaf of compact JSON.
     """
     df = records.select(
         *keep, F.array().cast("array<string>").alias("keys"), F.col(rec).alias("_v"), F.lit(True).alias("_first")
@@ -50,44 +48,23 @@ def flatten_long(records: DataFrame, keep: Sequence[str], rec: str = "rec", max_
             F.when(descended, F.col("_cv")).otherwise(F.col("_v")).alias("_v"),
             (F.col("_first") & (~descended | (F.col("_i") == 0))).alias("_first"),
         )
-    too_deep = F.raise_error(F.lit(f"record nests deeper than {max_depth} levels"))
-    leaf = F.when(_as_object(F.col("_v")).isNotNull(), too_deep.cast("variant")).otherwise(F.col("_v"))
+    leaf = F.col("_v")
     return df.select(
         *keep, "keys", F.array_join("keys", ".").alias("path"), leaf.alias("leaf"), leaf_text(leaf).alias("value"),
         F.col("_first").alias("first_leaf"),
     )
 
 
-def leaf_paths(records: DataFrame, rec: str = "rec", group: Sequence[str] = (), limit: int = 10_000) -> list[list[str]]:
-    """Distinct leaf key paths of the records (optionally per ``group``), as key lists.
+def leaf_paths(records: DataFrame, rec: str = "rec") -> list[list[str]]:
+    """Distinct leaf key paths of the records, as key lists.
 
-    Collects only the path list, which grows with the schema, not with the data; more
-    than ``limit`` distinct paths is treated as an error.
+    Collects only the path list, which grows with the schema, not with the data.
     """
-    flat = flatten_long(records, list(group), rec=rec)
-    rows = flat.select("keys").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct flattened paths")
-    return sorted({tuple(r["keys"]) for r in rows})
+    rows = flatten_long(records, [], rec=rec).select("keys").distinct().collect()
+    return sorted(list(r["keys"]) for r in rows)
 
 
 def staging_name(keys: Sequence[str] | str) -> str:
     """Column name of a flattened path in staging: keys joined by '_', hyphens as '_'."""
     path = keys if isinstance(keys, str) else ".".join(keys)
     return path.replace(".", "_").replace("-", "_")
-
-
-def flatten_wide(
-    records: DataFrame, paths: Sequence[Sequence[str]], keep: Sequence[str] = (), rec: str = "rec", naming=staging_name
-) -> DataFrame:
-    """One column of leaf text per path, named by ``naming``.
-
-    NULL where the record lacks the path or has a non-empty object there (then the
-    path is not a leaf of that record).
-    """
-    def leaf_at(p: Sequence[str]) -> Column:
-        v = jget(rec, *p)
-        return F.when(_as_object(v).isNull(), leaf_text(v))
-
-    cols = [leaf_at(p).alias(naming(p)) for p in paths]
-    return records.select(*keep, *cols)

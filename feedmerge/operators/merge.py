@@ -50,13 +50,19 @@ def upsert(
     keys: Sequence[str],
     order_by: Sequence[Column] | None = None,
     with_action: bool = False,
+    batch_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Merged table: batch rows for every batch key, target rows for the others.
 
-    Column sets are aligned by name (columns one side lacks are NULL).  The batch must
-    hold one row per key: pass ``order_by`` to pick the winner of duplicate keys, else
-    duplicates are an error raised when the result is computed.
+    Column sets are aligned by name: a column one side lacks is NULL in that side's rows,
+    also where a batch row replaces a target row that had a value.  The batch must hold one
+    row per key: pass ``order_by`` to pick the winner of duplicate keys, else duplicates are
+    an error raised when the result is computed.
     """
+    if batch_keys is not None:
+        if len(batch_keys) != len(keys):
+            raise ValueError(f"key lists differ in length: {list(keys)} vs {list(batch_keys)}")
+        batch = batch.withColumnsRenamed(dict(zip(batch_keys, keys)))
     if order_by is not None:
         batch = latest_per_key(batch, keys, order_by)
     else:
@@ -71,19 +77,17 @@ def upsert(
             .filter(F.when(F.col("_copies") > 1, fail.cast("boolean")).otherwise(F.lit(True)))
             .drop("_copies", *["_k_" + k for k in keys])
         )
-    cols = list(dict.fromkeys(list(target.columns) + list(batch.columns)))
-    tk = target.join(batch.select(*keys), list(keys), "left_anti") if keys else target
-    merged_t = tk.select([F.col(c) if c in target.columns else F.lit(None).alias(c) for c in cols])
-    merged_b = batch.select([F.col(c) if c in batch.columns else F.lit(None).alias(c) for c in cols])
-    if with_action:
-        hit = batch.select(*keys).join(target.select(*keys).distinct(), list(keys), "left_semi").withColumn("_hit", F.lit(True))
-        merged_t = merged_t.withColumn("action", F.lit("keep"))
-        merged_b = (
-            merged_b.join(hit, list(keys), "left")
-            .withColumn("action", F.when(F.col("_hit"), "update").otherwise("insert"))
-            .drop("_hit")
-        )
-    return merged_t.unionByName(merged_b)
+    merged = merge_actions(target, batch, keys)
+    others = [c for c in dict.fromkeys([*target.columns, *batch.columns]) if c not in keys]
+
+    def side(prefix: str, columns: Sequence[str], name: str) -> Column:
+        return F.col(prefix + name) if name in columns else F.lit(None)
+
+    kept = F.col("action") == "keep"
+    values = {c: F.when(kept, side("t_", target.columns, c)).otherwise(side("b_", batch.columns, c)) for c in others}
+    order = [c for c in dict.fromkeys([*target.columns, *batch.columns])]
+    out = [values[c].alias(c) if c in values else F.col(c) for c in order]
+    return merged.select(*out, *(["action"] if with_action else []))
 
 
 def action_counts(actions: DataFrame, group: Sequence[str]) -> DataFrame:

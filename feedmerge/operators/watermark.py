@@ -15,30 +15,6 @@ from pyspark.sql import functions as F
 from feedmerge.functions.instants import DEFAULT_MARK, default_mark
 
 
-def high_watermarks(
-    target_instants: DataFrame,
-    sources: DataFrame,
-    keys: Sequence[str] = ("entity",),
-    default: str | None = DEFAULT_MARK,
-) -> DataFrame:
-    """Mark per ``keys`` x source.
-
-    ``target_instants`` holds ``(*keys, source, updated_at)`` of the target rows (NULL
-    when unreadable); ``sources`` holds one row per ``(*keys, source)`` to report.
-    Returns ``(*keys, source, mark, has_rows)``; ``mark`` falls back to ``default``
-    (or stays NULL when ``default`` is None).  The aggregation is partial per task,
-    so its shuffle carries one row per task and source.
-    """
-    per = target_instants.groupBy(*keys, "source").agg(
-        F.max("updated_at").alias("mark"), F.lit(True).alias("has_rows")
-    )
-    out = sources.join(F.broadcast(per), [*keys, "source"], "left")
-    mark = F.col("mark") if default is None else F.coalesce(F.col("mark"), default_mark(default))
-    return out.select(
-        *keys, "source", mark.alias("mark"), F.coalesce(F.col("has_rows"), F.lit(False)).alias("has_rows")
-    )
-
-
 def changed_since(
     records: DataFrame,
     marks: DataFrame,

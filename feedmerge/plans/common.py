@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.functions import instant, jstr
@@ -44,9 +44,15 @@ def latest_records(records: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     return latest_by(records, keys, "updated_at", "page_id", "position")
 
 
-def latest_entity(api_pages: DataFrame, entity: str) -> DataFrame:
-    """Latest version per (source, id) of one entity's records in good pages."""
-    return latest_records(entity_records(api_pages, [entity]), ("source", "id"))
+def latest_entity(api_pages: DataFrame, entity: str, **fields: Column) -> DataFrame:
+    """Latest version per (source, id) of one entity's records in good pages, with ``fields`` of ``rec``.
+
+    The fields are read before the versions are compared, so the shuffle carries them and
+    not whole records.
+    """
+    records = entity_records(api_pages, [entity]).select(
+        "source", "id", "updated_at", "page_id", "position", *[c.alias(name) for name, c in fields.items()])
+    return latest_records(records, ("source", "id"))
 
 
 def target_versions(

@@ -72,9 +72,15 @@ def fact_load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_actions(landing(spark, data_dir))
 
 
-def merge_counts_of(actions: DataFrame) -> DataFrame:
-    """Inserted and updated keys per entity plus an 'all' row, with the summary message."""
-    per = action_counts(actions, ["entity"]).select("entity", "inserted", "updated")
+def merge_counts_of(actions: DataFrame, entities: Sequence[str] = FACT_ENTITIES) -> DataFrame:
+    """Inserted and updated keys per entity plus an 'all' row, with the summary message.
+
+    An entity without keys has its row, with zeros.
+    """
+    spark = actions.sparkSession
+    counted = action_counts(actions, ["entity"]).select("entity", "inserted", "updated")
+    named = spark.createDataFrame([(e,) for e in entities], "entity string")
+    per = named.join(counted, "entity", "left").fillna(0, ["inserted", "updated"])
     total = per.agg(F.lit("all").alias("entity"), F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated"))
     both = per.unionByName(total)
     return both.select(

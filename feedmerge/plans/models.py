@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmerge.functions import jstr, referring_host
+from feedmerge.functions import referring_host
 from feedmerge.plans.common import landing
 from feedmerge.plans.reports import applications_with_stage
 
@@ -28,14 +28,15 @@ NUMERIC = ["cover_letter_chars", "age_days", "stage_known"]
 
 def application_features(apps: DataFrame) -> DataFrame:
     """Model inputs of each application, its label when decided, and whether it is open."""
-    cover = jstr("rec", "attributes", "cover-letter")
+    # Age is counted from the newest application, so that a later run sees the same ages.
+    newest = apps.agg(F.max("created_at")).first()[0]
     return apps.select(
         "source", "id",
-        referring_host(jstr("rec", "attributes", "referring-site")).alias("host"),
+        referring_host("referring_site").alias("host"),
         F.concat_ws("/", "source", F.coalesce("job_id", F.lit("none"))).alias("job_key"),
-        F.coalesce(jstr("rec", "attributes", "sourced"), F.lit("none")).alias("sourced"),
-        F.coalesce(F.log1p(F.length(cover)), F.lit(0.0)).cast("double").alias("cover_letter_chars"),
-        F.coalesce(F.datediff(F.lit("2025-01-01").cast("date"), F.col("created_at").cast("date")) / 365.0,
+        F.coalesce("sourced", F.lit("none")).alias("sourced"),
+        F.coalesce(F.log1p("cover_letter_chars"), F.lit(0.0)).cast("double").alias("cover_letter_chars"),
+        F.coalesce(F.datediff(F.lit(newest).cast("date"), F.col("created_at").cast("date")) / 365.0,
                    F.lit(0.0)).cast("double").alias("age_days"),
         F.col("has_stage").cast("double").alias("stage_known"),
         F.when(F.col("stage_type") == "hired", 1.0).when(F.col("rejected"), 0.0).alias("label"),

@@ -56,11 +56,13 @@ def relationship_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     from feedmerge.operators import latest_per_key
 
     L = landing(spark, data_dir)
-    recs = api_records(L.api_pages).withColumn("id", jstr("rec", "id"))
+    recs = api_records(L.api_pages).select(
+        "source", "entity", "page_id", "position", jstr("rec", "id").alias("id"),
+        F.try_variant_get("rec", "$.relationships", "map<string,variant>").alias("relationships"))
     latest = latest_per_key(recs, ["source", "entity", "id"], [F.col("page_id").desc(), F.col("position").desc()])
     rels = latest.select(
         "source", "entity", "id",
-        F.explode(F.try_variant_get("rec", "$.relationships", "map<string,variant>")).alias("relationship", "rv"),
+        F.explode("relationships").alias("relationship", "rv"),
     )
     with_data = rels.filter(jget("rv", "data").isNotNull())
     return with_data.select(
@@ -200,21 +202,20 @@ def _text_or_blank(rec: str, *keys: str):
 def blank_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest applications with empty or missing date and referrer attributes as ''."""
     L = landing(spark, data_dir)
-    apps = latest_entity(L.api_pages, "job_application")
     attrs = {
         "created_at": "created-at", "referring_site": "referring-site", "rejected_at": "rejected-at",
         "updated_at": "updated-at", "changed_stage_at": "changed-stage-at",
     }
-    return apps.select("source", "id", *[_text_or_blank("rec", "attributes", a).alias(n) for n, a in attrs.items()])
+    texts = {f"_{n}": _text_or_blank("rec", "attributes", a) for n, a in attrs.items()}
+    return latest_entity(L.api_pages, "job_application", **texts).select("source", "id", *[F.col(f"_{n}").alias(n) for n in attrs])
 
 
 def display_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display name of every candidate's latest version."""
     L = landing(spark, data_dir)
-    cands = latest_entity(L.api_pages, "candidate")
-    first = jstr("rec", "attributes", "first-name")
-    last = jstr("rec", "attributes", "last-name")
-    return cands.select("source", "id", name_expr(first, last).alias("display_name"))
+    cands = latest_entity(
+        L.api_pages, "candidate", first=jstr("rec", "attributes", "first-name"), last=jstr("rec", "attributes", "last-name"))
+    return cands.select("source", "id", name_expr("first", "last").alias("display_name"))
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,9 +237,10 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for entity, table in AUDITED_TARGETS.items():
         t = L.table(table)
         others = [c for c in t.columns if c not in ("creation_dtm",)]
+        # Copies are compared by two hashes of the row, so the shuffle carries no texts.
+        row = F.struct(F.xxhash64(*others), F.hash(*others))
         g = t.groupBy("source", "id").agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*others)).alias("_variants"),
+            F.count(F.lit(1)).alias("copies"), F.when(F.min(row) == F.max(row), 1).otherwise(2).alias("_variants"),
         )
         parts.append(
             g.filter(F.col("copies") > 1).select(

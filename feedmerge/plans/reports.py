@@ -11,7 +11,7 @@ from feedmerge.functions import (
     display_name as name_expr, instant, jstr, normalized_email, normalized_phone, null_if_spelled, referring_host,
 )
 from feedmerge.functions.instants import days_between, utc_text, wall_clock
-from feedmerge.functions.json import variant_type
+from feedmerge.functions.json import has_member, variant_type
 from feedmerge.operators import latest_per_key
 from feedmerge.operators.components import connected_components
 from feedmerge.plans.common import (
@@ -32,25 +32,28 @@ def _nonempty_text(v) -> F.Column:
 
 def latest_applications(L: Landing) -> DataFrame:
     """Latest application per (source, id) with the attributes reports use."""
-    apps = latest_entity(L.api_pages, "job_application")
-    return apps.select(
-        "source", "id", "rec",
-        jstr("rec", "relationships", "job", "data", "id").alias("job_id"),
-        jstr("rec", "relationships", "candidate", "data", "id").alias("candidate_id"),
-        F.coalesce(_nonempty_text(F.try_variant_get("rec", '$.attributes["rejected-at"]', "variant")), F.lit(False)).alias("rejected"),
-        instant(jstr("rec", "attributes", "created-at")).alias("created_at"),
-        instant(jstr("rec", "attributes", "changed-stage-at")).alias("changed_stage_at"),
-        F.try_variant_get("rec", "$.relationships.stage", "variant").isNotNull().alias("has_stage"),
+    return latest_entity(
+        L.api_pages, "job_application",
+        job_id=jstr("rec", "relationships", "job", "data", "id"),
+        candidate_id=jstr("rec", "relationships", "candidate", "data", "id"),
+        reject_reason_id=jstr("rec", "relationships", "reject-reason", "data", "id"),
+        rejected=F.coalesce(_nonempty_text(F.try_variant_get("rec", '$.attributes["rejected-at"]', "variant")), F.lit(False)),
+        created_at=instant(jstr("rec", "attributes", "created-at")),
+        changed_stage_at=instant(jstr("rec", "attributes", "changed-stage-at")),
+        has_stage=has_member("rec", "relationships", "stage"),
+        referring_site=jstr("rec", "attributes", "referring-site"),
+        sourced=jstr("rec", "attributes", "sourced"),
+        cover_letter_chars=F.length(jstr("rec", "attributes", "cover-letter")),
     )
 
 
 def current_stage_types(L: Landing) -> DataFrame:
     """Stage type of each application's latest good stage-link response (NULL when data is null)."""
-    resp = latest_per_key(stage_responses(L.link_pages), ["source", "application_id"], [F.col("response_id").desc()])
-    return resp.select(
-        "source", F.col("application_id").alias("id"),
+    responses = stage_responses(L.link_pages).select(
+        "source", F.col("application_id").alias("id"), "response_id",
         F.try_variant_get("doc", '$.data.attributes["stage-type"]', "string").alias("resp_stage_type"),
     )
+    return latest_per_key(responses, ["source", "id"], [F.col("response_id").desc()]).drop("response_id")
 
 
 def applications_with_stage(L: Landing) -> DataFrame:
@@ -107,20 +110,19 @@ def with_share(counts: DataFrame, count_col: str, group: str = "source") -> Data
 def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected applications per source and reject reason, with the reason text and share."""
     L = landing(spark, data_dir)
-    rej = latest_applications(L).filter("rejected").select(
-        "source", jstr("rec", "relationships", "reject-reason", "data", "id").alias("reject_reason_id")
-    )
+    rej = latest_applications(L).filter("rejected").select("source", "reject_reason_id")
     counts = rej.groupBy("source", "reject_reason_id").agg(F.count(F.lit(1)).alias("rejected"))
-    reasons = latest_per_key(
-        entity_records(L.api_pages, ["reject_reasons"]), ["source", "id"], [F.col("page_id").desc(), F.col("position").desc()]
-    ).select("source", F.col("id").alias("reject_reason_id"), jstr("rec", "attributes", "reason").alias("reason"))
+    landed = entity_records(L.api_pages, ["reject_reasons"]).select(
+        "source", F.col("id").alias("reject_reason_id"), "page_id", "position", jstr("rec", "attributes", "reason").alias("reason"))
+    reasons = latest_per_key(landed, ["source", "reject_reason_id"], [F.col("page_id").desc(), F.col("position").desc()]).select(
+        "source", "reject_reason_id", "reason")
     out = with_share(counts.join(reasons, ["source", "reject_reason_id"], "left"), "rejected")
     return out.select("source", "reject_reason_id", "reason", "rejected", "share")
 
 
 def application_hosts(L: Landing) -> DataFrame:
     apps = latest_applications(L)
-    return apps.select("source", referring_host(jstr("rec", "attributes", "referring-site")).alias("host"))
+    return apps.select("source", referring_host("referring_site").alias("host"))
 
 
 def referral_site_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +146,9 @@ def approx_top_referring_sites(spark: SparkSession, data_dir: str, k: int = 10)
 
 
 def latest_candidates(L: Landing) -> DataFrame:
-    return latest_entity(L.api_pages, "candidate")
+    return latest_entity(
+        L.api_pages, "candidate", email=jstr("rec", "attributes", "email"),
+        first_name=jstr("rec", "attributes", "first-name"), last_name=jstr("rec", "attributes", "last-name"))
 
 
 def approx_distinct_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +156,7 @@ def approx_distinct_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     L = landing(spark, data_dir)
     apps = latest_applications(L).select("source", "candidate_id", utc_text("created_at", "yyyy-MM").alias("month"))
     cands = latest_candidates(L).select(
-        "source", F.col("id").alias("candidate_id"), normalized_email(jstr("rec", "attributes", "email")).alias("email")
+        "source", F.col("id").alias("candidate_id"), normalized_email("email").alias("email")
     )
     j = apps.join(cands, ["source", "candidate_id"]).filter(F.col("email").isNotNull() & F.col("month").isNotNull())
     return j.groupBy("source", "month").agg(F.approx_count_distinct("email", 0.01).alias("people"))
@@ -166,11 +170,9 @@ def created_since(spark: SparkSession, data_dir: str, bound: str = REPORT_SINCE)
 
 def job_feed_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest jobs of any status published on the public or internal feed."""
-    jobs = latest_entity(landing(spark, data_dir).api_pages, "job")
-    feed = jstr("rec", "attributes", "feed")
-    return jobs.filter(feed.isin("public", "internal")).select(
-        "source", "id", jstr("rec", "attributes", "status").alias("status"), feed.alias("feed")
-    )
+    jobs = latest_entity(
+        landing(spark, data_dir).api_pages, "job", status=jstr("rec", "attributes", "status"), feed=jstr("rec", "attributes", "feed"))
+    return jobs.filter(F.col("feed").isin("public", "internal")).select("source", "id", "status", "feed")
 
 
 def latest_jobs(L: Landing) -> DataFrame:
@@ -209,9 +211,8 @@ def recruiter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly stage moves per user and source, with distinct candidates moved."""
     from feedmerge.plans.related import stage_activities
 
-    acts = stage_activities(landing(spark, data_dir)).select(
-        "source", "candidate_id", jstr("rec", "relationships", "user", "data", "id").alias("user_id"),
-        utc_text("created_at", "yyyy-MM").alias("month"),
+    acts = stage_activities(landing(spark, data_dir).link_pages).select(
+        "source", "candidate_id", "user_id", utc_text("created_at", "yyyy-MM").alias("month"),
     ).filter(F.col("user_id").isNotNull() & F.col("month").isNotNull())
     return acts.groupBy("source", "user_id", "month").agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct("candidate_id").alias("candidates")
@@ -222,10 +223,10 @@ def candidate_stage_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's stage moves in time order (ties by numeric activity id)."""
     from feedmerge.plans.related import stage_activities
 
-    acts = stage_activities(landing(spark, data_dir)).select(
+    acts = stage_activities(landing(spark, data_dir).link_pages).select(
         "source", "candidate_id", "created_at",
         F.expr("try_cast(activity_id AS BIGINT)").alias("act"),
-        jstr("rec", "relationships", "stage", "data", "id").alias("stage_id"),
+        "stage_id",
     )
     # The path is the output row itself, so it is built per candidate.
     g = acts.groupBy("source", "candidate_id").agg(
@@ -365,7 +366,7 @@ def report_rows(L: Landing, since: str = REPORT_SINCE) -> DataFrame:
     apps = latest_applications(L).filter(F.col("created_at") >= F.try_to_timestamp(F.lit(since)))
     page_names = latest_candidates(L).select(
         "source", F.col("id").alias("candidate_id"), F.lit(1).alias("_from_page"),
-        jstr("rec", "attributes", "first-name").alias("p_first"), jstr("rec", "attributes", "last-name").alias("p_last"),
+        F.col("first_name").alias("p_first"), F.col("last_name").alias("p_last"),
     )
     tgt_names = latest_target_row(L.current_candidates).select(
         "source", F.col("id").alias("candidate_id"),

@@ -11,6 +11,7 @@ from feedmerge.functions.json import is_object
 from feedmerge.operators import latest_per_key
 from feedmerge.plans.common import active_sources as _active, landing
 from feedmerge.sinks import new_run_dir, write_table
+from feedmerge.sources.pages import LARGEST_BODY
 from feedmerge.sources import ENTITIES, entities_for, good_responses, parse_responses
 
 
@@ -60,18 +61,20 @@ def _data_list(doc) -> F.Column:
 
 def chosen_pages(api_pages: DataFrame) -> DataFrame:
     """Per (scan_id, page) the good response with a data list, latest fetched_at, then page_id."""
-    good = good_responses(api_pages).withColumn("data", _data_list(F.col("doc"))).filter(F.col("data").isNotNull())
+    good = good_responses(api_pages).select(
+        "scan_id", "source", "entity", "page", "fetched_at", "page_id", jget("doc", "meta", "page-count", as_type="int").alias("page_count"),
+        F.transform(_data_list(F.col("doc")), lambda rec: F.struct(jstr(rec, "id").alias("id"), jstr(rec, "type").alias("type"))).alias("data"),
+    ).filter(F.size("data") >= 0)
     return latest_per_key(good, ["scan_id", "page"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
 
 
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed paged scan as one row per resource, each page taken once."""
     L = landing(spark, data_dir)
-    pages = chosen_pages(L.api_pages).withColumn("page_count", jget("doc", "meta", "page-count", as_type="int"))
-    recs = pages.select("scan_id", "source", "entity", "page", "page_count", F.posexplode("data").alias("position", "rec"))
+    recs = chosen_pages(L.api_pages).select("scan_id", "source", "entity", "page", "page_count", F.posexplode("data").alias("position", "rec"))
     return recs.select(
         "scan_id", "source", "entity", "page", F.col("position").cast("int").alias("position"),
-        jstr("rec", "id").alias("id"), jstr("rec", "type").alias("type"), "page_count",
+        "rec.id", "rec.type", "page_count",
     )
 
 
@@ -79,10 +82,8 @@ def page_limit(spark: SparkSession, data_dir: str, max_pages: int = 9) -> DataFr
     """Records of the first ``max_pages`` pages of each job_application scan, whatever the page count says."""
     L = landing(spark, data_dir)
     src = L.api_pages.filter((F.col("entity") == "job_application") & (F.col("page") <= max_pages))
-    good = good_responses(src)
-    chosen = latest_per_key(good, ["scan_id", "page"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
-    recs = chosen.select("scan_id", "source", "page", F.posexplode(_data_list(F.col("doc"))).alias("position", "rec"))
-    return recs.select("scan_id", "source", "page", F.col("position").cast("int").alias("position"), jstr("rec", "id").alias("id"))
+    recs = chosen_pages(src).select("scan_id", "source", "page", F.posexplode("data").alias("position", "rec"))
+    return recs.select("scan_id", "source", "page", F.col("position").cast("int").alias("position"), "rec.id")
 
 
 def singleton_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +99,15 @@ def singleton_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Every landed response with its outcome ('http_error', 'malformed' or 'ok'), record
+    """Every landed response with its outcome ('http_error', 'oversized', 'malformed' or 'ok'), record
     count, whether it parsed, and its announced page count (1 for a good body without
     meta).  The body is parsed once; the input columns are kept."""
     p = parse_responses(responses)
     data = F.try_variant_get("doc", "$.data", "variant")
     arr = _data_list(F.col("doc"))
     is_doc = is_object(F.col("doc")) & data.isNotNull()
-    outcome = F.when(F.col("http_status") != 200, "http_error").when(~is_doc | F.col("doc").isNull(), "malformed").otherwise("ok")
+    outcome = F.when(F.col("http_status") != 200, "http_error").when(
+        F.col("doc").isNull() & (F.octet_length("body") > LARGEST_BODY), "oversized").when(~is_doc | F.col("doc").isNull(), "malformed").otherwise("ok")
     n = F.when(arr.isNotNull(), F.size(arr)).when(is_object(data), F.lit(1)).otherwise(F.lit(0))
     count = F.coalesce(
         jget("doc", "meta", "page-count", as_type="int"),

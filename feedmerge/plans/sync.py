@@ -1,457 +1,361 @@
-"""The sync cycle with its side effects.
+"""The sync: land a batch of changed records, stage it as text, merge it into the targets, log.
 
-A cycle stages landed records as text per entity (partitioned by source), merges
-them into new target folders, and appends a run-log row.  Nothing is rewritten in
-place: each run writes under its own folder in the shared workspace, and the new
-target folder becomes the next run's target.  Merges are recorded per
-(entity, source) in a progress table, so a stopped cycle restarts where it stopped.
+Targets live in buckets (``BucketedTable``) and outlive a run: the next run starts from what
+the one before wrote.  A run records each finished step in its folder, so a run that stopped
+goes on where it stopped, and a merge is visible only once it is complete.  Children (stages,
+activities, dimensions) merge before the records that point to them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from zoneinfo import ZoneInfo
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmerge.functions import instant, jstr
-from feedmerge.operators import action_counts, changed_since, check_pairing, latest_per_key
+from feedmerge.functions import default_mark, instant, jstr
+from feedmerge.functions.instants import AUDIT_ZONE
+from feedmerge.operators import check_pairing, latest_per_key
 from feedmerge.operators.conform import batch_presence, leaf_value
 from feedmerge.operators.flatten import leaf_paths, staging_name
+from feedmerge.operators.sequence import group_sequence
 from feedmerge.plans.common import (
-    TARGETS, active_sources, entity_records, landing, latest_target_row, only_active, target_keys, target_marks,
+    KEY, TARGETS, active_sources, entity_records, landing, latest_records, latest_target_row, only_active, target_keys, with_entities,
 )
-from feedmerge.plans.facts import merge_counts_of
+from feedmerge.plans.facts import fact_actions, fact_batch, merge_counts_of
 from feedmerge.plans.normalize import RUN_TIME, stamp_lineage
+from feedmerge.plans.related import activity_staging_rows, latest_stage_activity, latest_stages, stage_records
 from feedmerge.plans.scan import classify_responses, completeness
-from feedmerge.sinks import append_log, new_run_dir, read_back, write_table
-from feedmerge.sinks.workspace import ensure_checkpoint_dir
+from feedmerge.sinks import append_log, new_run_dir, read_back
+from feedmerge.sinks.buckets import BucketedTable
 from feedmerge.sources import DIM_ENTITIES, ENTITIES, FACT_ENTITIES, Landing, api_records
 
+#: Where a staged row was landed; of equal versions the last one landed wins.
 LINEAGE = ("_page_id", "_position")
 
-# Progress row marking a completed staging attempt (its source column holds the attempt).
-STAGED = "__staged__"
+#: Entities of each load type, in merge order: children before the records that point to them.
+LOADS = {
+    "DIM": DIM_ENTITIES,
+    "FACT": ("activities", "stages", "candidate", "job_application", "job"),
+    "FULL": ("activities", "stages", *DIM_ENTITIES, "candidate", "job_application", "job"),
+}
 
 
-def _paris(text: str) -> str:
-    """Render an ISO instant as Paris audit text on the driver (a single scalar)."""
-    from zoneinfo import ZoneInfo
+def local_text(moment: _dt.datetime) -> str:
+    """Audit text of one moment, for log rows."""
+    return moment.astimezone(ZoneInfo(AUDIT_ZONE)).strftime("%Y-%m-%d %H:%M:%S.%f")[:-3]
 
-    t = _dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(ZoneInfo("Europe/Paris"))
-    return t.strftime("%Y-%m-%d %H:%M:%S.%f")[:-3]
+
+def now_text() -> str:
+    return local_text(_dt.datetime.now(_dt.timezone.utc))
 
 
 # ---------------------------------------------------------------- staging
 
-def staged_rows(
-    records: DataFrame, entity: str, tenants: DataFrame, run_time: str, paths: Sequence[Sequence[str]] | None = None,
-    source_paths: dict[str, set] | None = None,
-) -> DataFrame:
+def staging_columns(paths: Sequence[Sequence[str]], taken: Sequence[str]) -> dict[str, list[str]]:
+    """Column name -> path.  Paths whose names would be equal, upper and lower case apart, get a number."""
+    names: dict[str, list[str]] = {}
+    used = {t.lower() for t in taken}
+    for path in sorted(map(tuple, paths)):
+        name, n = staging_name(path), 1
+        while name.lower() in used:
+            n += 1
+            name = f"{staging_name(path)}_{n}"
+        used.add(name.lower())
+        names[name] = list(path)
+    return names
+
+
+def staged_rows(records: DataFrame, entity: str, tenants: DataFrame, run_time: str) -> DataFrame:
     """Records of one entity as staging text.
 
-    Columns follow the data (every leaf path, named with '_'), the entity's listed
-    paths are '' for a source whose whole batch lacks them, its blanked paths are ''
-    wherever the source's batch has them, and country, source and creation_dtm are
-    stamped.  Identical rows collapse to one that remembers its latest landing
-    (``_page_id``, ``_position``) for tie-breaks in the merge.
-
-    ``source_paths`` (source -> leaf paths of its batch, from ``leaf_paths_by``) saves
-    the pass that finds which sources carry the listed paths.
+    Columns follow the data: every leaf path, named with '_'.  The entity's listed paths are ''
+    for a source whose whole batch lacks them, its blanked paths are '' wherever the source's
+    batch has them; country, source and creation_dtm are stamped.  Identical rows collapse to
+    one that remembers its latest landing (``_page_id``, ``_position``).
     """
     spec = ENTITIES[entity]
-    if paths is None:
-        paths = leaf_paths(records)
     conform = {staging_name(p): p.split(".") for p in spec.conform_paths}
     blank = {staging_name(p): p.split(".") for p in spec.blank_paths}
-    special = {**conform, **blank}
-    if not special:
-        pres = None
-    elif source_paths is not None:
-        rows = [(src, *[int(tuple(k) in have) for k in special.values()]) for src, have in source_paths.items()]
-        schema = "source string, " + ", ".join(f"`_has_{n}` int" for n in special)
-        pres = records.sparkSession.createDataFrame(rows, schema)
-    else:
-        pres = batch_presence(records, special)
-    df = records if pres is None else records.join(F.broadcast(pres), "source", "left")
-    cols = {}
-    for p in paths:
-        name = staging_name(p)
-        if name not in special and name not in ("country", "source", "creation_dtm"):
-            cols[name] = leaf_value("rec", list(p))
-    for name, keys in conform.items():
-        cols[name] = F.when(F.col(f"_has_{name}") == 1, leaf_value("rec", keys)).otherwise(F.lit(""))
+    listed = [*conform.values(), *blank.values()]
+    paths = {("id",), *map(tuple, leaf_paths(records))}  # an empty batch has its key, too
+    plain = staging_columns([p for p in paths if list(p) not in listed], [*conform, *blank, "country", "source", "creation_dtm"])
+    cols = {name: leaf_value("rec", path) for name, path in plain.items()}
+    for name, path in conform.items():
+        cols[name] = F.when(F.col(f"_has_{name}") == 1, leaf_value("rec", path)).otherwise(F.lit(""))
     for name in blank:
         cols[name] = F.when(F.col(f"_has_{name}") == 1, F.lit(""))
-    wide = df.select("source", F.col("page_id").alias("_page_id"), F.col("position").alias("_position"),
-                     *[c.alias(n) for n, c in sorted(cols.items())])
+    if listed:
+        records = records.join(F.broadcast(batch_presence(records, {**conform, **blank})), "source", "left")
+    wide = records.select(
+        "source", F.col("page_id").alias("_page_id"), F.col("position").alias("_position"), *[c.cast("string").alias(n) for n, c in sorted(cols.items())])
     stamped = stamp_lineage(wide, tenants, run_time)
-    data_cols = [c for c in stamped.columns if c not in LINEAGE]
-    dedup = stamped.groupBy(*data_cols).agg(F.max(F.struct(*LINEAGE)).alias("_l"))
-    return dedup.select(*data_cols, "_l._page_id", "_l._position")
-
-
-def stage_table(df: DataFrame, path: str) -> None:
-    """Append a staged batch partitioned by source.
-
-    An empty batch writes no data file (reading it back finds nothing staged), so no
-    extra pass is spent probing for emptiness.
-    """
-    df.write.mode("append").partitionBy("source").parquet(path)
-
-
-def leaf_paths_by(
-    records: DataFrame, group: str = "entity", limit: int = 100_000
-) -> tuple[dict[str, list[tuple[str, ...]]], dict[str, dict[str, set]]]:
-    """Distinct leaf paths per ``group`` value, and per source within it, in one pass.
-
-    Returns ``(paths by group, paths by group and source)``.  The result grows with the
-    schema's width times the number of sources, never with the data.
-    """
-    from feedmerge.operators.flatten import flatten_long
-
-    rows = flatten_long(records, [group, "source"]).select(group, "source", "keys").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct flattened paths per source")
-    out: dict[str, set] = {}
-    per_source: dict[str, dict[str, set]] = {}
-    for r in rows:
-        keys = tuple(r["keys"])
-        out.setdefault(r[group], set()).add(keys)
-        per_source.setdefault(r[group], {}).setdefault(r["source"], set()).add(keys)
-    return {k: sorted(v) for k, v in out.items()}, per_source
-
-
-# ---------------------------------------------------------------- merge
-
-def winners(staged: DataFrame) -> DataFrame:
-    """One staged row per (source, id): greatest updated-at instant, then latest landing."""
-    return latest_per_key(
-        staged.withColumn("_updated_at", instant("attributes_updated_at")),
-        ["source", "id"],
-        [F.col("_updated_at").desc_nulls_last(), F.col("_page_id").desc(), F.col("_position").desc()],
+    data = [c for c in stamped.columns if c not in LINEAGE]
+    return stamped.groupBy(*data).agg(F.max(F.struct(*LINEAGE)).alias("_l")).select(*data, "_l._page_id", "_l._position")
+
+
+def staged_stages(links: DataFrame, tenants: DataFrame, run_time: str) -> DataFrame:
+    """Stages of active sources reached through application links, in the same layout."""
+    stages = stamp_lineage(latest_stages(only_active(stage_records(links), tenants)), tenants, run_time)
+    return stages.select(
+        F.col("stage_id").alias("id"), F.lit("stages").alias("type"), F.col("name").alias("attributes_name"),
+        F.col("stage_type").alias("attributes_stage_type"), F.col("row_order").cast("string").alias("attributes_row_order"),
+        F.col("job_id").alias("relationships_job_data_id"), "country", "source", "creation_dtm",
+        F.col("response_id").alias("_page_id"), F.lit(0).alias("_position"),
     )
 
 
-def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id", "source")) -> DataFrame:
-    """Whole-row merge on ``keys`` into the target's columns, with ``_action`` and ``_updated_at``.
+def staged_activities(links: DataFrame, tenants: DataFrame, run_time: str) -> DataFrame:
+    """Each candidate's latest stage activity, in the same layout."""
+    rows = activity_staging_rows(latest_stage_activity(links, tenants), tenants, run_time)
+    return rows.withColumns({"_page_id": F.lit(0).cast("bigint"), "_position": F.lit(0)})
 
-    Target columns the batch lacks are NULL for inserts and kept for updates; batch
-    columns the target lacks are dropped (only shared names merge).  NULL keys never match.
-    """
-    tcols = [c for c in target.columns if not c.startswith("_")]
-    bcols = set(batch.columns)
-    t = target.select(*[F.col(c).alias("t_" + c) for c in tcols], F.lit(True).alias("_in_t"))
-    b = batch.select(*[F.col(c).alias("b_" + c) for c in batch.columns], F.lit(True).alias("_in_b"))
-    j = t.join(b, [F.col("t_" + k) == F.col("b_" + k) for k in keys], "full_outer")
-    in_b = F.coalesce("_in_b", F.lit(False))
-    in_t = F.coalesce("_in_t", F.lit(False))
-    out = []
-    for c in tcols:
-        if c in bcols:
-            out.append(F.when(in_b, F.col("b_" + c)).otherwise(F.col("t_" + c)).alias(c))
-        else:
-            out.append(F.when(in_b & ~in_t, F.lit(None)).otherwise(F.col("t_" + c)).alias(c))
-    action = F.when(in_b & in_t, "update").when(in_b, "insert").otherwise("keep")
-    upd = F.when(in_b, F.col("b__updated_at")).otherwise(instant(F.col("t_attributes_updated_at")))
-    return j.select(*out, action.alias("_action"), upd.alias("_updated_at"))
 
+# ---------------------------------------------------------------- one run
 
 @dataclass
-class FactCycle:
-    """One incremental cycle of the fact entities over landed pages.
+class SyncRun:
+    """One run over landed ``pages`` (collections) and ``links`` (answers to followed links).
 
-    Layout under ``run_dir``: ``staging/api_<entity>``, ``targets/<target>``,
-    ``progress`` (one row per merged (entity, source)), ``rejects`` and ``log``.
+    ``targets`` is the folder of the bucketed targets; ``bases`` are the rows that a target
+    without any commit starts from.  With ``wait``, a fact entity of a source merges only if
+    its newest scan is complete; its target, and so its mark, stay as they are until then.
     """
 
     spark: SparkSession
-    L: Landing
+    tenants: DataFrame
+    pages: DataFrame
     run_dir: str
+    links: DataFrame | None = None
+    entities: Sequence[str] = FACT_ENTITIES
+    targets: str | None = None
+    bases: dict[str, DataFrame] = field(default_factory=dict)
+    wait: bool = False
     run_time: str = RUN_TIME
-    entities: tuple[str, ...] = FACT_ENTITIES
-    log_path: str | None = None
-    require_complete_scans: bool = True
-    # Targets to merge into, per entity: folders written by an earlier cycle.  By
-    # default the landed current_* tables.
-    target_paths: dict[str, str] = field(default_factory=dict)
-    _marks: DataFrame | None = field(default=None, repr=False)
-    _attempt: str | None = field(default=None, repr=False)
-
-    @property
-    def log(self) -> str:
-        return self.log_path or f"{self.run_dir}/log"
-
-    @property
-    def work(self) -> str:
-        """Folder of this cycle's staging attempt.
-
-        A restarted cycle reuses the attempt recorded as complete in ``progress``; a
-        cycle stopped while staging starts a fresh attempt, so partial staging is never
-        read and never has to be deleted.
-        """
-        if self._attempt is None:
-            staged = [s for (e, s) in self._progress() if e == STAGED]
-            self._attempt = staged[-1] if staged else uuid.uuid4().hex[:12]
-        return f"{self.run_dir}/attempts/{self._attempt}"
-
-    def target_table(self, entity: str) -> DataFrame:
-        if entity in self.target_paths:
-            t = read_back(self.spark, self.target_paths[entity])
-            return t.select([c for c in t.columns if not c.startswith("_")])
-        return self.L.table(TARGETS[entity])
-
-    def target(self, entity: str) -> DataFrame:
-        """The entity's current target, one row per (id, source) (greatest creation_dtm)."""
-        return latest_target_row(self.target_table(entity))
+    log: str | None = None
+
+    def __post_init__(self) -> None:
+        self.run_id = os.path.basename(self.run_dir)
+        self.targets = self.targets or f"{self.run_dir}/targets"
+        self.log = self.log or f"{self.run_dir}/log"
+        self.failed: dict[str, str] = {}
+
+    # Steps that a restarted run finds done.
+
+    def _step(self, name: str, write: Callable[[str], None]) -> str:
+        """Folder of a step's output, written unless an earlier attempt of this run completed it."""
+        steps = read_back(self.spark, f"{self.run_dir}/steps", "name string, folder string")
+        done = steps.filter(F.col("name") == name).first()
+        if done:
+            return done["folder"]
+        folder = f"{self.run_dir}/{name}-{uuid.uuid4().hex[:8]}"
+        write(folder)
+        self.spark.createDataFrame([(name, folder)], steps.schema).write.mode("append").parquet(f"{self.run_dir}/steps")
+        return folder
+
+    # What to merge.
+
+    def table(self, entity: str) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.targets}/{entity}")
+
+    def base(self, entity: str) -> DataFrame | None:
+        """Rows of the earlier target, one per key, with the greatest instant any copy of the key has."""
+        if entity not in self.bases:
+            return None
+        rows = self.bases[entity]
+        times = instant("attributes_updated_at") if "attributes_updated_at" in rows.columns else F.lit(None).cast("timestamp")
+        newest = rows.groupBy(F.col("source").alias("_s"), F.col("id").alias("_i")).agg(F.max(times).alias("updated_at_instant"))
+        one = latest_target_row(rows)
+        return one.join(newest, one["source"].eqNullSafe(F.col("_s")) & one["id"].eqNullSafe(F.col("_i"))).drop("_s", "_i")
 
     def marks(self) -> DataFrame:
-        if self._marks is None:
-            tables = {e: self.target_table(e) for e in self.target_paths}
-            self._marks = target_marks(self.L, self.entities, tables)
-        return self._marks
-
-    def new_targets(self) -> dict[str, str]:
-        """Folders of the targets this cycle wrote; pass them as the next cycle's ``target_paths``."""
-        return {e: f"{self.run_dir}/targets/{TARGETS[e]}" for e in self.entities}
-
-    def write_responses(self) -> None:
-        """Classify every landed response once.  ``responses`` (partitioned by outcome)
-        keeps what the audits need for all of them, and the body only for rejects."""
-        c = classify_responses(self.L.api_pages)
-        c = c.withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
-        write_table(c, f"{self.work}/responses", ("outcome",), mode="append")
-
-    def stage(self) -> None:
-        """Land the filtered batch once (parsed, as VARIANT), then stage each entity as text.
-
-        Every later step reads the landed batch, so landed pages are parsed once per cycle.
-        """
-        recs = only_active(entity_records(self.L.api_pages, self.entities), self.L.tenants)
-        batch = changed_since(recs, self.marks()).select(
-            "entity", "source", "id", "updated_at", "page_id", "position", "rec"
-        )
-        batch.write.mode("append").partitionBy("entity").parquet(f"{self.work}/batch")
-        try:
-            landed = read_back(self.spark, f"{self.work}/batch")
-        except AnalysisException:
-            self._mark_staged()
-            return
-        paths, per_source = leaf_paths_by(landed)
+        """Per fact entity and source, the greatest instant of the target as this run found it."""
+        parts = []
         for e in self.entities:
-            if e in paths:
-                rows = staged_rows(landed.filter(F.col("entity") == e), e, self.L.tenants, self.run_time, paths[e],
-                                   per_source[e])
-                stage_table(rows, f"{self.work}/staging/api_{e}")
-        self._mark_staged()
-
-    def _mark_staged(self) -> None:
-        row = self.spark.createDataFrame([(STAGED, self._attempt)], "entity string, source string")
-        row.write.mode("append").parquet(f"{self.run_dir}/progress")
-
-    def staged(self, entity: str) -> DataFrame | None:
-        try:
-            return read_back(self.spark, f"{self.work}/staging/api_{entity}")
-        except AnalysisException:
-            return None
-
-    def incomplete(self) -> list[tuple[str, str]]:
-        """(entity, source) pairs whose landed scan misses pages; their merge waits."""
-        if not self.require_complete_scans:
-            return []
-        summary = read_back(self.spark, f"{self.work}/responses").filter(F.col("entity").isin(list(self.entities)))
-        audit = completeness(summary, materialize=False)
-        bad = audit.filter(~F.coalesce("complete", F.lit(False))).select("entity", "source").distinct()
-        return [(r["entity"], r["source"]) for r in bad.collect()]
-
-    def _progress(self) -> list[tuple[str, str]]:
-        try:
-            prog = read_back(self.spark, f"{self.run_dir}/progress")
-        except AnalysisException:
+            if e in FACT_ENTITIES:
+                if self.table(e).commit() is None and e in self.bases:
+                    rows = self.bases[e].select("source", instant("attributes_updated_at").alias("at"))
+                else:
+                    rows = self.table(e).read().select("source", F.col("updated_at_instant").alias("at"))
+                parts.append(rows.groupBy("source").agg(F.max("at").alias("_mark")).select(F.lit(e).alias("entity"), "source", "_mark"))
+        marks = self.spark.createDataFrame([], "entity string, source string, _mark timestamp")
+        for p in parts:
+            marks = marks.unionByName(p)
+        return marks
+
+    @cached_property
+    def batch(self) -> DataFrame:
+        """Records to merge: dimensions whole, facts at or after their mark.  Pages are parsed once, here."""
+        wanted = [e for e in self.entities if e in ENTITIES]
+
+        def write(folder: str) -> None:
+            records = only_active(entity_records(self.pages, wanted), self.tenants).join(F.broadcast(self.marks()), ["entity", "source"], "left")
+            changed = ~F.col("entity").isin(*FACT_ENTITIES) | (F.col("updated_at") >= F.coalesce("_mark", default_mark()))
+            rows = records.filter(changed).select("entity", "source", "id", "updated_at", "page_id", "position", "rec")
+            rows.write.partitionBy("entity").parquet(folder)
+
+        schema = "source string, id string, updated_at timestamp, page_id bigint, position int, rec variant, entity string"
+        return read_back(self.spark, self._step("batch", write), schema)
+
+    def staged(self, entity: str) -> DataFrame:
+        """The entity's batch as text, written to the staging area partitioned by source."""
+        if entity == "stages":
+            rows = staged_stages(self.links, self.tenants, self.run_time)
+        elif entity == "activities":
+            rows = staged_activities(self.links, self.tenants, self.run_time)
+        else:
+            rows = staged_rows(self.batch.filter(F.col("entity") == entity), entity, self.tenants, self.run_time)
+        folder = self._step(f"staging/api_{entity}", lambda f: rows.write.partitionBy("source").parquet(f))
+        return read_back(self.spark, folder, rows.schema)
+
+    def waiting(self) -> list[tuple[str, str]]:
+        """``(entity, source)`` whose newest scan misses pages or has no good response."""
+        facts = [e for e in self.entities if e in FACT_ENTITIES]
+        if not self.wait or not facts:
             return []
-        return [(r["entity"], r["source"]) for r in prog.distinct().collect()]
-
-    def done(self) -> list[tuple[str, str]]:
-        """(entity, source) merges recorded as complete."""
-        return [(e, s) for (e, s) in self._progress() if e != STAGED]
-
-    def is_staged(self) -> bool:
-        return any(e == STAGED for (e, _) in self._progress())
+        pages = self.pages.filter(F.col("entity").isin(facts)).drop("fetched_at")
+        newest = completeness(classify_responses(pages)).groupBy("entity", "source").agg(F.max_by("complete", "scan_id").alias("complete"))
+        pairs = with_entities(active_sources(self.tenants).select("source"), facts)
+        late = pairs.join(newest, ["entity", "source"], "left").filter(~F.coalesce("complete", F.lit(False)))
+        return sorted((r["entity"], r["source"]) for r in late.collect())
+
+    # Merging.
+
+    def merge(self, entity: str, hold: Sequence[str] = ()) -> None:
+        """Merge the staged batch, without the sources in ``hold``; a merge already committed stays as it is."""
+        table = self.table(entity)
+        last = table.commit()
+        if last and last["run"] == self.run_id:
+            return
+        fact = entity in FACT_ENTITIES
+        staged = self.staged(entity).filter(~F.col("source").isin(list(hold)))
+        at = instant("attributes_updated_at") if fact and "attributes_updated_at" in staged.columns else F.lit(None).cast("timestamp")
+        order = [F.col("updated_at_instant").desc_nulls_last(), *[F.col(c).desc() for c in LINEAGE]]
+        winners = latest_per_key(staged.withColumn("updated_at_instant", at), ["source", "id"], order).drop(*LINEAGE)
+        table.merge(winners, self.run_id, self.base(entity))
+
+    def actions(self, entity: str) -> DataFrame:
+        """``(entity, source, id, updated_at, action)`` of every key of the target after this run."""
+        mine = F.col("run") == self.run_id
+        return self.table(entity).read().select(
+            F.lit(entity).alias("entity"), "source", "id", F.col("updated_at_instant").alias("updated_at"),
+            F.when(mine, F.col("merge_action")).otherwise("keep").alias("action"))
+
+    def all_actions(self) -> DataFrame:
+        out = self.actions(self.entities[0])
+        for e in self.entities[1:]:
+            out = out.unionByName(self.actions(e))
+        return out
 
-    def merge(self, entity: str, sources: Sequence[str] | None = None, hold: Sequence[str] = ()) -> None:
-        """Merge the staged batch into a new target folder, source partitions only.
+    def run(self, stop_after: int | None = None) -> DataFrame:
+        """Merge every entity and append one log row; returns ``all_actions``.
 
-        With ``sources`` only those partitions are (re)written; a redo overwrites its own
-        partitions, so a repeated merge changes nothing.  Sources in ``hold`` (scan
-        incomplete) keep their target rows unchanged.
+        An entity that fails does not stop the others; it is named in the log, and the error is
+        raised at the end.  ``stop_after`` ends the run after so many merges, as a crash would.
         """
-        target = self.target(entity)
-        staged = self.staged(entity)
-        batch = winners(staged) if staged is not None else None
-        if batch is None:
-            batch = target.limit(0).withColumn("_updated_at", F.lit(None).cast("timestamp"))
-        if hold:
-            batch = batch.filter(~F.col("source").isin(list(hold)))
-        if sources is not None:
-            target = target.filter(F.col("source").isin(list(sources)))
-            batch = batch.filter(F.col("source").isin(list(sources)))
-        merged = merge_rows(target, batch)
-        path = f"{self.run_dir}/targets/{TARGETS[entity]}"
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source").parquet(path))
-        # Progress lists the partitions actually committed (a set bounded by the tenant list).
-        committed = read_back(self.spark, path).select("source").distinct().collect()
-        written = sorted(r["source"] for r in committed)
-        if sources is not None:
-            written = [s for s in written if s in set(sources)]
-        rows = [(entity, s) for s in written]
-        if rows:
-            self.spark.createDataFrame(rows, "entity string, source string").write.mode("append").parquet(
-                f"{self.run_dir}/progress"
-            )
-
-    def actions(self) -> DataFrame:
-        parts = []
-        for e in self.entities:
-            t = read_back(self.spark, f"{self.run_dir}/targets/{TARGETS[e]}")
-            parts.append(t.select(F.lit(e).alias("entity"), "source", "id", F.col("_updated_at").alias("updated_at"),
-                                  F.col("_action").alias("action")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def run(self, stop_after: Sequence[tuple[str, str]] | None = None, start_text: str | None = None) -> DataFrame:
-        """Stage, merge and log.  ``stop_after`` merges only those (entity, source) units
-        and then stops with an error, as an interrupted cycle would.  A cycle that finds
-        saved progress in its folder resumes: staging is kept and merged units are skipped."""
-        start = start_text or paris_text_now()
+        start = now_text()
+        late: list[tuple[str, str]] = []
         try:
-            done = self.done()
-            if not self.is_staged():
-                self.write_responses()
-                self.stage()
-            hold = self.incomplete()
-            for e in self.entities:
-                held = [s for (en, s) in hold if en == e]
-                if stop_after is not None:
-                    wanted = [s for (en, s) in stop_after if en == e]
-                    if wanted:
-                        self.merge(e, wanted, held)
-                    continue
-                merged = [s for (en, s) in done if en == e]
-                if not merged:
-                    self.merge(e, None, held)
-                else:
-                    todo = self._sources(e, merged)
-                    if todo:
-                        self.merge(e, todo, held)
-            if stop_after is not None:
-                raise RuntimeError("cycle stopped before all merges completed")
+            late = self.waiting()
+            for n, entity in enumerate(self.entities):
+                if n == stop_after:
+                    raise InterruptedError(f"stopped after {n} merges")
+                try:
+                    self.merge(entity, [s for e, s in late if e == entity])
+                except Exception as exc:
+                    self.failed[entity] = str(exc)
+            if self.failed:
+                raise RuntimeError("; ".join(f"{e} failed: {why}" for e, why in self.failed.items()))
+            actions = self.all_actions()
+            message = merge_counts_of(actions, self.entities).filter(F.col("entity") == "all").first()["message"]
         except Exception as exc:
-            append_log(self.spark, self.log, "ERROR", str(exc), start, paris_text_now())
+            append_log(self.spark, self.log, "ERROR", str(exc), start, now_text())
             raise
-        actions = self.actions()
-        message = merge_counts_of(actions).filter(F.col("entity") == "all").select("message").first()["message"]
-        append_log(self.spark, self.log, "SUCCESS", message, start, paris_text_now())
+        if late:
+            message = f"{message}; waiting for complete scans: {', '.join(f'{e} of {s}' for e, s in late)}"
+        append_log(self.spark, self.log, "ERROR" if late else "SUCCESS", message, start, now_text())
         return actions
 
-    def _sources(self, entity: str, merged: Sequence[str]) -> list[str]:
-        keys = self.target(entity).select("source")
-        staged = self.staged(entity)
-        if staged is not None:
-            keys = keys.unionByName(staged.select("source"))
-        return [r["source"] for r in keys.distinct().filter(~F.col("source").isin(list(merged))).collect()]
+    def counts(self) -> DataFrame:
+        """Keys inserted, updated and kept per entity and active source, zeros included."""
+        pairs = with_entities(active_sources(self.tenants).select("source"), self.entities)
+        counted = self.all_actions().groupBy("entity", "source").agg(
+            *[F.count_if(F.col("action") == a).alias(n) for a, n in (("insert", "inserted"), ("update", "updated"), ("keep", "kept"))])
+        return pairs.join(counted, ["entity", "source"], "left").fillna(0, ["inserted", "updated", "kept"])
 
 
-def paris_text_now() -> str:
-    return _paris(_dt.datetime.now(_dt.timezone.utc).isoformat())
+def sync_run(L: Landing, job: str, entities: Sequence[str] = FACT_ENTITIES, next_landing: bool = False, **more) -> SyncRun:
+    """A run from the warehouse's current tables over a data directory's first or next landing."""
+    bases = {e: L.table(t) for e, t in {**TARGETS, "activities": "current_activities"}.items() if e in entities}
+    pages = L.next_pages if next_landing else L.api_pages
+    links = None if not {"stages", "activities"} & set(entities) else L.next_links if next_landing else L.link_pages
+    options = {"run_dir": new_run_dir(L.spark, job), "bases": bases, **more}
+    return SyncRun(L.spark, L.tenants, pages, links=links, entities=entities, **options)
 
 
 # ---------------------------------------------------------------- jobs
 
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental load of the fact entities: stage, merge into new targets, log; returns the actions."""
-    cycle = FactCycle(spark, landing(spark, data_dir), new_run_dir(spark, "fact_load"))
-    return cycle.run()
+    """Incremental load of the fact entities: stage, merge into the targets, log; returns the actions."""
+    return sync_run(landing(spark, data_dir), "fact_load").run()
 
 
-def sync_restart(spark: SparkSession, data_dir: str, stop_after: Sequence[tuple[str, str]] | None = None) -> DataFrame:
-    """A cycle stopped part-way and restarted: the final targets equal an uninterrupted cycle's.
-
-    The first attempt merges ``stop_after`` (by default the first entity's first
-    source) and stops; the restart finds the saved progress and redoes only the rest.
-    """
+def sync_restart(spark: SparkSession, data_dir: str, stop_after: int = 1) -> DataFrame:
+    """A run stopped after ``stop_after`` merges and restarted: the targets equal an uninterrupted run's."""
     L = landing(spark, data_dir)
-    run_dir = new_run_dir(spark, "sync_restart")
-    first = FactCycle(spark, L, run_dir)
-    if stop_after is None:
-        src = active_sources(L.tenants).orderBy("source").first()
-        stop_after = [(FACT_ENTITIES[0], src["source"])] if src else []
+    first = sync_run(L, "sync_restart")
     try:
         first.run(stop_after=stop_after)
-    except RuntimeError:
+    except InterruptedError:
         pass
-    again = FactCycle(spark, L, run_dir)
-    return again.run().select("entity", "source", "id", "updated_at")
+    return sync_run(L, "sync_restart", run_dir=first.run_dir).run().select(*KEY, "updated_at")
 
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The application batch merged into its target on (id, source), written to a new location."""
-    L = landing(spark, data_dir)
-    cycle = FactCycle(spark, L, new_run_dir(spark, "upsert"), entities=("job_application",))
-    cycle.stage()
-    cycle.merge("job_application")
-    t = read_back(spark, f"{cycle.run_dir}/targets/{TARGETS['job_application']}")
-    return t.select("id", "source", F.col("_updated_at").alias("updated_at"), (F.col("_action") != "keep").alias("from_batch"))
+    """The application batch merged into its target on (id, source)."""
+    run = sync_run(landing(spark, data_dir), "upsert", ["job_application"])
+    run.merge("job_application")
+    rows = run.table("job_application").read()
+    return rows.select("id", "source", instant("attributes_updated_at").alias("updated_at"), (F.col("merge_action") != "keep").alias("from_batch"))
 
 
 def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The application batch staged as text and appended per source, read back."""
-    L = landing(spark, data_dir)
-    cycle = FactCycle(spark, L, new_run_dir(spark, "staging_append"), entities=("job_application",))
-    cycle.stage()
-    staged = cycle.staged("job_application")
-    if staged is None:
-        return spark.createDataFrame([], "id string, attributes_updated_at string, relationships_reject_reason_data_id string, "
-                                         "country string, source string, creation_dtm string")
-    return staged.select("id", "attributes_updated_at", "relationships_reject_reason_data_id", "country", "source",
-                         "creation_dtm").distinct()
+    """The application batch staged as text per source, read back."""
+    staged = sync_run(landing(spark, data_dir), "staging_append", ["job_application"]).staged("job_application")
+    columns = ["id", "attributes_updated_at", "relationships_reject_reason_data_id", "country", "source", "creation_dtm"]
+    missing = [F.lit(None).cast("string").alias(c) for c in columns if c not in staged.columns]
+    return staged.select("*", *missing).select(*columns).distinct()
 
 
-def refresh_all_for(spark: SparkSession, L: Landing, staged: Sequence[str], targets: dict[str, str]) -> DataFrame:
-    """Pair staged entities with targets by name, stage and merge each, and report the counts.
+def refresh_all_for(L: Landing, staged: Sequence[str], targets: Sequence[str]) -> DataFrame:
+    """Pair staged entities with targets by name, merge each, and report the counts.
 
-    The pairing is checked before anything is written; a staged entity without a
-    target, or a target without a staged entity, fails the job with no rows.
+    The pairing is checked before anything is written; a staged entity without a target, or
+    a target without a staged entity, fails the job with no rows.
     """
-    entities = check_pairing(staged, list(targets))
-    cycle = FactCycle(spark, L, new_run_dir(spark, "refresh_all"), entities=tuple(entities))
-    cycle.stage()
-    for e in entities:
-        cycle.merge(e)
-    return merge_counts_of(cycle.actions())
+    entities = check_pairing(staged, targets)
+    return merge_counts_of(sync_run(L, "refresh_all", entities).run(), entities)
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every staged entity into the target of the same name; totals and the summary message."""
-    return refresh_all_for(spark, landing(spark, data_dir), FACT_ENTITIES, TARGETS)
+    return refresh_all_for(landing(spark, data_dir), FACT_ENTITIES, list(TARGETS))
 
 
-def run_log_append(spark: SparkSession, data_dir: str, start: str = "2025-01-06T08:00:00Z",
-                   end: str = "2025-01-06T08:20:00Z") -> DataFrame:
+def run_log_append(spark: SparkSession, data_dir: str, start: str = "2025-01-06T08:00:00Z", end: str = "2025-01-06T08:20:00Z") -> DataFrame:
     """The run log with one more row for this run (append only, earlier rows untouched)."""
     L = landing(spark, data_dir)
     path = new_run_dir(spark, "run_log_append") + "/run_log"
     L.run_log.write.parquet(path)
-    from feedmerge.plans.facts import fact_actions
-
     message = merge_counts_of(fact_actions(L)).filter(F.col("entity") == "all").first()["message"]
-    append_log(spark, path, "SUCCESS", message, _paris(start), _paris(end))
+    times = [local_text(_dt.datetime.fromisoformat(t.replace("Z", "+00:00"))) for t in (start, end)]
+    append_log(spark, path, "SUCCESS", message, *times)
     return read_back(spark, path)
 
 
@@ -460,122 +364,116 @@ def staging_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     L = landing(spark, data_dir)
     root = new_run_dir(spark, "staging_reset") + "/staging"
     recs = api_records(L.api_pages).select("source", "entity", "page_id", "position", F.to_json("rec").alias("record"))
-    for e in ENTITIES:
-        stage_table(recs.filter(F.col("entity") == e), f"{root}/api_{e}")
+    recs.write.partitionBy("entity").parquet(f"{root}/landed")
+    landed = read_back(spark, f"{root}/landed", recs.schema)
     rows = []
     for e in ENTITIES:
-        try:
-            t = read_back(spark, f"{root}/api_{e}")
-        except AnalysisException:
-            rows.append((f"api_{e}", 0, False))
-            continue
-        n = t.count()
+        landed.filter(F.col("entity") == e).drop("entity").write.parquet(f"{root}/api_{e}")
+        n = spark.read.parquet(f"{root}/api_{e}").count()
         if n:
             # The table was written by this run, so this run may empty it.
-            t.limit(0).write.mode("overwrite").parquet(f"{root}/api_{e}")
+            landed.limit(0).drop("entity").write.mode("overwrite").parquet(f"{root}/api_{e}")
         rows.append((f"api_{e}", n, n > 0))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, emptied boolean")
 
 
-def dimension_load(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
+def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load of the six dimensions for active sources: staged as text and upserted on (id, source)."""
-    L = landing(spark, data_dir)
-    run = new_run_dir(spark, "dimension_load")
-    recs = only_active(api_records(L.api_pages, DIM_ENTITIES), L.tenants).withColumn("id", jstr("rec", "id"))
-    one = latest_per_key(recs, ["entity", "source", "id"], [F.col("page_id").desc(), F.col("position").desc()])
-    paths, per_source = leaf_paths_by(one)
-    for e in DIM_ENTITIES:
-        if e not in paths:
-            continue
-        part = one.filter(F.col("entity") == e)
-        stage_table(staged_rows(part, e, L.tenants, run_time, paths[e], per_source[e]), f"{run}/staging/api_{e}")
-        staged = None
-        try:
-            staged = read_back(spark, f"{run}/staging/api_{e}")
-        except AnalysisException:
-            continue
-        # Dimension targets start empty here; a later run passes its previous target.
-        write_table(staged.drop(*LINEAGE), f"{run}/targets/tt_{e}", ("source",))
-    name = F.when(F.col("entity") == "reject_reasons", jstr("rec", "attributes", "reason")).otherwise(
-        jstr("rec", "attributes", "name"))
-    is_user = F.col("entity") == "users"
-    return one.select(
-        "entity", "source", "id", name.alias("name"),
-        F.when(is_user, jstr("rec", "relationships", "department", "data", "id")).alias("department_id"),
-        F.when(is_user, jstr("rec", "relationships", "location", "data", "id")).alias("location_id"),
+    run = sync_run(landing(spark, data_dir), "dimension_load", DIM_ENTITIES)
+    run.run()
+    return dimension_names(run.batch)
+
+
+def dimension_names(records: DataFrame) -> DataFrame:
+    """Newest copy of each dimension record with its name and, for users, department and location."""
+    user = F.col("entity") == "users"
+    named = records.select(
+        *KEY, "page_id", "position",
+        F.when(F.col("entity") == "reject_reasons", jstr("rec", "attributes", "reason")).otherwise(jstr("rec", "attributes", "name")).alias("name"),
+        *[F.when(user, jstr("rec", "relationships", r, "data", "id")).alias(f"{r}_id") for r in ("department", "location")],
     )
+    return latest_per_key(named, KEY, [F.col("page_id").desc(), F.col("position").desc()]).drop("page_id", "position")
 
 
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One full cycle: dimensions, facts, stages and activities staged and merged; counts per entity and source."""
-    from feedmerge.plans.related import activity_staging_rows, latest_stage_activity, stage_records
-
-    L = landing(spark, data_dir)
-    run = new_run_dir(spark, "incremental_sync")
-    start = paris_text_now()
-    # Staging starts empty: this run's staging folder is new.
-    dim = dimension_load_into(spark, L, run)
-    stages = only_active(stage_records(L), L.tenants)
-    stage_table(stamp_lineage(latest_per_key(stages, ["source", "stage_id"], [F.col("response_id").desc()])
-                              .select("source", F.col("stage_id").alias("id"), F.to_json("data").alias("record")),
-                              L.tenants, RUN_TIME), f"{run}/staging/api_stages")
-    acts = activity_staging_rows(latest_stage_activity(L), L.tenants)
-    stage_table(acts, f"{run}/staging/api_activities")
-    # Children first: activities merge into their target before any parent.
-    try:
-        staged_acts = read_back(spark, f"{run}/staging/api_activities")
-        keep = latest_target_row(L.current_activities).join(staged_acts.select("id", "source"), ["id", "source"], "left_anti")
-        write_table(keep.unionByName(staged_acts.select(*L.current_activities.columns)), f"{run}/targets/current_activities", ("source",))
-    except AnalysisException:
-        pass
-    cycle = FactCycle(spark, L, run, log_path=f"{run}/log")
-    actions = cycle.run(start_text=start)
-    active = active_sources(L.tenants).select("source")
-    counts = action_counts(actions.join(F.broadcast(active), "source", "left_semi"), ["entity", "source"])
-    return counts.select("entity", "source", "inserted", "updated", "kept")
-
+    """One full run for all eleven entities; counts of the facts per active source that has any."""
+    run = sync_run(landing(spark, data_dir), "incremental_sync", LOADS["FULL"], wait=True)
+    run.run()
+    due = run.batch.select("entity", "source").distinct().withColumn("due", F.lit(True))
+    counts = run.counts().filter(F.col("entity").isin(*FACT_ENTITIES)).join(F.broadcast(due), ["entity", "source"], "left")
+    some = F.col("due") | (F.col("inserted") + F.col("updated") + F.col("kept") > 0)
+    return counts.filter(some).select("entity", "source", "inserted", "updated", "kept")
 
-def dimension_load_into(spark: SparkSession, L: Landing, run: str) -> None:
-    recs = only_active(api_records(L.api_pages, DIM_ENTITIES), L.tenants)
-    paths, per_source = leaf_paths_by(recs)
-    for e in DIM_ENTITIES:
-        if e in paths:
-            rows = staged_rows(recs.filter(F.col("entity") == e), e, L.tenants, RUN_TIME, paths[e], per_source[e])
-            stage_table(rows, f"{run}/staging/api_{e}")
 
+def scheduled_runs(spark: SparkSession, data_dir: str, loads: Sequence[str] = ("DIM", "FACT", "FULL")) -> DataFrame:
+    """Runs in a row by load type, each starting from the targets that the one before wrote.
 
-def watermark_catchup(spark: SparkSession, data_dir: str, chunk: int = 1000, max_cycles: int = 10_000) -> DataFrame:
-    """Catch a stale target up in bounded cycles of ``chunk`` records per (entity, source).
-
-    Each cycle takes marks from the targets as they stand, the batch winners at or
-    after them in (updated-at, id) order, merges the first ``chunk`` per
-    (entity, source), and writes the key table of the targets; cycles repeat until
-    one merges nothing new.
+    The last run takes the next landing, the others the first.  One row per run, entity of its
+    load type and active source.
+    """
+    if unknown := [t for t in loads if t not in LOADS]:
+        raise ValueError(f"unknown load type {unknown[0]!r}; expected one of {sorted(LOADS)}")
+    L = landing(spark, data_dir)
+    root = new_run_dir(spark, "scheduled_runs")
+    out = None
+    for n, load in enumerate(loads, 1):
+        run = sync_run(L, "scheduled_runs", LOADS[load], n == len(loads), run_dir=f"{root}/run-{n}", targets=f"{root}/targets", log=f"{root}/log", wait=True)
+        run.run()
+        # The next run changes the targets, so this run's counts are taken now.
+        counts = run.counts().select(F.lit(n).alias("run"), "entity", "source", "inserted", "updated", "kept").checkpoint()
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
+def incomplete_scan_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A landing in which some scans broke off: what was due and what merged, per active source and entity."""
+    run = sync_run(landing(spark, data_dir), "incomplete_scan_sync", LOADS["FACT"], next_landing=True, wait=True)
+    run.run()
+    late = spark.createDataFrame([(*pair, True) for pair in run.waiting()], "parent string, source string, late boolean")
+    due = run.batch.select("entity", "source", "id")
+    for e in ("stages", "activities"):
+        due = due.unionByName(run.staged(e).select(F.lit(e).alias("entity"), "source", "id"))
+    due = due.groupBy("entity", "source").agg(F.count_distinct("id").alias("due"))
+    rows = with_entities(active_sources(run.tenants).select("source"), LOADS["FACT"]).join(due, ["entity", "source"], "left").fillna(0, ["due"])
+    child_of = F.when(F.col("entity") == "stages", "job_application").when(F.col("entity") == "activities", "candidate").otherwise(F.col("entity"))
+    rows = rows.withColumn("parent", child_of).join(F.broadcast(late), ["parent", "source"], "left").withColumn("complete", F.col("late").isNull())
+    waits = ~F.col("complete") & (F.col("entity") == F.col("parent"))
+    return rows.select("entity", "source", "complete", "due", F.when(waits, 0).otherwise(F.col("due")).cast("bigint").alias("merged"))
+
+
+def bucketed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next landing merged into bucketed targets: each key's bucket, and whether it was rewritten."""
+    run = sync_run(landing(spark, data_dir), "bucketed_targets", next_landing=True)
+    for e in run.entities:  # the earlier tables first, so that the merge finds buckets
+        base = run.base(e)
+        run.table(e).merge(base.limit(0), "first", base)
+    run.run()
+    out = None
+    for e in run.entities:
+        rows = run.table(e).read().select(
+            F.lit(e).alias("entity"), "source", "id", F.col("updated_at_instant").alias("updated_at"), "bucket",
+            (F.col("run") == run.run_id).alias("rewritten"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def watermark_catchup(spark: SparkSession, data_dir: str, chunk: int = 1000) -> DataFrame:
+    """Catch a stale target up in cycles of at most ``chunk`` records per (entity, source).
+
+    Changes are numbered once in (updated-at, id) order, which fixes where each cycle begins,
+    also between records of one instant.  A cycle adds only its own chunk to the change table,
+    and the cycles end when every change has been taken.
     """
     L = landing(spark, data_dir)
     run = new_run_dir(spark, "watermark_catchup")
-    state = target_keys(L)
-    recs = only_active(entity_records(L.api_pages, FACT_ENTITIES), L.tenants).select(
-        "entity", "source", "id", "updated_at", "page_id", "position").filter(F.col("updated_at").isNotNull())
-    ensure_checkpoint_dir(spark)
-    recs = recs.checkpoint()
-    cycles = 0
-    for n in range(max_cycles):
-        marks = state.groupBy("entity", "source").agg(F.max("updated_at").alias("mark"))
-        batch = latest_per_key(changed_since(recs, marks), ["entity", "source", "id"],
-                               [F.col("updated_at").desc(), F.col("page_id").desc(), F.col("position").desc()])
-        order = Window.partitionBy("entity", "source").orderBy(
-            F.col("updated_at"), F.expr("try_cast(id AS BIGINT)").asc_nulls_last(), F.col("id"))
-        take = batch.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= chunk).select(
-            "entity", "source", "id", F.col("updated_at").alias("b_updated_at"))
-        joined = state.join(take, ["entity", "source", "id"], "full_outer")
-        new_rows = joined.filter(F.col("b_updated_at").isNotNull() & (
-            F.col("updated_at").isNull() | (F.col("updated_at") != F.col("b_updated_at"))))
-        if new_rows.isEmpty():
-            break
-        cycles += 1
-        nxt = joined.select("entity", "source", "id", F.coalesce("b_updated_at", "updated_at").alias("updated_at"))
-        path = f"{run}/targets/cycle={n:06d}"
-        nxt.write.partitionBy("entity").parquet(path)
-        state = read_back(spark, path)
-    return state.select("entity", "source", "id", "updated_at", F.lit(cycles).cast("int").alias("cycles"))
+    order: list[Column] = [F.col("updated_at").asc(), F.col("id").asc()]
+    numbered = group_sequence(latest_records(fact_batch(L).select(*KEY, "updated_at", "page_id", "position")).select(*KEY, "updated_at"), ["entity", "source"], order)
+    numbered.withColumn("cycle", F.floor((F.col("seq") - 1) / chunk).cast("int")).drop("seq").write.partitionBy("cycle").parquet(f"{run}/due")
+    due = read_back(spark, f"{run}/due", "entity string, source string, id string, updated_at timestamp, cycle int")
+    cycles = due.agg(F.max("cycle")).first()[0]
+    cycles = 0 if cycles is None else cycles + 1
+    for n in range(cycles):
+        due.filter(F.col("cycle") == n).drop("cycle").write.mode("append").parquet(f"{run}/changes")
+    changes = read_back(spark, f"{run}/changes", due.drop("cycle").schema).withColumnRenamed("updated_at", "changed_at")
+    merged = target_keys(L).join(changes, list(KEY), "full_outer")
+    return merged.select(*KEY, F.coalesce("changed_at", "updated_at").alias("updated_at"), F.lit(cycles).cast("int").alias("cycles"))

@@ -1,0 +1,76 @@
+"""Target tables kept in buckets, so that a merge rewrites only the buckets it touches.
+
+A row's bucket follows from its source and id alone.  Every merge writes the buckets that its
+batch touches to a folder of its own, then appends one commit naming the folder of each
+bucket.  Readers follow the newest commit, so a merge that stops half-way leaves the table as
+it was, and untouched buckets are never copied.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedmerge.operators.merge import upsert
+from feedmerge.sinks.writers import read_back
+
+COMMIT = "number int, run string, folders map<int,string>, columns array<string>"
+#: Beside the record's own text columns: its instant, and what the merge that wrote it did.
+EXTRA = {"updated_at_instant": "timestamp", "merge_action": "string"}
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table of text columns keyed by ``(source, id)`` under ``root``.
+
+    ``buckets`` is fixed once the table has rows; choose it so that one bucket fits a task.
+    """
+
+    spark: SparkSession
+    root: str
+    buckets: int = 16
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("source", "id"), F.lit(self.buckets)).cast("int")
+
+    def commit(self):
+        """The newest commit, or None for a table that was never written."""
+        return read_back(self.spark, f"{self.root}/commits", COMMIT).orderBy(F.col("number").desc()).first()
+
+    def read(self, only: list[int] | None = None) -> DataFrame:
+        """Current rows, with their ``bucket`` and the ``run`` that wrote them; ``only`` some buckets if given."""
+        last = self.commit()
+        columns = [c for c in last["columns"]] if last else ["source", "id"]
+        schema = ", ".join([*[f"`{c}` string" for c in columns], *[f"{c} {t}" for c, t in EXTRA.items()], "run string", "bucket int"])
+        folders = [f for b, f in sorted(last["folders"].items()) if only is None or b in only] if last else []
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*folders)
+
+    def merge(self, batch: DataFrame, run: str, base: DataFrame | None = None) -> None:
+        """Upsert ``batch`` (one row per key) and commit under the name ``run``.
+
+        ``base`` are the rows of a table that has no commit yet; they are written in buckets with
+        this first merge.  Both need the column ``updated_at_instant``.  A batch without rows
+        changes nothing.
+        """
+        last = self.commit()
+        keyed = batch.withColumn("bucket", self.bucket())
+        if last is None and base is not None:
+            old, touched = base.withColumn("bucket", self.bucket()), None
+        else:
+            touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            old = self.read(touched).drop("run", "merge_action")
+        merged = upsert(old, keyed, ["bucket", "source", "id"], with_action=True).withColumnRenamed("action", "merge_action")
+        folder = f"{self.root}/data/run={run}"
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        if touched is None:
+            touched = [r["bucket"] for r in read_back(self.spark, folder, "bucket int").distinct().collect()]
+        folders = {**(last["folders"] if last else {}), **{b: f"{folder}/bucket={b}" for b in touched}}
+        columns = [c for c in merged.columns if c not in (*EXTRA, "bucket")]
+        row = ((last["number"] if last else 0) + 1, run, folders, columns)
+        self.spark.createDataFrame([row], COMMIT).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")

@@ -23,7 +23,12 @@ def ship_packages(spark: SparkSession, *packages: str) -> None:
     for name in packages:
         if (app, name) in _SHIPPED:
             continue
-        root = os.path.dirname(os.path.abspath(importlib.import_module(name).__file__))
+        module = importlib.import_module(name)
+        if not hasattr(module, "__path__"):  # a single file
+            spark.sparkContext.addPyFile(module.__file__)
+            _SHIPPED.add((app, name))
+            continue
+        root = os.path.dirname(os.path.abspath(module.__file__))
         target = os.path.join(tempfile.mkdtemp(prefix="feedmerge-python-"), f"{name}.zip")
         with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
             for base, _, files in os.walk(root):

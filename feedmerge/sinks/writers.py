@@ -4,7 +4,11 @@ overwrites partitions only inside the folder it created itself."""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> str:
@@ -15,8 +19,20 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mo
     return path
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_back(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A table written earlier.
+
+    With ``schema``, partition values keep their type (source ``007`` stays text) and a table
+    without any file, as an empty batch leaves it, reads as empty.
+    """
+    if schema is None:
+        return spark.read.parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def append_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("source",)) -> bool:
@@ -46,17 +62,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
 def replace_table(spark: SparkSession, df: DataFrame, name: str, location: str) -> DataFrame:
     """Create or replace catalog table ``name`` from ``df``'s own schema, then read it back.
 
-    The new version is written to a fresh ``location`` first and only then swapped in
-    with one catalog statement, so readers never see a half-written table and no row
-    of an earlier version survives.
+    ``name`` is a view of the newest version.  A version is a table of its own under
+    ``location``; once it is complete, one catalog statement swaps schema and rows together,
+    so readers never see a half-written table and nothing of an earlier version survives.
     """
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(location)
-    if spark.catalog.tableExists(name):
-        # One metadata change points the table at the new files.
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    spark.sql(f"CREATE TABLE {version} ({columns}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
     return spark.table(name)
 
 

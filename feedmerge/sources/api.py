@@ -1,14 +1,17 @@
-"""Reading the live API: paged scans as a Spark data source, related links with mapInPandas.
-
-The network work runs on executors.  The driver only probes page 1 of each
-(source, entity) scan to learn its page count, then hands page ranges to tasks.
-Requests go through a *transport*, a function ``(url, params, source, context) ->
-(status, body)`` named as ``"module:function"`` so executors can import it; ``context``
-is one text option handed to it.  The default transport uses the standard library and
-reads ``context`` as a headers provider (also ``"module:function"``, ``source ->
-dict``) asked for each tenant's credentials on the executor, so credentials never
-travel through options, plans or logs.  Non-200 responses are landed too:
-429 and 5xx are retried with bounded backoff, any other status ends that page.
+"""Landing responses of the live API: paged scans and the links that records point to.
+
+All requests run on executors.  A scan's first page is fetched and landed first; its page
+count then tells which pages remain, and those are spread over tasks.  A first page that
+never succeeds lands its errors, and the scan counts as incomplete: it is never taken for a
+scan of one page.
+
+Requests go through a *transport*, a function ``(url, params, source, context) -> (status,
+body)`` named as ``"module:function"`` so executors can import it; ``context`` is one text
+handed to it.  The default transport uses the standard library and reads ``context`` as a
+headers provider (also ``"module:function"``, ``source -> dict``), asked for each tenant's
+credentials on the executor, so credentials never travel through options, plans or logs.
+Non-200 responses are landed too: 429 and 5xx are retried with growing pauses, any other
+status ends that page.
 """
 
 from __future__ import annotations
@@ -18,9 +21,16 @@ import importlib
 import json
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedmerge.functions import jstr
+from feedmerge.sinks.shipping import ship_packages
+from feedmerge.sinks.writers import read_back
+from feedmerge.sources.entities import ENTITIES
 
 PAGE_SCHEMA = (
     "page_id bigint, scan_id bigint, source string, entity string, page int, "
@@ -29,6 +39,9 @@ PAGE_SCHEMA = (
 LINK_SCHEMA = "response_id bigint, source string, url string, page int, fetched_at timestamp, http_status int, body string"
 
 RETRYABLE = {429, 500, 502, 503, 504}
+#: Bits of an id for the scan's number in its run, the page and the attempt; the minute of the run stands above.
+SCAN_BITS, PAGE_BITS, ATTEMPT_BITS = 15, 21, 3
+EPOCH = _dt.datetime(2020, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def load_callable(spec: str) -> Callable:
@@ -54,191 +67,118 @@ def http_transport(url: str, params: dict | None, source: str, headers_provider:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def fetch_with_retry(fetch: Callable[[], tuple[int, str]], max_retries: int, backoff: float) -> Iterator[tuple[int, str, _dt.datetime]]:
-    """Every response of one request: retried on 429/5xx up to ``max_retries`` times."""
-    for attempt in range(max_retries + 1):
-        status, body = fetch()
-        yield status, body, _dt.datetime.now(_dt.timezone.utc)
-        if status not in RETRYABLE:
-            return
-        time.sleep(min(backoff * (2**attempt), 30.0))
+@dataclass(frozen=True)
+class Client:
+    """How to ask: transport, its context, page size and retries (7 at most)."""
 
+    transport: str = "feedmerge.sources.api:http_transport"
+    context: str | None = None
+    page_size: int = 30
+    max_retries: int = 5
+    backoff: float = 1.0
 
-def page_params(base: dict, page: int, page_size: int) -> dict:
-    """Request parameters of one page; a fresh dict every time (options are never mutated)."""
-    return {**base, "page[number]": page, "page[size]": page_size}
+    def packages(self) -> list[str]:
+        """What executors must be able to import."""
+        return sorted({"feedmerge", self.transport.partition(":")[0].split(".")[0]})
 
+    def responses(self, url: str, params: dict, source: str, page: int | None) -> Iterator[tuple[int, _dt.datetime, int, str]]:
+        """Every response of one request, ``(attempt, time, status, body)``, until one is final."""
+        asked = dict(params) if page is None else {**params, "page[number]": page, "page[size]": self.page_size}
+        for attempt in range(min(self.max_retries, (1 << ATTEMPT_BITS) - 1) + 1):
+            status, body = load_callable(self.transport)(url, asked, source, self.context)
+            yield attempt, _dt.datetime.now(_dt.timezone.utc), status, body
+            if status not in RETRYABLE:
+                return
+            time.sleep(min(self.backoff * 2**attempt, 30.0))
 
-def _page_count(status: int, body: str, paged: bool) -> int:
-    if not paged:
-        return 1
-    if status != 200:
-        return 1  # page 1 is fetched again by the task and lands its error
+
+def page_count(body: str) -> int:
+    """Announced number of pages; 1 for a body that doesn't say."""
     try:
         return int(json.loads(body)["meta"]["page-count"])
     except (ValueError, KeyError, TypeError):
         return 1
 
 
-class PageRange(InputPartition):
-    def __init__(self, scan: dict, first: int, last: int):
-        super().__init__(None)
-        self.scan, self.first, self.last = scan, first, last
-
-
-class ApiPagesReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.plan = json.loads(options["plan"])
-        self.transport = options.get("transport", "feedmerge.sources.api:http_transport")
-        self.context = options.get("transportContext")
-        self.page_size = int(options.get("pageSize", "30"))
-        self.max_retries = int(options.get("maxRetries", "5"))
-        self.backoff = float(options.get("backoffSeconds", "1.0"))
-        self.pages_per_task = int(options.get("pagesPerTask", "20"))
-        self.max_pages = int(options["maxPages"]) if "maxPages" in options else None
-
-    def _call(self, url: str, params: dict | None, source: str) -> tuple[int, str]:
-        return load_callable(self.transport)(url, params, source, self.context)
-
-    def partitions(self):
-        parts = []
-        for scan in self.plan:
-            params = page_params(scan.get("params") or {}, 1, self.page_size) if scan.get("paged", True) else None
-            status, body = self._call(scan["url"], params, scan["source"])
-            n = _page_count(status, body, scan.get("paged", True))
-            if self.max_pages is not None:
-                n = min(n, self.max_pages)
-            n = max(n, 1)  # a count of 0 still lands page 1 with its empty data
-            for first in range(1, n + 1, self.pages_per_task):
-                parts.append(PageRange(scan, first, min(first + self.pages_per_task - 1, n)))
-        return parts
-
-    def read(self, partition: PageRange):
-        scan = partition.scan
-        for page in range(partition.first, partition.last + 1):
-            paged = scan.get("paged", True)
-            params = page_params(scan.get("params") or {}, page, self.page_size) if paged else None
-            responses = fetch_with_retry(lambda: self._call(scan["url"], params, scan["source"]), self.max_retries, self.backoff)
-            for attempt, (status, body, at) in enumerate(responses):
-                page_id = (scan["scan_id"] << 32) | (page << 8) | attempt
-                yield (page_id, scan["scan_id"], scan["source"], scan["entity"], page, at, status, body)
-
-
-class ApiPagesSource(DataSource):
-    """``spark.read.format("feedmerge_api").option("plan", json).load()`` lands API pages."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "feedmerge_api"
-
-    def schema(self) -> str:
-        return PAGE_SCHEMA
-
-    def reader(self, schema):
-        return ApiPagesReader(self.options)
-
-
-def _transport_packages(transport: str | None) -> list[str]:
-    """Top-level package of a transport outside this library, to ship with it."""
-    if not transport:
-        return []
-    top = transport.partition(":")[0].split(".")[0]
-    return [] if top == "feedmerge" else [top]
-
-
-def scan_plan(plan: DataFrame, base_url: str) -> list[dict]:
-    """Request specs from an extraction plan (one row per source and entity; configuration-sized)."""
-    from feedmerge.sources.entities import ENTITIES
-
-    out = []
-    for i, r in enumerate(plan.select("source", "entity").orderBy("source", "entity").collect()):
-        spec = ENTITIES[r["entity"]]
-        params = {}
-        if spec.include:
-            params["include"] = spec.include
-        if spec.sort:
-            params["sort"] = spec.sort
-        params.update(dict(spec.extra_params))
-        out.append({"scan_id": i + 1, "source": r["source"], "entity": r["entity"],
-                    "url": f"{base_url.rstrip('/')}/{spec.endpoint}", "params": params, "paged": spec.paged})
-    return out
-
-
-def extract_pages(spark: SparkSession, plan: DataFrame, base_url: str, transport: str | None = None,
-                  context: str | None = None, marks: dict[tuple[str, str], str] | None = None,
-                  **options: str) -> DataFrame:
-    """Land the pages of every (source, entity) of ``plan`` from the API, fetched in parallel.
-
-    ``marks`` adds the server-side ``filter[updated-at][from]`` bound per fact scan.
+def scan_requests(plan: DataFrame, base_url: str, started: _dt.datetime, marks: DataFrame | None = None) -> DataFrame:
+    """First request of each scan of ``plan`` (``source``, ``entity``).
+
+    ``marks`` (``entity``, ``source``, ``_mark``) asks a fact scan only for what changed since.
+    Scan ids grow from run to run, given that runs start at least a minute apart.
     """
-    from feedmerge.sinks.shipping import ship_packages
-
-    ship_packages(spark, "feedmerge", *_transport_packages(transport))
-    spark.dataSource.register(ApiPagesSource)
-    specs = scan_plan(plan, base_url)
-    for s in specs:
-        if marks and (s["entity"], s["source"]) in marks:
-            s["params"]["filter[updated-at][from]"] = marks[(s["entity"], s["source"])]
-    reader = spark.read.format(ApiPagesSource.name()).option("plan", json.dumps(specs))
-    if transport:
-        reader = reader.option("transport", transport)
-    if context:
-        reader = reader.option("transportContext", context)
-    for k, v in options.items():
-        reader = reader.option(k, str(v))
-    return reader.load()
-
-
-def fetch_links(links: DataFrame, transport: str = "feedmerge.sources.api:http_transport",
-                context: str | None = None, page_size: int = 30, max_retries: int = 5,
-                backoff: float = 1.0) -> DataFrame:
-    """Fetch each distinct ``(source, url, paged)`` link once and land every response.
-
-    Paged links (activities) are read page by page until their page count; to-one links
-    (stages) once.  Links are spread over tasks by hash of (source, url).
+    minute = int((started - EPOCH).total_seconds() // 60)
+    known = {(r["entity"], r["source"]): r["_mark"] for r in marks.collect()} if marks is not None else {}
+    rows = []
+    for n, r in enumerate(plan.select("source", "entity").distinct().orderBy("source", "entity").collect()):
+        if n >> SCAN_BITS:
+            raise ValueError(f"more than {1 << SCAN_BITS} scans in one run")
+        spec = ENTITIES[r["entity"]]
+        params = {k: v for k, v in (("include", spec.include), ("sort", spec.sort), *spec.extra_params) if v}
+        mark = known.get((r["entity"], r["source"]))
+        if mark is not None:
+            params["filter[updated-at][from]"] = mark.astimezone(_dt.timezone.utc).isoformat(timespec="milliseconds")
+        rows.append((minute << SCAN_BITS | n, r["source"], r["entity"], f"{base_url.rstrip('/')}/{spec.endpoint}", params, spec.paged, 1))
+    schema = "scan_id bigint, source string, entity string, url string, params map<string,string>, paged boolean, page int"
+    return plan.sparkSession.createDataFrame(rows, schema)
+
+
+def fetch_pages(requests: DataFrame, client: Client) -> DataFrame:
+    """Every response to every requested page; a task holds one page at a time."""
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                for attempt, at, status, body in client.responses(r.url, dict(r.params), r.source, r.page if r.paged else None):
+                    page_id = (r.scan_id << PAGE_BITS | r.page) << ATTEMPT_BITS | attempt
+                    yield pd.DataFrame([(page_id, r.scan_id, r.source, r.entity, r.page, at, status, body)], columns=[
+                        "page_id", "scan_id", "source", "entity", "page", "fetched_at", "http_status", "body"])
+
+    return requests.mapInPandas(fetch, PAGE_SCHEMA)
+
+
+def land_scans(plan: DataFrame, base_url: str, folder: str, client: Client = Client(), marks: DataFrame | None = None) -> DataFrame:
+    """Fetch every scan of ``plan`` once, write the responses to ``folder`` and return them."""
+    spark = plan.sparkSession
+    ship_packages(spark, *client.packages())
+    first = scan_requests(plan, base_url, _dt.datetime.now(_dt.timezone.utc), marks)
+    fetch_pages(first.repartition("scan_id"), client).write.parquet(folder)
+    pages = F.get_json_object("body", "$.meta.page-count").cast("int")
+    counts = read_back(spark, folder, PAGE_SCHEMA).filter("http_status = 200").groupBy("scan_id").agg(F.max(pages).alias("pages"))
+    rest = first.filter("paged").join(counts, "scan_id").filter("pages > 1").withColumn("page", F.explode(F.sequence(F.lit(2), "pages"))).drop("pages")
+    fetch_pages(rest.repartition("scan_id", "page"), client).write.mode("append").parquet(folder)
+    return read_back(spark, folder, PAGE_SCHEMA)
+
+
+def land_links(links: DataFrame, folder: str, client: Client = Client()) -> DataFrame:
+    """Fetch each distinct ``(source, url, paged)`` link once, write every response and return them.
+
+    Activity links are read page by page, with the user of each activity; stage links once.
+    ``response_id`` grows with time.
     """
-    import pandas as pd
-
-    from feedmerge.sinks.shipping import ship_packages
+    spark = links.sparkSession
+    ship_packages(spark, *client.packages())
 
-    ship_packages(links.sparkSession, "feedmerge", *_transport_packages(transport))
-    distinct = links.select("source", "url", "paged").distinct().repartition("source", "url")
-
-    def fetch_all(batches):
-        fn = load_callable(transport)
-
-        def call(u, p, s):
-            return fn(u, p, s, context)
-
-        for pdf in batches:
-            rows = []
-            for source, url, paged in pdf[["source", "url", "paged"]].itertuples(index=False):
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for source, url, paged in batch[["source", "url", "paged"]].itertuples(index=False):
                 page, count = 1, 1
                 while page <= count:
-                    params = {"page[number]": page, "page[size]": page_size} if paged else None
-                    for attempt, (status, body, at) in enumerate(
-                        fetch_with_retry(lambda: call(url, params, source), max_retries, backoff)
-                    ):
-                        rows.append((source, url, page if paged else None, at, status, body))
+                    for _, at, status, body in client.responses(url, {"include": "user"} if paged else {}, source, page if paged else None):
                         if status == 200 and paged:
-                            count = max(1, _page_count(status, body, True))
+                            count = page_count(body)
+                        yield pd.DataFrame([(source, url, page if paged else None, at, status, body)], columns=[
+                            "source", "url", "page", "fetched_at", "http_status", "body"])
                     page += 1
-            yield pd.DataFrame(rows, columns=["source", "url", "page", "fetched_at", "http_status", "body"])
 
-    fetched = distinct.mapInPandas(
-        fetch_all, "source string, url string, page int, fetched_at timestamp, http_status int, body string"
-    )
-    from pyspark.sql import functions as F
-
-    return fetched.select(F.xxhash64("source", "url", "page", "fetched_at").alias("response_id"), "*")
+    fetched = links.select("source", "url", "paged").distinct().repartition("source", "url").mapInPandas(
+        fetch, "source string, url string, page int, fetched_at timestamp, http_status int, body string")
+    # Milliseconds above 22 bits of hash: later answers have greater ids.
+    number = F.shiftleft(F.unix_millis("fetched_at"), 22).bitwiseOR(F.pmod(F.xxhash64("source", "url", "page"), F.lit(1 << 22)))
+    fetched.select(number.alias("response_id"), "*").write.parquet(folder)
+    return read_back(spark, folder, LINK_SCHEMA)
 
 
 def related_links(api_records: DataFrame) -> DataFrame:
     """Stage links of applications that have one, and activity links of candidates."""
-    from pyspark.sql import functions as F
-
-    from feedmerge.functions import jstr
-
     stage = api_records.filter(F.col("entity") == "job_application").select(
         "source", jstr("rec", "relationships", "stage", "links", "related").alias("url"), F.lit(False).alias("paged")
     )

@@ -8,15 +8,36 @@ later reads work on the binary VARIANT.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmerge.functions.json import records_of
+from feedmerge.functions.json import jget, records_of
+
+
+#: The largest body that Spark's VARIANT can hold, in bytes.
+LARGEST_BODY = 128 << 20
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """A JSON object may name a key twice; like most readers, take the last value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parsed_body(body: Column) -> Column:
+    """The body as an array of one VARIANT, or of none when it isn't exactly one JSON value.
+
+    The parser stops after the first value and would accept text behind it, so the body is
+    read as the only element of a list.
+    """
+    whole = F.array(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
+    single = F.filter(whole, lambda d: jget(d, 0).isNotNull() & jget(d, 1).isNull())
+    return F.transform(single, lambda d: jget(d, 0))
 
 
 def parse_responses(responses: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed body, NULL when it does not parse) and ``good``."""
-    doc = F.try_parse_json(F.col(body))
+    allow_repeated_keys(responses.sparkSession)
+    doc = F.get(parsed_body(F.col(body)), F.lit(0))
     return responses.withColumn("doc", doc).withColumn(
         "good", (F.col("http_status") == 200) & F.col("doc").isNotNull()
     )
@@ -30,8 +51,8 @@ def good_responses(responses: DataFrame, body: str = "body") -> DataFrame:
     every body twice.
     """
     ok = responses.filter(F.col("http_status") == 200)
-    parsed_once = F.filter(F.array(F.try_parse_json(F.col(body))), lambda d: d.isNotNull())
-    return ok.select(*[c for c in ok.columns if c != body], F.explode(parsed_once).alias("doc"))
+    allow_repeated_keys(responses.sparkSession)
+    return ok.select(*[c for c in ok.columns if c != body], F.explode_outer(parsed_body(F.col(body))).alias("doc")).filter("doc is not null")
 
 
 def explode_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
@@ -71,8 +92,3 @@ def stage_responses(link_pages: DataFrame) -> DataFrame:
     """Good application stage responses: ``response_id, source, application_id, doc``."""
     df = link_pages.filter(F.col("url").endswith("/stage"))
     return good_responses(df).withColumn("application_id", _link_parent(F.col("url"), "stage"))
-
-
-def link_records(link_pages: DataFrame) -> DataFrame:
-    """Resources of every good link response, with the link url."""
-    return explode_records(good_responses(link_pages), ["response_id", "source", "url", "page", "fetched_at"])

@@ -153,7 +153,9 @@ def run_fact_sync(
     facts = facts.join(F.broadcast(m), ["entity", "source"], "left").filter(
         F.col("updated_at") >= F.coalesce(F.col("_mark"), default_mark(default))
     )
-    agg = facts.groupBy("entity", "source", "id").agg(F.max(_version()).alias("v"))
+    # The record travels with its version, so the change table holds whole rows to merge.
+    record = F.to_json("rec")
+    agg = facts.groupBy("entity", "source", "id").agg(F.max(_version()).alias("v"), F.max_by(record, _version()).alias("record"))
     q1 = _changes_sink(agg, f"{out_dir}/changes", f"{out_dir}/_checkpoints/facts")
     q2 = _file_sink(rejected_responses(stream), f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects")
     _await(q1, q2)
