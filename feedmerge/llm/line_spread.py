@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmerge.sinks.workspace import ensure_checkpoint_dir
+
 
 def line_hash(line: Column, min_words: int) -> Column:
     """Hash of a line without its outer white space; NULL for one of fewer than ``min_words`` words."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(F.size(F.split(bare, r"\s+")) >= min_words, F.xxhash64(bare))
+    bare = F.btrim(line, F.lit(" \t\x0b\f\r"))
+    return F.when(bare.rlike(rf"^(\S+\s+){{{min_words - 1}}}\S"), F.xxhash64(bare))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, margin: float = 0.1, log2_registers: int = 12) -> DataFrame:
@@ -48,9 +50,11 @@ def drop_widespread_lines(
     lines cut; a text of boilerplate only becomes empty.  Every row is kept, repeated ones and
     those with a NULL id included.  An existing column ``n_lines_cut`` is replaced.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     parts = F.split(F.col(text_col), "\n")
     hashes = F.array_compact(F.array_distinct(F.transform(parts, lambda line: line_hash(line, min_words))))
     lines = docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.explode_outer(hashes).alias("line")).filter("line is not null")
+    lines = lines.checkpoint()  # ids and hashes only; the texts are split once
     wide = widespread_lines(lines.select("line", "site"), min_sites).checkpoint()
     cuts = lines.join(wide, "line").groupBy("id").agg(F.collect_set("line").alias("_cuts")).withColumnRenamed("id", "_id")
     kept = F.filter(parts, lambda line: ~F.coalesce(F.array_contains("_cuts", line_hash(line, min_words)), F.lit(False)))
