@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedmerge.plans import facts, normalize, reports, scan
+from feedmerge.plans import facts, hiring, normalize, related, reports, scan
 
 # Job -> number of body parses its optimized plan may hold (one per landed table read).
 PARSES = {
@@ -22,3 +22,26 @@ def test_plan_shape(spark, data_root, job):
     for op in FORBIDDEN:
         assert op not in physical
     assert qe.optimizedPlan().toString().count("parseJson") == PARSES[job]
+
+
+SLIM = [
+    reports.application_funnel, reports.referral_site_mix, reports.rejection_breakdown, reports.job_feed_filter, reports.created_since,
+    reports.recruiter_activity, reports.candidate_stage_path, related.has_relationship, related.stage_lookup, related.application_lookup,
+    related.candidate_activities, normalize.display_name, normalize.blank_if_empty, scan.paged_scan, scan.page_limit, hiring.application_backlog,
+]
+
+
+@pytest.mark.parametrize("job", SLIM, ids=lambda j: j.__name__)
+def test_no_shuffle_carries_whole_records(spark, data_root, job):
+    """Fields are read before versions are compared: below an exchange no column holds a record or a body."""
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan()
+    todo, heavy = [plan], []
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            todo.append(node.inputPlan())
+        if node.nodeName() == "Exchange":
+            heavy += [a for a in node.output().mkString(",").split(",") if a.split("#")[0] in ("rec", "doc", "body")]
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    assert heavy == []
