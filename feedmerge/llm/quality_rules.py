@@ -15,12 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII white space, which separates words.
-SPACES = " \t\n\x0b\f\r"
+SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
 
-def _without(text: Column, chars: str) -> Column:
-    return F.translate(text, chars, "")
+def _count(text: Column, chars: str) -> Column:
+    """How many of some ASCII characters a text has."""
+    left = text
+    for c in chars:
+        left = F.replace(left, F.lit(c), F.lit(""))
+    return (F.octet_length(text) - F.octet_length(left)).cast("bigint")
+
+
+def neighbours(hashes: str, distance: int = 1, join=F.xxhash64) -> Column:
+    """Hash of each element together with the one ``distance`` further on; the last ones have none."""
+    n = F.greatest(F.lit(0), F.size(hashes) - distance)
+    return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, distance + 1, n), lambda a, b: join(a, b))
 
 
 def surface_counts(docs: DataFrame, text_col: str = "text", window: int = 8) -> DataFrame:
@@ -32,22 +42,35 @@ def surface_counts(docs: DataFrame, text_col: str = "text", window: int = 8) ->
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) != "")
     split = docs.drop(*names).withColumns({
-        "_lines": lines, "_words": F.transform(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w)),
-        "word_chars": F.length(_without(text, SPACES)).cast("bigint"),
-        "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("bigint"),
+        "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+        "_bare": F.btrim(text, F.lit(" \t\n\x0b\f\r")), "n_symbols": _count(text, SYMBOLS),
+    })
+    texts = F.when(F.col("_bare") != "", F.split("_bare", SPACES)).otherwise(F.array().cast("array<string>"))
+    split = split.withColumn("_texts", texts).withColumns({
+        "_words": F.transform("_texts", lambda w: F.xxhash64(w)), "word_chars": F.length(F.array_join("_texts", "")).cast("bigint"),
     })
     # Each step is a column of its own: what a lambda refers to must not be computed per element.
-    starts = F.when(F.size("_words") >= window, F.sequence(F.lit(1), F.size("_words") - (window - 1)))
     hashed = split.withColumns({
         "n_words": F.size("_words").cast("bigint"), "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
-        "_windows": F.transform(starts, lambda i: F.xxhash64(F.slice("_words", i, window))),
     })
+    def repeats(hashes: str) -> Column:
+        return F.size(F.array_distinct(hashes)) < F.size(hashes)
+
+    # A window's hash joins those of its two halves.  Most texts repeat no half; they stop there.
+    half, width = window // 2, 1
+    while width < half:
+        hashed = hashed.withColumn("_words", neighbours("_words", min(width, half - width)))
+        width += min(width, half - width)
+    if window > 1:
+        hashed = hashed.withColumn("_words", F.when(repeats("_words"), F.col("_words")))
+    while width < window:
+        hashed = hashed.withColumn("_words", neighbours("_words", min(width, window - width)))
+        width += min(width, window - width)
+    hashed = hashed.withColumnRenamed("_words", "_windows")
     # Where a window comes twice, sort (hash, place): equal windows become neighbours.
     placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    some = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    sorted_ = hashed.withColumn("_placed", F.when(some, placed))
+    sorted_ = hashed.withColumn("_placed", F.when(repeats("_windows"), placed))
     twice = F.filter("_placed", lambda p, k: F.coalesce(
         (F.get("_placed", k - 1)["h"] == p["h"]) | (F.get("_placed", k + 1)["h"] == p["h"]),
         F.get("_placed", k - 1)["h"] == p["h"], F.get("_placed", k + 1)["h"] == p["h"], F.lit(False)))
@@ -65,45 +88,41 @@ class LikelihoodRatio:
     weights: tuple[float, ...]
 
     @staticmethod
-    def ngrams(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
-        """``docs`` with ``_ngrams``: buckets of the single and paired tokens (words, or runs of other signs)."""
-        tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), F.lit(0))
-
-        def bucket(*parts: Column) -> Column:
-            return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
-
-        pairs = F.transform("_tokens", lambda t, i: bucket(t, F.coalesce(F.get("_tokens", i + 1), F.lit(""))))
-        return docs.withColumn("_tokens", tokens).withColumn("_ngrams", F.concat(F.transform("_tokens", lambda t: bucket(t)), pairs)).drop("_tokens")
+    def ngrams(docs: DataFrame, text_col: str) -> DataFrame:
+        """``docs`` with ``_ngrams``: hashes of the single and paired tokens (words, or runs of other signs)."""
+        tokens = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]++"), F.lit(0))
+        single = docs.withColumn("_tokens", F.transform(tokens, lambda t: F.hash(t)))
+        return single.withColumn("_ngrams", F.concat("_tokens", neighbours("_tokens", join=F.hash))).drop("_tokens")
 
     @classmethod
     def fit(
         cls, docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int = 1 << 14,
-        max_trusted: int = 50_000, smoothing: float = 1.0,
+        max_trusted: int = 50_000, smoothing: float = 5.0,
     ) -> LikelihoodRatio:
-        """Count n-grams over all of ``docs``, and over the trusted ones apart.
+        """Count n-grams over all of ``docs``, and over the trusted ones apart; ``buckets`` is a power of two.
 
-        ``max_trusted`` bounds the trusted sample, taken by a hash of the id.
+        ``max_trusted`` bounds the trusted sample, taken by a hash of the id.  ``smoothing`` is added
+        to how often a bucket came and how often it was to be expected, so rare ones weigh little.
         """
         trusted = trusted_ids.select(F.col(id_col).alias("_id")).filter("_id is not null").distinct().orderBy(F.xxhash64("_id")).limit(max_trusted)
-        grams = cls.ngrams(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")), "body", buckets)
+        grams = cls.ngrams(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")), "body")
         # explode_outer: for a plain explode, the optimizer would copy the array into a filter below it.
         counts = (
-            grams.join(F.broadcast(trusted), F.col("id") == F.col("_id"), "left").select(F.explode_outer("_ngrams").alias("b"), F.col("_id").isNotNull().alias("t"))
-            .filter("b is not null").groupBy("b").agg(F.count("*").alias("all"), F.count_if("t").alias("trusted")).collect()
+            grams.join(F.broadcast(trusted), F.col("id") == F.col("_id"), "left").select(F.explode_outer("_ngrams").alias("h"), F.col("_id").isNotNull().alias("t"))
+            .filter("h is not null").groupBy(F.col("h").bitwiseAND(F.lit(buckets - 1)).alias("b")).agg(F.count("*").alias("all"), F.count_if("t").alias("trusted")).collect()
         )
-        a = smoothing * buckets
-        every, good = sum(c["all"] for c in counts) + a, sum(c["trusted"] for c in counts) + a
-        weights = [math.log(every / good)] * buckets
+        share = sum(c["trusted"] for c in counts) / max(1, sum(c["all"] for c in counts))
+        weights = [0.0] * buckets
         for c in counts:
-            weights[c["b"]] = math.log((c["trusted"] + smoothing) / good) - math.log((c["all"] + smoothing) / every)
+            weights[c["b"]] = math.log((c["trusted"] + smoothing) / (c["all"] * share + smoothing))
         return cls(tuple(weights))
 
     def score(self, docs: DataFrame, text_col: str = "text", name: str = "likelihood_ratio") -> DataFrame:
         """``docs`` with the mean log ratio of each text's n-grams; 0 for a text without any."""
         weights = F.split(F.lit(",".join(f"{w:.4f}" for w in self.weights)), ",").cast("array<double>")
-        total = F.aggregate("_ngrams", F.lit(0.0), lambda s, b: s + F.element_at(weights, b + 1))
+        total = F.aggregate("_ngrams", F.lit(0.0), lambda s, h: s + F.get(weights, h.bitwiseAND(F.lit(len(self.weights) - 1))))
         mean = total / F.greatest(F.lit(1), F.size("_ngrams"))
-        return self.ngrams(docs, text_col, len(self.weights)).withColumn(name, mean).drop("_ngrams")
+        return self.ngrams(docs, text_col).withColumn(name, mean).drop("_ngrams")
 
 
 def judge_quality(
