@@ -47,10 +47,10 @@ def contained_items(
     empty texts hold nothing and are held by nothing.  An item of fewer than ``shingle_words``
     words is found only in documents of exactly those words.  Repeated rows give one result
     row a pair; rows with a NULL id are left out.  Sketches and found pairs are broadcast up to
-    ``broadcast_rows`` rows and joined by a shuffle beyond that.
+    ``broadcast_rows`` rows, items up to a hundredth of that, and joined by a shuffle beyond.
     """
-    def small(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if df.limit(broadcast_rows + 1).count() <= broadcast_rows else df
+    def small(df: DataFrame, most: int = broadcast_rows) -> DataFrame:
+        return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
     tests = items.select(F.col(item_id).alias("item_id"), words(F.col(item_text)).alias("_words")).filter(F.col("item_id").isNotNull())
     tests = tests.withColumn("item", F.xxhash64("item_id", "_words")).dropDuplicates(["item"])
@@ -64,11 +64,11 @@ def contained_items(
         return F.array_distinct(shingles(F.col(tokens), shingle_words, lambda s: F.array_join(s, " ")))
 
     wanted = tests.select("item", "item_id", phrases("_words").alias("wanted"))
-    pairs = found.join(small(wanted), "item")
     held = read.join(small(found.select("doc").distinct()), "doc", "left_semi")
     share = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
     return (
-        held.select("doc", phrases("_words").alias("held")).join(small(pairs), "doc")
+        held.select("doc", phrases("_words").alias("held")).join(small(found), "doc")
+        .join(small(wanted, broadcast_rows // 100), "item")  # whole texts, so fewer of them
         .select("doc", "item_id", share.alias("containment")).filter(F.col("containment") >= threshold)
         .groupBy("doc", "item_id").agg(F.max("containment").alias("containment")).toDF(id_col, item_id, "containment")
     )
