@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmerge.functions.json import jget, records_of
+from feedmerge.functions.json import records_of
 
 
 #: The largest body that Spark's VARIANT can hold, in bytes.
@@ -29,9 +29,8 @@ def parsed_body(body: Column) -> Column:
     The parser stops after the first value and would accept text behind it, so the body is
     read as the only element of a list.
     """
-    whole = F.array(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
-    single = F.filter(whole, lambda d: jget(d, 0).isNotNull() & jget(d, 1).isNull())
-    return F.transform(single, lambda d: jget(d, 0))
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.flatten(F.filter(F.array(values), lambda v: F.size(v) == 1))
 
 
 def parse_responses(responses: DataFrame, body: str = "body") -> DataFrame:
