@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from feedmerge.sinks.workspace import ensure_checkpoint_dir
 
 
-def line_hash(line: Column, min_words: int) -> Column:
-    """Hash of a line without its outer white space; NULL for one of fewer than ``min_words`` words."""
+def line_hash(line: Column) -> Column:
+    """Hash of a line without its outer white space; NULL for a blank one."""
     bare = F.btrim(line, F.lit(" \t\x0b\f\r"))
-    return F.when(bare.rlike(rf"^(\S+\s+){{{min_words - 1}}}\S"), F.xxhash64(bare))
+    return F.when(bare != "", F.xxhash64(bare))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, margin: float = 0.1, log2_registers: int = 12) -> DataFrame:
@@ -41,23 +41,23 @@ def widespread_lines(lines: DataFrame, min_sites: int, margin: float = 0.1, log2
 
 def drop_widespread_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source", min_sites: int = 5,
-    min_words: int = 5,
 ) -> DataFrame:
     """``docs`` with boilerplate lines cut from the text, and ``n_lines_cut``, their number.
 
-    Lines are split at ``\\n`` and compared without outer white space.  Lines on fewer
-    sites stay as they are, and so do those of fewer than ``min_words`` words, which meet by chance.  A NULL site counts as none; a NULL text stays NULL with 0
-    lines cut; a text of boilerplate only becomes empty.  Every row is kept, repeated ones and
-    those with a NULL id included.  An existing column ``n_lines_cut`` is replaced.
+    Lines are split at ``\\n`` and compared without outer white space.  The number of sites alone
+    decides, however short a line is; blank lines and lines on fewer than ``min_sites`` sites stay
+    as they are.  A NULL site counts as none; a NULL text stays NULL with 0 lines cut; a text of
+    boilerplate only becomes empty.  Every row is kept, repeated ones and those with a NULL id
+    included.  An existing column ``n_lines_cut`` is replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     parts = F.split(F.col(text_col), "\n")
-    hashes = F.array_compact(F.array_distinct(F.transform(parts, lambda line: line_hash(line, min_words))))
+    hashes = F.array_compact(F.array_distinct(F.transform(parts, line_hash)))
     lines = docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.explode_outer(hashes).alias("line")).filter("line is not null")
     lines = lines.checkpoint()  # ids and hashes only; the texts are split once
     wide = widespread_lines(lines.select("line", "site"), min_sites).checkpoint()
     cuts = lines.join(wide, "line").groupBy("id").agg(F.collect_set("line").alias("_cuts")).withColumnRenamed("id", "_id")
-    kept = F.filter(parts, lambda line: ~F.coalesce(F.array_contains("_cuts", line_hash(line, min_words)), F.lit(False)))
+    kept = F.filter(parts, lambda line: ~F.coalesce(F.array_contains("_cuts", line_hash(line)), F.lit(False)))
     joined = docs.drop("n_lines_cut").join(cuts, docs[id_col].eqNullSafe(F.col("_id")), "left")
     cut = F.when(F.col("_cuts").isNotNull() & F.col(text_col).isNotNull(), F.size(parts) - F.size(kept)).otherwise(0)
     text = F.when(F.col("_cuts").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col(text_col))

@@ -16,10 +16,17 @@ def test_only_lines_on_many_sites_go(spark):
     assert got.count() == docs.count()
     by_id = rows_by(got, "doc_id")
     for i, text, _ in rows:
-        assert by_id[i].text == "\n".join(line for line in text.split("\n") if line.strip() != wide) and by_id[i].n_lines_cut == 1
+        assert by_id[i].text == "\n".join(line for line in text.split("\n") if line.strip() not in (wide, short)) and by_id[i].n_lines_cut == 2
     assert (by_id[50].text, by_id[51].text, by_id[52].text, by_id[None].text) == (None, "", "", "end")
 
 
+def test_short_lines_and_lines_without_spaces_go_too(spark):
+    lines = ["All rights reserved.", "Menu", "版权所有违者必究"]
+    rows = [(i, "\n".join([prose(i, 9), "", *lines, f"Own {i}"]), f"s{i}") for i in range(6)]
+    got = rows_by(drop_widespread_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")), "doc_id")
+    assert all(got[i].text == f"{prose(i, 9)}\n\nOwn {i}" and got[i].n_lines_cut == 3 for i in range(6))
+
+
 def test_spread_near_and_far_from_the_threshold_is_exact(spark):
     lines = [(line, f"site{s}") for line in range(1, 60) for s in range(line) for _ in range(2)]
     got = widespread_lines(spark.createDataFrame(lines, "line bigint, site string"), min_sites=30)
