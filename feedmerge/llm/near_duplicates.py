@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from feedmerge.operators.components import star_components
 from feedmerge.sinks.shipping import ship_packages
-from feedmerge.sinks.workspace import ensure_checkpoint_dir
+from feedmerge.sinks.workspace import ensure_checkpoint_dir, new_run_dir
 
 #: Widths of the fingerprint's segments, from the highest bit down.
 SEGMENTS = (22, 21, 21)
@@ -158,7 +158,21 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2,
 ) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id."""
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    copies = found.filter(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id.
+
+    Among rows of the same id one stays, and a row with a NULL id stays only where its group has
+    no other.  Rows are told apart by a key of their own, so different texts may share an id.
+    """
+    spark = docs.sparkSession
+    ship_packages(spark, "feedmerge")
+    folder = new_run_dir(spark, "near_duplicates")
+    # Written with their keys, since a second reading of docs could number the rows differently.
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    doc_id = F.col("doc")[id_col]
+    ranked = rows.select(F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "row").alias("rank"), F.col("doc")[text_col].alias("text"))
+    prints = fingerprints(ranked, "rank", "text", shingle_words).groupBy("fingerprint").agg(F.min("rank").alias("rank")).checkpoint()
+    distinct = prints.select(F.col("rank.row").alias("node"), "fingerprint", "rank")
+    labels = star_components(near_duplicate_links(distinct.select("node", "fingerprint"), max_bits))
+    kept = distinct.join(labels, "node", "left").groupBy(F.coalesce("label", "node")).agg(F.min("rank").alias("rank"))
+    return rows.join(kept.select("rank.row"), "row", "left_semi").select("doc.*")

@@ -67,10 +67,18 @@ def test_copies_odd_rows_and_extra_columns(spark):
     assert sorted(got, key=str) == sorted([(7, 3), (3, 3), (9, 3), (4, 4), (4, 4), (5, 5), (6, 5), (8, 5), (None, 3)], key=str)
     kept = drop_near_duplicates(df)
     assert kept.columns == df.columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == [3, 4, 4, 5]
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == [3, 4, 5] and kept.count() == 3
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(i, 200) for i in range(20, 24))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (3, d), (3, c + " ")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert sorted((r.text.strip(), r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, 3), (d, 3)])
+    assert drop_near_duplicates(kept.limit(0)).count() == 0
+
+
 def test_a_large_group_of_copies_is_one_component(spark):
     text = prose(5, 50)
     df = spark.range(3000).selectExpr("id as doc_id", f"if(id % 3 = 0, '{text}', concat('{text} ', id)) as text")
