@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, Str
 
 from feedmerge.llm.url_templates import host_and_path
 from feedmerge.sinks.shipping import ship_packages
+from feedmerge.sinks.workspace import ensure_checkpoint_dir
 
 #: Elements whose text no reader sees as text.
 HIDDEN = frozenset("head script style noscript template iframe object svg canvas select option button textarea".split())
@@ -39,6 +40,8 @@ INLINE = frozenset(
     "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+#: Paths sampled for each range of a large host, about.
+SAMPLED = 50
 
 PAGE = StructType([
     StructField("texts", ArrayType(StringType())), StructField("places", ArrayType(IntegerType())),
@@ -168,17 +171,42 @@ def _compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         yield pd.Series(out, dtype="object")
 
 
+def _ranges(pages: DataFrame, host: Column, path: Column, most_hosts: int, pages_per_block: int) -> DataFrame:
+    """``(_big, _cuts, _lasts)`` of hosts so large that one task should not sort them whole.
+
+    ``_cuts`` are the paths at which a new range of the host's sorted paths begins, ``_lasts`` the
+    last path of each range.  Only hosts with more than one in ``most_hosts`` of all pages are
+    cut, so their list is bounded.  A sample places the cuts; results don't depend on where they are.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    urls = pages.select(host.alias("_big"), path.alias("_at"))
+    most = max(pages_per_block, urls.count() // most_hosts)
+    sizes = urls.groupBy("_big").agg(F.ceil(F.count("*") / most).cast("int").alias("_parts")).filter("_parts > 1")
+    sample = urls.join(F.broadcast(sizes), "_big").filter(F.pmod(F.xxhash64("_at"), F.lit(most)) < SAMPLED)
+    paths = sample.groupBy("_big", "_parts").agg(F.sort_array(F.collect_set("_at")).alias("_paths"))
+    cuts = F.transform(F.sequence(F.lit(1), F.col("_parts") - 1), lambda i: F.get("_paths", F.floor(i * F.size("_paths") / F.col("_parts")).cast("int")))
+    large = paths.select("_big", F.array_distinct(cuts).alias("_cuts")).checkpoint()
+    ends = urls.join(F.broadcast(large), "_big").groupBy("_big", _range_of(F.col("_at")).alias("_block")).agg(F.max("_at").alias("_last"))
+    return large.join(ends.groupBy("_big").agg(F.collect_list("_last").alias("_lasts")), "_big")
+
+
+def _range_of(path: Column) -> Column:
+    return F.size(F.filter(F.coalesce("_cuts", F.array().cast("array<string>")), lambda cut: cut <= path))
+
+
 def _block(pages: DataFrame, host: Column, path: Column, most_hosts: int, pages_per_block: int) -> DataFrame:
-    """``pages`` with ``_block``: parts of hosts so large that one task should not sort them whole.
+    """``pages`` with ``_blocks``: the range of its host that a page is in, and those it visits.
 
-    Only hosts with more than one in ``most_hosts`` of all pages are cut, so their list is bounded.
+    Pages at the edge of a range visit the range beside it, so every page there meets its neighbour.
     """
-    sizes = pages.groupBy(host.alias("_big")).agg(F.count("*").alias("_n"))
-    total = pages.count()
-    most = max(pages_per_block, total // most_hosts)
-    large = sizes.filter(F.col("_n") > most).withColumn("_parts", F.ceil(F.col("_n") / most))
-    return pages.join(F.broadcast(large), host == F.col("_big"), "left").withColumn(
-        "_block", F.coalesce(F.pmod(F.xxhash64(path), "_parts"), F.lit(0))).drop("_big", "_n", "_parts")
+    def place(block: Column, guest: bool) -> Column:
+        return F.struct(block.alias("_block"), F.lit(guest).alias("_guest"))
+
+    own = _range_of(path)
+    blocks = F.array(
+        place(own, False), F.when(F.array_contains("_cuts", path), place(own - 1, True)), F.when(F.array_contains("_lasts", path), place(own + 1, True)))
+    ranges = _ranges(pages, host, path, most_hosts, pages_per_block)
+    return pages.join(F.broadcast(ranges), host == F.col("_big"), "left").withColumn("_blocks", F.array_compact(blocks)).drop("_big", "_cuts", "_lasts")
 
 
 def extract_text(
@@ -189,18 +217,20 @@ def extract_text(
 
     Every row gives a row, repeated ones too.  NULL and empty pages, and pages of template only,
     give an empty text.  A page alone on its host, or without a host, keeps every line that its
-    markup does not mark as template.  A very large host is compared within parts of it.
+    markup does not mark as template.  Very large hosts are sorted in ranges, with the same result.
     """
     ship_packages(pages.sparkSession, "feedmerge")
     host, path = host_and_path(F.col("_url"))
     slim = pages.select(F.struct(*keep).alias("_keep"), F.col(url_col).alias("_url"), F.col(html_col).alias("_html"))
     blocks = _block(slim, host, path, most_hosts, pages_per_block)
-    read = blocks.select("_keep", "_block", host.alias("_host"), path.alias("_path"), _read_page("_html").alias("_page"))
+    read = blocks.select("_keep", "_blocks", host.alias("_host"), path.alias("_path"), _read_page("_html").alias("_page"))
+    texts = F.when(~F.col("_guest"), F.col("_page.texts"))  # a visitor is only compared with
+    read = read.select("*", F.inline_outer("_blocks")).withColumn("_texts", texts)
     near = Window.partitionBy("_host", "_block").orderBy("_path", F.xxhash64("_page.keys"))
     sited = F.col("_host") != ""
-    paired = read.select("_keep", "_path", "_page", *[
+    paired = read.select("_keep", "_path", "_page", "_texts", "_guest", *[
         F.when(sited, move(c).over(near)).alias(f"_{name}_{side}")
         for side, move in (("before", F.lag), ("after", F.lead)) for name, c in (("path", "_path"), ("keys", "_page.keys"))
-    ])
-    text = _compare("_page.texts", "_page.places", "_page.fixed", "_page.keys", "_path", "_path_before", "_path_after", "_keys_before", "_keys_after")
+    ]).filter(~F.col("_guest"))
+    text = _compare("_texts", "_page.places", "_page.fixed", "_page.keys", "_path", "_path_before", "_path_after", "_keys_before", "_keys_after")
     return paired.select("_keep.*", text.alias("text"))

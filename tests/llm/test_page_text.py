@@ -27,10 +27,10 @@ def test_lines_shared_with_the_nearest_page_go(spark):
         side = f"{'News' if i < 6 else 'Sport'} desk"
         return page(f"<div>Site name</div><div>{side}</div>" + "".join(f"<div>{t}</div>" for t in texts[i]) + "<div>All rights reserved</div>")
     rows = [(i, f"http://a.com/{'news' if i < 6 else 'sport'}/{i}", body(i)) for i in range(12)] + [(20, "http://alone.com/", body(1))]
-    for block in (1000, 4):  # the host whole, and cut into parts
+    for block in (1000, 4, 1):  # the host whole, and cut into ranges
         got = rows_by(extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"), pages_per_block=block), "page_id")
         paired = [i for i in range(12) if got[i].text == "\n".join(texts[i])]
-        assert len(paired) == 12 if block == 1000 else len(paired) >= 6
+        assert len(paired) == 12 and len(got) == 13
         assert got[20].text.startswith("Site name\nNews desk")
 
 
