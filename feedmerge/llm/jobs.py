@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedmerge.llm.decontamination import contained_items
 from feedmerge.llm.labelled import in_fold
 from feedmerge.llm.language_id import fit_languages, identify_language
+from feedmerge.llm.license_notices import scan_licenses
 from feedmerge.llm.line_spread import drop_widespread_lines
 from feedmerge.llm.mixing import mixing_rates
 from feedmerge.llm.near_duplicates import near_duplicates
@@ -29,6 +30,9 @@ RECORD_BYTES = 16
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+#: Licences that a document may carry as a bare phrase, which is reported apart.
+BASE_LICENSES = ("cc-by", "gpl", "reserved")
+
 #: Shares of the tokens of a mixed corpus, by the domains of ``labelled_domains``.
 MIX = {"clean": 0.97, "rough": 0.03, "toxic": 0.0}
 
@@ -107,3 +111,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     known = docs.filter(~held_out)
     found = identify_language(docs.select("doc_id", "text"), fit_languages(docs, known.select("doc_id", "lang")))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in every document, and where the bare phrases of ``BASE_LICENSES`` stand."""
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x["label"]))), ",")
+
+    scanned = scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    named = scanned.withColumn("base", F.filter("licenses", lambda x: x["label"].isin(*BASE_LICENSES)))
+    return named.select(
+        "doc_id", "n_words", F.size("base").cast("bigint").alias("n_base"), F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"), labels(F.col("base")).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"))
