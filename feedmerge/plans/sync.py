@@ -1,39 +1,43 @@
 """The sync: land a batch of changed records, stage it as text, merge it into the targets, log.
 
-Targets live in buckets (``BucketedTable``) and outlive a run: the next run starts from what
-the one before wrote.  A run records each finished step in its folder, so a run that stopped
-goes on where it stopped, and a merge is visible only once it is complete.  Children (stages,
-activities, dimensions) merge before the records that point to them.
+Targets live in buckets (``TargetTables``) and outlive a run: the next run starts from what
+the one before wrote.  All entities of a run are staged in one write and merged in one, and
+become visible with one commit, so no record is seen before the ones it points to.  A run
+notes each finished step in its folder, so a run that stopped goes on where it stopped.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmerge.functions import default_mark, instant, jstr
 from feedmerge.functions.instants import AUDIT_ZONE
 from feedmerge.operators import check_pairing, latest_per_key
-from feedmerge.operators.conform import batch_presence, leaf_value
-from feedmerge.operators.flatten import leaf_paths, staging_name
+from feedmerge.operators.conform import has_leaf
+from feedmerge.operators.flatten import leaf_paths, leaf_texts, staging_name
 from feedmerge.operators.sequence import group_sequence
 from feedmerge.plans.common import (
-    KEY, TARGETS, active_sources, entity_records, landing, latest_records, latest_target_row, only_active, target_keys, with_entities,
+    KEY, TARGETS, active_sources, entity_records, landing, latest_records, only_active, target_keys, with_entities,
 )
 from feedmerge.plans.facts import fact_actions, fact_batch, merge_counts_of
 from feedmerge.plans.normalize import RUN_TIME, stamp_lineage
 from feedmerge.plans.related import activity_staging_rows, latest_stage_activity, latest_stages, stage_records
 from feedmerge.plans.scan import classify_responses, completeness
 from feedmerge.sinks import append_log, new_run_dir, read_back
-from feedmerge.sinks.buckets import BucketedTable
+from feedmerge.sinks.files import list_names, read_text, write_new
+from feedmerge.sinks.targets import TargetTables
 from feedmerge.sources import DIM_ENTITIES, ENTITIES, FACT_ENTITIES, Landing, api_records
 
 #: Where a staged row was landed; of equal versions the last one landed wins.
@@ -72,49 +76,74 @@ def staging_columns(paths: Sequence[Sequence[str]], taken: Sequence[str]) -> dic
     return names
 
 
-def staged_rows(records: DataFrame, entity: str, tenants: DataFrame, run_time: str) -> DataFrame:
-    """Records of one entity as staging text.
+def staged_rows(records: DataFrame, tenants: DataFrame, run_time: str) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Records of all entities as staging text in the struct ``fields``, and the names of each entity's fields.
 
-    Columns follow the data: every leaf path, named with '_'.  The entity's listed paths are ''
+    Fields follow the data: every leaf path, named with '_'.  An entity's listed paths are ''
     for a source whose whole batch lacks them, its blanked paths are '' wherever the source's
-    batch has them; country, source and creation_dtm are stamped.  Identical rows collapse to
-    one that remembers its latest landing (``_page_id``, ``_position``).
+    batch has them; country and creation_dtm are stamped.  Identical rows collapse to one that
+    remembers its latest landing (``_page_id``, ``_position``).
     """
-    spec = ENTITIES[entity]
-    conform = {staging_name(p): p.split(".") for p in spec.conform_paths}
-    blank = {staging_name(p): p.split(".") for p in spec.blank_paths}
-    listed = [*conform.values(), *blank.values()]
-    paths = {("id",), *map(tuple, leaf_paths(records))}  # an empty batch has its key, too
-    plain = staging_columns([p for p in paths if list(p) not in listed], [*conform, *blank, "country", "source", "creation_dtm"])
-    cols = {name: leaf_value("rec", path) for name, path in plain.items()}
-    for name, path in conform.items():
-        cols[name] = F.when(F.col(f"_has_{name}") == 1, leaf_value("rec", path)).otherwise(F.lit(""))
-    for name in blank:
-        cols[name] = F.when(F.col(f"_has_{name}") == 1, F.lit(""))
-    if listed:
-        records = records.join(F.broadcast(batch_presence(records, {**conform, **blank})), "source", "left")
-    wide = records.select(
-        "source", F.col("page_id").alias("_page_id"), F.col("position").alias("_position"), *[c.cast("string").alias(n) for n, c in sorted(cols.items())])
-    stamped = stamp_lineage(wide, tenants, run_time)
-    data = [c for c in stamped.columns if c not in LINEAGE]
-    return stamped.groupBy(*data).agg(F.max(F.struct(*LINEAGE)).alias("_l")).select(*data, "_l._page_id", "_l._position")
-
-
-def staged_stages(links: DataFrame, tenants: DataFrame, run_time: str) -> DataFrame:
-    """Stages of active sources reached through application links, in the same layout."""
+    def listed(entity: str, kind: str) -> dict[str, tuple[str, ...]]:
+        return {staging_name(p): tuple(p.split(".")) for p in getattr(ENTITIES[entity], kind)}
+
+    conform, blank = ({e: listed(e, kind) for e in ENTITIES} for kind in ("conform_paths", "blank_paths"))
+    asked = [(e, name, path) for e in ENTITIES for name, path in {**conform[e], **blank[e]}.items()]
+    facts = {f"_has_{i}": F.max((F.col("entity") == e) & has_leaf("rec", path)) for i, (e, _, path) in enumerate(asked)}
+    found, rows = leaf_paths(records, facts=facts)
+    asked = [(i, *a) for i, a in enumerate(asked) if a[0] in found]
+
+    read, texts = leaf_texts("rec", {("id",), *(p for paths in found.values() for p in paths if p), *(path for *_, path in asked)})
+    sources: dict[str, dict[tuple[str, ...], list[str]]] = {}  # by field: the path to read, for which entities
+    columns: dict[str, list[str]] = {}
+    spelled: dict[str, str] = {}
+    for e, paths in found.items():
+        own = {**conform[e], **blank[e]}
+        plain = staging_columns([p for p in paths if p and p != ("id",) and p not in own.values()], [*own, "id", "country", "source", "creation_dtm"])
+        for name, path in plain.items():
+            sources.setdefault(spelled.setdefault(name.lower(), name), {}).setdefault(tuple(path), []).append(e)
+        columns[e] = sorted([*plain, *own, "country", "creation_dtm"])
+
+    def of(entities: Sequence[str], value: Column) -> Column:
+        return value if len(entities) == len(found) else F.when(F.col("entity").isin(entities), value)
+
+    fields = {name: [of(es, texts[path]) for path, es in paths.items()] for name, paths in sources.items()}
+    for i, e, name, path in asked:
+        here = F.col("source").isin([r["source"] for r in rows if r["entity"] == e and r[f"_has_{i}"]])
+        value = F.when(here, texts[path]).otherwise("") if name in conform[e] else F.when(here, "")
+        fields.setdefault(spelled.setdefault(name.lower(), name), []).append(of([e], value))
+    kept = ["entity", "source", F.col("page_id").alias("_page_id"), F.col("position").alias("_position"), "rec",
+            F.when(F.col("entity").isin(*FACT_ENTITIES), F.col("updated_at")).alias("updated_at_instant")]
+    stamped = stamp_lineage(records.select(*kept, F.try_variant_get("rec", F.lit("$"), read).alias("_read")), tenants, run_time)
+    texted = stamped.select(
+        "entity", "source", texts["id",].alias("id"), "updated_at_instant", *LINEAGE,
+        F.struct("country", "creation_dtm", *[F.coalesce(*c).alias(n) for n, c in sorted(fields.items())]).alias("fields"))
+    data = [c for c in texted.columns if c not in LINEAGE]
+    return texted.groupBy(*data).agg(F.max(F.struct(*LINEAGE)).alias("_l")).select(*data, "_l.*"), columns
+
+
+def staged_link_rows(rows: DataFrame, entity: str, page_id: Column) -> tuple[DataFrame, list[str]]:
+    """Rows reached through links in the same layout."""
+    names = [c for c in rows.columns if c not in ("id", "source", "response_id")]
+    return rows.select(
+        F.lit(entity).alias("entity"), "source", "id", F.lit(None).cast("timestamp").alias("updated_at_instant"),
+        page_id.alias("_page_id"), F.lit(0).alias("_position"), F.struct(*names).alias("fields")), sorted(names)
+
+
+def staged_stages(links: DataFrame, tenants: DataFrame, run_time: str) -> tuple[DataFrame, list[str]]:
+    """Stages of active sources reached through application links."""
     stages = stamp_lineage(latest_stages(only_active(stage_records(links), tenants)), tenants, run_time)
-    return stages.select(
+    return staged_link_rows(stages.select(
         F.col("stage_id").alias("id"), F.lit("stages").alias("type"), F.col("name").alias("attributes_name"),
         F.col("stage_type").alias("attributes_stage_type"), F.col("row_order").cast("string").alias("attributes_row_order"),
-        F.col("job_id").alias("relationships_job_data_id"), "country", "source", "creation_dtm",
-        F.col("response_id").alias("_page_id"), F.lit(0).alias("_position"),
-    )
+        F.col("job_id").alias("relationships_job_data_id"), "country", "source", "creation_dtm", "response_id",
+    ), "stages", F.col("response_id"))
 
 
-def staged_activities(links: DataFrame, tenants: DataFrame, run_time: str) -> DataFrame:
-    """Each candidate's latest stage activity, in the same layout."""
+def staged_activities(links: DataFrame, tenants: DataFrame, run_time: str) -> tuple[DataFrame, list[str]]:
+    """Each candidate's latest stage activity."""
     rows = activity_staging_rows(latest_stage_activity(links, tenants), tenants, run_time)
-    return rows.withColumns({"_page_id": F.lit(0).cast("bigint"), "_position": F.lit(0)})
+    return staged_link_rows(rows, "activities", F.lit(0).cast("bigint"))
 
 
 # ---------------------------------------------------------------- one run
@@ -144,75 +173,69 @@ class SyncRun:
         self.run_id = os.path.basename(self.run_dir)
         self.targets = self.targets or f"{self.run_dir}/targets"
         self.log = self.log or f"{self.run_dir}/log"
+        self.tables = TargetTables(self.spark, self.targets, self.bases)
         self.failed: dict[str, str] = {}
 
     # Steps that a restarted run finds done.
 
-    def _step(self, name: str, write: Callable[[str], None]) -> str:
-        """Folder of a step's output, written unless an earlier attempt of this run completed it."""
-        steps = read_back(self.spark, f"{self.run_dir}/steps", "name string, folder string")
-        done = steps.filter(F.col("name") == name).first()
-        if done:
-            return done["folder"]
-        folder = f"{self.run_dir}/{name}-{uuid.uuid4().hex[:8]}"
-        write(folder)
-        self.spark.createDataFrame([(name, folder)], steps.schema).write.mode("append").parquet(f"{self.run_dir}/steps")
-        return folder
-
-    # What to merge.
+    def _step(self, name: str, write: Callable[[str], dict]) -> dict:
+        """What a step noted about its output, written unless an earlier attempt of this run completed it."""
+        mark = f"{self.run_dir}/steps/{name}.json"
+        if f"{name}.json" not in list_names(self.spark, f"{self.run_dir}/steps"):
+            folder = f"{self.run_dir}/{name}-{uuid.uuid4().hex[:8]}"
+            write_new(self.spark, mark, json.dumps({"folder": folder, **write(folder)}))
+        return json.loads(read_text(self.spark, mark))
 
-    def table(self, entity: str) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.targets}/{entity}")
+    @cached_property
+    def start(self) -> int:
+        """Number of the newest commit when this run began."""
+        return self._step("start", lambda _: {"commit": self.tables.number()})["commit"]
 
-    def base(self, entity: str) -> DataFrame | None:
-        """Rows of the earlier target, one per key, with the greatest instant any copy of the key has."""
-        if entity not in self.bases:
-            return None
-        rows = self.bases[entity]
-        times = instant("attributes_updated_at") if "attributes_updated_at" in rows.columns else F.lit(None).cast("timestamp")
-        newest = rows.groupBy(F.col("source").alias("_s"), F.col("id").alias("_i")).agg(F.max(times).alias("updated_at_instant"))
-        one = latest_target_row(rows)
-        return one.join(newest, one["source"].eqNullSafe(F.col("_s")) & one["id"].eqNullSafe(F.col("_i"))).drop("_s", "_i")
+    # What to merge.
 
     def marks(self) -> DataFrame:
-        """Per fact entity and source, the greatest instant of the target as this run found it."""
-        parts = []
-        for e in self.entities:
-            if e in FACT_ENTITIES:
-                if self.table(e).commit() is None and e in self.bases:
-                    rows = self.bases[e].select("source", instant("attributes_updated_at").alias("at"))
-                else:
-                    rows = self.table(e).read().select("source", F.col("updated_at_instant").alias("at"))
-                parts.append(rows.groupBy("source").agg(F.max("at").alias("_mark")).select(F.lit(e).alias("entity"), "source", "_mark"))
-        marks = self.spark.createDataFrame([], "entity string, source string, _mark timestamp")
-        for p in parts:
-            marks = marks.unionByName(p)
-        return marks
+        """Per fact entity and source, the greatest instant of the target as this run finds it."""
+        return self.tables.marks([e for e in self.entities if e in FACT_ENTITIES])
 
     @cached_property
     def batch(self) -> DataFrame:
         """Records to merge: dimensions whole, facts at or after their mark.  Pages are parsed once, here."""
         wanted = [e for e in self.entities if e in ENTITIES]
 
-        def write(folder: str) -> None:
+        def write(folder: str) -> dict:
             records = only_active(entity_records(self.pages, wanted), self.tenants).join(F.broadcast(self.marks()), ["entity", "source"], "left")
             changed = ~F.col("entity").isin(*FACT_ENTITIES) | (F.col("updated_at") >= F.coalesce("_mark", default_mark()))
             rows = records.filter(changed).select("entity", "source", "id", "updated_at", "page_id", "position", "rec")
             rows.write.partitionBy("entity").parquet(folder)
+            return {}
 
         schema = "source string, id string, updated_at timestamp, page_id bigint, position int, rec variant, entity string"
-        return read_back(self.spark, self._step("batch", write), schema)
+        return read_back(self.spark, self._step("batch", write)["folder"], schema)
+
+    @cached_property
+    def _staging(self) -> tuple[DataFrame, dict[str, list[str]]]:
+        """All entities' batches as text, written to the staging area by entity and source, with each one's columns."""
+        def write(folder: str) -> dict:
+            parts, columns = [], {}
+            if {*self.entities} & {*ENTITIES}:
+                rows, columns = staged_rows(self.batch, self.tenants, self.run_time)
+                parts.append(rows)
+            for entity, staged in (("stages", staged_stages), ("activities", staged_activities)):
+                if entity in self.entities:
+                    rows, columns[entity] = staged(self.links, self.tenants, self.run_time)
+                    parts.append(rows)
+            rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+            rows.write.partitionBy("entity", "source").parquet(folder)
+            return {"columns": columns, "schema": rows.schema.json()}
+
+        noted = self._step("staging", write)
+        return read_back(self.spark, noted["folder"], StructType.fromJson(json.loads(noted["schema"]))), noted["columns"]
 
     def staged(self, entity: str) -> DataFrame:
-        """The entity's batch as text, written to the staging area partitioned by source."""
-        if entity == "stages":
-            rows = staged_stages(self.links, self.tenants, self.run_time)
-        elif entity == "activities":
-            rows = staged_activities(self.links, self.tenants, self.run_time)
-        else:
-            rows = staged_rows(self.batch.filter(F.col("entity") == entity), entity, self.tenants, self.run_time)
-        folder = self._step(f"staging/api_{entity}", lambda f: rows.write.partitionBy("source").parquet(f))
-        return read_back(self.spark, folder, rows.schema)
+        """The entity's batch as staged text, with where each row was landed."""
+        rows, columns = self._staging
+        names = columns.get(entity, ["country", "creation_dtm"])
+        return rows.filter(F.col("entity") == entity).select("id", "source", *[F.col(f"fields.`{c}`") for c in names], *LINEAGE)
 
     def waiting(self) -> list[tuple[str, str]]:
         """``(entity, source)`` whose newest scan misses pages or has no good response."""
@@ -221,71 +244,74 @@ class SyncRun:
             return []
         pages = self.pages.filter(F.col("entity").isin(facts)).drop("fetched_at")
         newest = completeness(classify_responses(pages)).groupBy("entity", "source").agg(F.max_by("complete", "scan_id").alias("complete"))
-        pairs = with_entities(active_sources(self.tenants).select("source"), facts)
-        late = pairs.join(newest, ["entity", "source"], "left").filter(~F.coalesce("complete", F.lit(False)))
-        return sorted((r["entity"], r["source"]) for r in late.collect())
+        complete = {(r["entity"], r["source"]) for r in newest.filter("complete").collect()}
+        sources = {r["source"] for r in active_sources(self.tenants).collect()}
+        return sorted({(e, s) for e in facts for s in sources} - complete)
 
     # Merging.
 
-    def merge(self, entity: str, hold: Sequence[str] = ()) -> None:
-        """Merge the staged batch, without the sources in ``hold``; a merge already committed stays as it is."""
-        table = self.table(entity)
-        last = table.commit()
-        if last and last["run"] == self.run_id:
-            return
-        fact = entity in FACT_ENTITIES
-        staged = self.staged(entity).filter(~F.col("source").isin(list(hold)))
-        at = instant("attributes_updated_at") if fact and "attributes_updated_at" in staged.columns else F.lit(None).cast("timestamp")
-        order = [F.col("updated_at_instant").desc_nulls_last(), *[F.col(c).desc() for c in LINEAGE]]
-        winners = latest_per_key(staged.withColumn("updated_at_instant", at), ["source", "id"], order).drop(*LINEAGE)
-        table.merge(winners, self.run_id, self.base(entity))
-
-    def actions(self, entity: str) -> DataFrame:
-        """``(entity, source, id, updated_at, action)`` of every key of the target after this run."""
-        mine = F.col("run") == self.run_id
-        return self.table(entity).read().select(
-            F.lit(entity).alias("entity"), "source", "id", F.col("updated_at_instant").alias("updated_at"),
-            F.when(mine, F.col("merge_action")).otherwise("keep").alias("action"))
+    def merge(self, entities: Sequence[str], hold: Sequence[tuple[str, str]] = ()) -> None:
+        """Merge the staged batches of ``entities`` at once, without the pairs of entity and source in ``hold``."""
+        rows, columns = self._staging
+        keep = F.col("entity").isin(list(entities))
+        for e in {e for e, _ in hold}:
+            keep &= ~((F.col("entity") == e) & F.col("source").isin([s for of, s in hold if of == e]))
+        self.tables.merge(rows.filter(keep), entities, self.run_id, columns)
 
-    def all_actions(self) -> DataFrame:
-        out = self.actions(self.entities[0])
-        for e in self.entities[1:]:
-            out = out.unionByName(self.actions(e))
-        return out
+    def actions(self, *entities: str) -> DataFrame:
+        """``(entity, source, id, updated_at, action)`` of every key of the targets after this run."""
+        mine = F.col("run") == self.run_id
+        return self.tables.read(*entities or self.entities).select(
+            "entity", "source", "id", F.col("updated_at_instant").alias("updated_at"), F.when(mine, F.col("action")).otherwise("keep").alias("action"))
 
     def run(self, stop_after: int | None = None) -> DataFrame:
-        """Merge every entity and append one log row; returns ``all_actions``.
+        """Merge every entity and append one log row; returns ``actions``.
 
-        An entity that fails does not stop the others; it is named in the log, and the error is
-        raised at the end.  ``stop_after`` ends the run after so many merges, as a crash would.
+        All entities merge together.  If that fails, each is tried alone, so that one that cannot
+        merge does not stop the others; it is named in the log, and the error is raised at the end.
+        What an earlier attempt of this run committed is not merged again.  ``stop_after`` ends the
+        run after so many entities, as a crash would.
         """
-        start = now_text()
+        begin = now_text()
         late: list[tuple[str, str]] = []
         try:
+            done = self.tables.merged(self.run_id, self.start)
             late = self.waiting()
-            for n, entity in enumerate(self.entities):
-                if n == stop_after:
-                    raise InterruptedError(f"stopped after {n} merges")
-                try:
-                    self.merge(entity, [s for e, s in late if e == entity])
-                except Exception as exc:
-                    self.failed[entity] = str(exc)
+            todo = [e for e in self.entities[:stop_after] if e not in done]
+            try:
+                if todo:
+                    self.merge(todo, late)
+            except Exception as exc:
+                for entity in todo if len(todo) > 1 else []:
+                    try:
+                        self.merge([entity], late)
+                    except Exception as why:
+                        self.failed[entity] = str(why)
+                self.failed = self.failed or ({todo[0]: str(exc)} if len(todo) == 1 else {})
+            if stop_after is not None and stop_after < len(self.entities):
+                raise InterruptedError(f"stopped after {stop_after} merges")
             if self.failed:
                 raise RuntimeError("; ".join(f"{e} failed: {why}" for e, why in self.failed.items()))
-            actions = self.all_actions()
-            message = merge_counts_of(actions, self.entities).filter(F.col("entity") == "all").first()["message"]
+            message = self.totals()[-1][-1]
         except Exception as exc:
-            append_log(self.spark, self.log, "ERROR", str(exc), start, now_text())
+            append_log(self.spark, self.log, "ERROR", str(exc), begin, now_text())
             raise
         if late:
             message = f"{message}; waiting for complete scans: {', '.join(f'{e} of {s}' for e, s in late)}"
-        append_log(self.spark, self.log, "ERROR" if late else "SUCCESS", message, start, now_text())
-        return actions
+        append_log(self.spark, self.log, "ERROR" if late else "SUCCESS", message, begin, now_text())
+        return self.actions()
+
+    def totals(self) -> list[tuple[str, int, int, str]]:
+        """``(entity, inserted, updated, message)`` for every entity and for all, as counted while merging."""
+        done = self.tables.merged(self.run_id, self.start)
+        rows = [(e, *done.get(e, (0, 0))) for e in self.entities]
+        rows.append(("all", sum(r[1] for r in rows), sum(r[2] for r in rows)))
+        return [(*r, f"Number of rows inserted: {r[1]} / Updated: {r[2]}") for r in rows]
 
     def counts(self) -> DataFrame:
         """Keys inserted, updated and kept per entity and active source, zeros included."""
         pairs = with_entities(active_sources(self.tenants).select("source"), self.entities)
-        counted = self.all_actions().groupBy("entity", "source").agg(
+        counted = self.actions().groupBy("entity", "source").agg(
             *[F.count_if(F.col("action") == a).alias(n) for a, n in (("insert", "inserted"), ("update", "updated"), ("keep", "kept"))])
         return pairs.join(counted, ["entity", "source"], "left").fillna(0, ["inserted", "updated", "kept"])
 
@@ -320,9 +346,9 @@ def sync_restart(spark: SparkSession, data_dir: str, stop_after: int = 1) -> Dat
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application batch merged into its target on (id, source)."""
     run = sync_run(landing(spark, data_dir), "upsert", ["job_application"])
-    run.merge("job_application")
-    rows = run.table("job_application").read()
-    return rows.select("id", "source", instant("attributes_updated_at").alias("updated_at"), (F.col("merge_action") != "keep").alias("from_batch"))
+    run.merge(run.entities)
+    rows = run.tables.read("job_application")
+    return rows.select("id", "source", instant("attributes_updated_at").alias("updated_at"), F.col("run").isNotNull().alias("from_batch"))
 
 
 def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +366,9 @@ def refresh_all_for(L: Landing, staged: Sequence[str], targets: Sequence[str]) -
     a target without a staged entity, fails the job with no rows.
     """
     entities = check_pairing(staged, targets)
-    return merge_counts_of(sync_run(L, "refresh_all", entities).run(), entities)
+    run = sync_run(L, "refresh_all", entities)
+    run.run()
+    return L.spark.createDataFrame(run.totals(), "entity string, inserted bigint, updated bigint, message string")
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,17 +472,27 @@ def incomplete_scan_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucketed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next landing merged into bucketed targets: each key's bucket, and whether it was rewritten."""
     run = sync_run(landing(spark, data_dir), "bucketed_targets", next_landing=True)
-    for e in run.entities:  # the earlier tables first, so that the merge finds buckets
-        base = run.base(e)
-        run.table(e).merge(base.limit(0), "first", base)
+    run.tables.merge(run._staging[0].limit(0), run.entities, "first")  # the earlier tables, so that the batch finds buckets
     run.run()
-    out = None
-    for e in run.entities:
-        rows = run.table(e).read().select(
-            F.lit(e).alias("entity"), "source", "id", F.col("updated_at_instant").alias("updated_at"), "bucket",
-            (F.col("run") == run.run_id).alias("rewritten"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    return run.tables.read(*run.entities).select(
+        "entity", "source", "id", F.col("updated_at_instant").alias("updated_at"), "bucket", F.col("merge").startswith(run.run_id).alias("rewritten"))
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two runs over successive landings merge at the same time; each key with the run its version comes from.
+
+    Both read their marks before either commits.  The one that commits second finds the other's
+    commit and merges again from there, and the newer version of a key stays.
+    """
+    L = landing(spark, data_dir)
+    root = new_run_dir(spark, "overlapping_runs")
+    runs = [sync_run(L, "overlapping_runs", next_landing=later, run_dir=f"{root}/{name}", targets=f"{root}/targets", log=f"{root}/log")
+            for name, later in (("A", False), ("B", True))]
+    for run in runs:
+        run.staged(run.entities[0])
+    with ThreadPoolExecutor(len(runs)) as both:
+        list(both.map(lambda run: run.run(), runs))
+    return runs[0].tables.read(*FACT_ENTITIES).select("entity", "source", "id", F.col("updated_at_instant").alias("updated_at"), "run")
 
 
 def watermark_catchup(spark: SparkSession, data_dir: str, chunk: int = 1000) -> DataFrame:

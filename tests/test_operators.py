@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from feedmerge.operators import check_pairing, flatten_long, latest_per_key, merge_actions, upsert
+from feedmerge.operators import check_pairing, flatten_long, latest_per_key, leaf_paths, merge_actions, upsert
 from feedmerge.operators.components import connected_components
 from feedmerge.operators.sequence import group_sequence
 from feedmerge.sources import parse_responses, explode_records
@@ -141,6 +141,22 @@ keys_st = st.lists(st.tuples(st.sampled_from(["1", "2", "3", None]), st.sampled_
                    max_size=8)
 
 
+def test_flatten_and_columns_reach_any_depth(spark):
+    nested = {"leaf": 1, "none": None}
+    for level in reversed(range(15)):
+        nested = {f"k{level}": nested, "s": level, "empty": {}}
+    mixed = [{"a": {"b": 1}}, {"a": 2}, {"a": None}]
+    rows = [("deep", "s", json.dumps(nested)), *[("mixed", "s", json.dumps(m)) for m in mixed]]
+    df = spark.createDataFrame(rows, "entity string, source string, j string").select("entity", "source", F.parse_json("j").alias("rec"))
+    flat = {(r["entity"], r["path"]): r["value"] for r in flatten_long(df, ["entity"]).collect()}
+    deepest = tuple(f"k{n}" for n in range(15))
+    assert flat["deep", ".".join([*deepest, "leaf"])] == "1" and flat["deep", ".".join([*deepest[:12], "empty"])] == "{}"
+    assert len([p for e, p in flat if e == "deep"]) == 32
+    paths, _ = leaf_paths(df)
+    assert set(paths["deep"]) == {tuple(p.split(".")) for e, p in flat if e == "deep"}
+    assert paths["mixed"] == [("a",), ("a", "b")]
+
+
 @settings(max_examples=10, deadline=None)
 @given(keys_st, keys_st)
 def test_upsert_properties(spark, target_rows, batch_rows):

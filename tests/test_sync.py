@@ -10,6 +10,7 @@ from feedmerge.plans import sync
 from feedmerge.plans.common import landing
 from feedmerge.plans.facts import fact_actions, merge_counts_of
 from feedmerge.plans.sync import LOADS, sync_run
+from feedmerge.sinks.targets import TargetTables
 from feedmerge.sinks.workspace import workspace_root
 
 
@@ -64,7 +65,7 @@ def test_merge_takes_the_whole_row_and_keeps_the_greatest_instant(spark, tmp_pat
         ])
     run = sync_run(landing(spark, feed), "test-whole-row", ["candidate"])
     run.run()
-    got = state(run.table("candidate").read(), "attributes_phone", "attributes_email", "updated_at_instant")
+    got = state(run.tables.read("candidate"), "attributes_phone", "attributes_email", "updated_at_instant")
     assert set(got) == {("007", "1"), ("007", "2"), ("007", "3")}  # the source stays text
     assert got["007", "1"][:2] == (None, None)  # no record of the batch has an email
     assert got["007", "2"][1] == "newer" and got["007", "2"][2].month == 3
@@ -82,7 +83,7 @@ def test_names_that_would_collide_keep_their_values(spark, tmp_path):
     twins = {"id": "1", "attributes": {"updated-at": "2024-05-01T00:00:00Z", "cover-letter": "a", "cover_letter": "b", "Cover-Letter": "c"}}
     run = sync_run(landing(spark, write_feed(spark, tmp_path, [page(1, "s1", "candidate", body([twins]))])), "test-names", ["candidate"])
     run.run()
-    row = run.table("candidate").read().first().asDict()
+    row = run.tables.read("candidate").first().asDict()
     assert sorted(v for k, v in row.items() if "cover_letter" in k.lower()) == ["a", "b", "c"]
 
 
@@ -116,34 +117,106 @@ def test_a_failing_entity_does_not_stop_the_others(spark, tmp_path, monkeypatch)
     run = sync_run(L, "test-failing", ("candidate", "job"))
     whole = type(run).merge
 
-    def merge(self, entity, hold=()):
-        if entity == "candidate":
+    def merge(self, entities, hold=()):
+        if "candidate" in entities:
             raise OSError("disk full")
-        whole(self, entity, hold)
+        whole(self, entities, hold)
 
     monkeypatch.setattr(type(run), "merge", merge)
     with pytest.raises(RuntimeError, match="candidate failed: disk full"):
         run.run()
-    assert run.table("job").read().count() == 1 and "disk full" in log_of(spark, run)[0][1]
+    assert run.tables.read("job").count() == 1 and "disk full" in log_of(spark, run)[0][1]
+
+
+def stored(ids, at="2024-01-01T00:00:00Z"):
+    return [{"id": str(i), "source": "s1", "attributes_updated_at": at, "creation_dtm": "1"} for i in ids]
 
 
 def test_a_small_batch_rewrites_one_bucket(spark, tmp_path):
-    stored = [{"id": str(i), "source": "s1", "attributes_updated_at": "2024-01-01T00:00:00Z", "creation_dtm": "1"} for i in range(200)]
     pages = [page(1, "s1", "job", body([record("17")]))]
-    L = landing(spark, write_feed(spark, tmp_path, [], pages, job=stored))
+    L = landing(spark, write_feed(spark, tmp_path, [], pages, job=stored(range(200))))
     first = sync_run(L, "test-buckets-1", ["job"])
     first.run()
-    before = first.table("job").commit()["folders"]
+    before = first.tables.buckets("job")
     second = sync_run(L, "test-buckets-2", ["job"], next_landing=True, targets=first.targets)
     second.run()
-    after = second.table("job").commit()["folders"]
-    assert len(before) == 16 and sum(before[b] != after[b] for b in before) == 1
-    rows = second.table("job").read()
-    assert rows.count() == 200 and rows.filter("bucket <> pmod(xxhash64(source, id), 16)").count() == 0
+    after = second.tables.buckets("job")
+    assert len(before) > 1 and set(before) == set(after) and sum(before[b] != after[b] for b in before) == 1
+    rows = second.tables.read("job")
+    assert rows.count() == 200 and rows.filter(f"bucket <> pmod(xxhash64(source, id), {len(before)})").count() == 0
     bucketed = sync.bucketed_targets(spark, str(tmp_path)).filter("entity = 'job'")
     assert bucketed.filter("rewritten").select("bucket").distinct().count() == 1
 
 
+def batch_of(spark, ids, at="2024-05-01 00:00:00", page_id=1, entity="job", **fields):
+    """A made-up staged batch of one source."""
+    fields = {"creation_dtm": "2", **fields}
+    texts = ", ".join(f"'{k}', '{v}'" for k, v in fields.items())
+    return spark.createDataFrame([(str(i),) for i in ids], "id string").selectExpr(
+        f"'{entity}' as entity", "'s1' as source", "id", f"timestamp'{at}' as updated_at_instant", f"{page_id}L as _page_id", "0 as _position",
+        f"named_struct({texts}) as fields")
+
+
+def test_a_growing_target_gets_more_buckets(spark, tmp_path):
+    tables = TargetTables(spark, str(tmp_path / "t"), bucket_rows=100)
+    for n, upto in enumerate((150, 400, 1500)):
+        tables.merge(batch_of(spark, range(upto), page_id=n), ["job"], f"run-{n}")
+        rows = tables.read("job")
+        assert {int(r["id"]) for r in rows.collect()} == set(range(upto))
+        sizes = [r["count"] for r in rows.groupBy("bucket").count().collect()]
+        assert max(sizes) <= 100 and len(sizes) == len(tables.buckets("job"))
+        # A row is found in the bucket that its key names.
+        assert rows.filter(f"bucket <> pmod(xxhash64(source, id), {len(sizes)})").count() == 0
+
+
+def test_counts_and_marks_are_known_from_the_merges(spark, tmp_path):
+    tables = TargetTables(spark, str(tmp_path / "t"))
+    tables.merge(batch_of(spark, range(10)), ["job", "candidate"], "one")
+    tables.merge(batch_of(spark, range(5, 12), "2024-06-01 00:00:00", 2), ["job"], "two")
+    assert tables.merged("one") == {"job": [10, 0], "candidate": [0, 0]} and tables.merged("two") == {"job": [2, 5]}
+    scanned = tables.read("job").groupBy("entity", "source").agg(F.max("updated_at_instant").alias("_mark"))
+    assert tables.marks(["job", "candidate"]).collect() == scanned.collect()
+
+
+def test_a_merge_that_another_one_overtakes_starts_over(spark, tmp_path, monkeypatch):
+    tables, other = (TargetTables(spark, str(tmp_path / "t")) for _ in range(2))
+    tables.merge(batch_of(spark, range(4)), ["job"], "first")
+    write, overtaken = TargetTables._merged_tables, []
+
+    def merge_slowly(self, *args):
+        done = write(self, *args)
+        if self is tables and not overtaken:  # the other run commits between this one's write and its commit
+            overtaken.append(True)
+            other.merge(batch_of(spark, [1, 2, 9], "2024-07-01 00:00:00", 3), ["job"], "newer")
+        return done
+
+    monkeypatch.setattr(TargetTables, "_merged_tables", merge_slowly)
+    tables.merge(batch_of(spark, [2, 3, 8], "2024-06-01 00:00:00", 2), ["job"], "older")
+    assert overtaken and tables.number() == 3
+    assert {r["id"]: r["run"] for r in tables.read("job").collect()} == {
+        "0": "first", "1": "newer", "2": "newer", "3": "older", "8": "older", "9": "newer"}
+
+
+def test_overlapping_runs_keep_the_newer_version(spark, tmp_path):
+    first = [page(1, "s1", "job", body([record("1"), record("2", "2024-05-03T00:00:00Z"), record("3")]))]
+    later = [page(2, "s1", "job", body([record("2", "2024-05-02T00:00:00Z"), record("3"), record("4")]))]
+    feed = write_feed(spark, tmp_path, first, later, job=stored([0, 1]))
+    got = {r["id"]: r["run"] for r in sync.overlapping_runs(spark, feed).collect()}
+    assert got == {"0": None, "1": "A", "2": "A", "3": "B", "4": "B"}
+
+
+def test_a_load_takes_few_spark_jobs(spark, data_root):
+    def jobs():
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    L = landing(spark, os.path.join(data_root, "odd"))
+    before = jobs()
+    sync_run(L, "test-jobs").run()
+    facts = jobs()
+    sync_run(L, "test-jobs", LOADS["FULL"], wait=True).run()
+    assert facts - before <= 25 and jobs() - facts <= 60
+
+
 def test_runs_by_load_type_start_from_the_run_before(spark, data_root):
     got = {(r["run"], r["entity"], r["source"]): r for r in sync.scheduled_runs(spark, os.path.join(data_root, "sf0.001")).collect()}
     assert {e for n, e, _ in got if n == 1} == set(LOADS["DIM"]) and {e for n, e, _ in got if n == 3} == set(LOADS["FULL"])
