@@ -53,6 +53,11 @@ def _cut(samples: list, goal: float) -> list[tuple[int, int]]:
     return cuts
 
 
+def _next(group: int, tie: int) -> tuple[int, int]:
+    """The smallest key behind this one."""
+    return (group, tie + 1) if tie < (1 << 63) - 1 else (group + 1, FIRST) if group < (1 << 63) - 1 else (group, tie)
+
+
 def shard_by_bytes(
     rows: DataFrame, shards: int, group: Column, size: Column, tie: Column, ranges_per_shard: int = 64, samples_per_range: int = 16,
 ) -> DataFrame:
@@ -60,7 +65,7 @@ def shard_by_bytes(
 
     ``group`` is a value whose rows belong together, ``size`` the bytes of a row and ``tie``
     tells the rows of a group apart.  NULLs in them count as a value or as size 0.  Rows alike in
-    all three are interchangeable and stay in one range.  The driver holds about
+    all three are interchangeable: one task places them, in as many shards as their bytes fill.  The driver holds about
     ``shards * ranges_per_shard * samples_per_range`` sampled keys, whatever the input's size.
     An existing column named ``shard`` or ``slot`` is replaced; an empty table stays empty.
     """
@@ -85,12 +90,15 @@ def shard_by_bytes(
         splitters = sorted({*splitters, *(cut for found in by_range.values() for cut in _cut(found, samples_per_range))})
         place = _range_of(splitters, F.col("_group"), F.col("_tie"))
         totals = keys.groupBy(place.alias("r")).agg(
-            F.sum("_size").alias("bytes"), F.count("*").alias("n"), F.max("_size").alias("most"),
+            F.sum("_size").alias("bytes"), F.count("*").alias("n"),
             F.min(F.struct("_group", "_tie")).alias("low"), F.max(F.struct("_group", "_tie")).alias("high")).orderBy("r").collect()
-        overfull = [t.r for t in totals if t.bytes - t.most > 3 * goal and t.low != t.high]
+        overfull = [t.r for t in totals if t.bytes > 3 * goal and t.low != t.high]
         draw += 1
         if not overfull:
             break
+        # A key that fills a range by itself gets one of its own; there are at most as many as ranges.
+        heavy = keys.filter(place.isin(overfull)).groupBy("_group", "_tie").agg(F.sum("_size").alias("bytes")).filter(F.col("bytes") > goal)
+        splitters = sorted({*splitters, *(key for h in heavy.collect() for key in ((h._group, h._tie), _next(h._group, h._tie)))})
 
     own = {t.r: t for t in totals}
     bytes_before, rows_before = [0], [0]
@@ -101,10 +109,12 @@ def shard_by_bytes(
     ranged = keyed.withColumn("_range", place).withColumns({
         "_end": F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, 0)), "_n": F.row_number().over(order) - 1,
     })
-    # A text's rows in a range go where their middle byte falls.
+    # A text's rows in a range go where their middle byte falls; rows that fill a range alike go one by one.
     copies = Window.partitionBy("_range", "_group")
-    middle = F.element_at(_numbers(bytes_before), F.col("_range") + 1) + (
-        F.min(F.col("_end") - F.col("_size")).over(copies) + F.max("_end").over(copies)) / 2
+    alike = [t.r for t in totals if t.low == t.high and t.bytes > 3 * goal]
+    begin, end = F.col("_end") - F.col("_size"), F.col("_end")
+    middle = F.element_at(_numbers(bytes_before), F.col("_range") + 1) + F.when(F.col("_range").isin(alike), begin + end).otherwise(
+        F.min(begin).over(copies) + F.max(end).over(copies)) / 2
     placed = ranged.withColumns({
         "shard": F.least(F.lit(shards - 1), F.floor(middle * shards / max(1, total))).cast("int"),
         "_n": F.element_at(_numbers(rows_before), F.col("_range") + 1) + F.col("_n"),

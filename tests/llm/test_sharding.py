@@ -1,3 +1,4 @@
+import pytest
 from helpers import prose
 from pyspark.sql import functions as F
 
@@ -33,3 +34,14 @@ def test_few_repeated_and_no_rows(spark):
     out = shard(df, 4)
     assert out.columns == ["doc_id", "text", "shard", "slot"] and out.count() == 3
     assert shard(df.limit(0), 4).count() == 0
+
+
+@pytest.mark.parametrize("copies", [2, 30, 50, 5000])
+def test_one_row_repeated_many_times(spark, copies):
+    rows = [(i, prose(i, 20 + i % 200)) for i in range(1500)] + [(7, prose(7, 150))] * copies
+    df = spark.createDataFrame(rows, "doc_id int, text string")
+    placed = shard_by_bytes(df, 10, F.col("text"), F.length("text"), F.col("doc_id"))
+    shards = placed.groupBy("shard").agg(F.sum(F.length("text")).alias("bytes"), F.count("*").alias("n"), F.min("slot"), F.max("slot"), F.count_distinct("slot")).collect()
+    assert len(shards) == 10 and sum(r.n for r in shards) == len(rows)
+    assert all(tuple(r)[2:] == (r.n, 0, r.n - 1, r.n) for r in shards)
+    assert max(r.bytes for r in shards) < 1.1 * min(r.bytes for r in shards)
