@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmerge.functions import DEFAULT_MARK, default_mark, instant, jstr
+from feedmerge.functions import default_mark, instant, jstr
+from feedmerge.plans.common import only_active
+from feedmerge.plans.normalize import RUN_TIME
 from feedmerge.plans.scan import classify_responses
+from feedmerge.plans.sync import staged_rows
+from feedmerge.sinks import read_back
+from feedmerge.sinks.files import list_names
+from feedmerge.sinks.targets import TargetTables
 from feedmerge.sources import FACT_ENTITIES, explode_records, parse_responses
 
 _API_COLS = ["page_id", "scan_id", "source", "entity", "page", "fetched_at"]
@@ -135,37 +141,33 @@ def counts_from_changes(spark: SparkSession, changes_path: str) -> DataFrame:
 
 
 def run_fact_sync(
-    spark: SparkSession, landing_dir: str, schema: StructType, tenants: DataFrame, marks: DataFrame, out_dir: str,
-    files_per_trigger: int = 1, default: str = DEFAULT_MARK,
-) -> str:
-    """The fact load as a stream: parse, keep records at or after the marks, upsert by version.
-
-    ``marks`` ``(entity, source, mark)`` are taken when the stream starts and do not move.
-    The stream-static joins with the tenant list and the marks are broadcast.  A later
-    version replaces an earlier one only with a greater (updated_at, page_id, position).
-    Unparseable and non-200 responses go to ``<out>/rejects``.  Returns the change path.
+    spark: SparkSession, landing_dir: str, schema: StructType, tenants: DataFrame, targets: TargetTables, out_dir: str,
+    files_per_trigger: int = 1, run_time: str = RUN_TIME,
+) -> None:
+    """The fact load as a stream: each micro-batch is parsed, staged as text and merged into ``targets``.
+
+    Marks are taken when the stream first starts and do not move; a restart finds them in
+    ``<out>/marks``.  A landed version replaces an earlier one only if it is newer, and the targets
+    remember the last micro-batch they took, so a repeated one changes nothing.  Unparseable and
+    non-200 responses go to ``<out>/rejects``.
     """
-    stream = landed_stream(spark, landing_dir, schema, files_per_trigger)
-    facts = parsed_records(stream.filter(F.col("entity").isin(*FACT_ENTITIES)))
-    active = tenants.filter(F.col("isactive") == "Y").select("source")
-    facts = facts.join(F.broadcast(active), "source", "left_semi")
-    m = marks.select("entity", "source", F.col("mark").alias("_mark"))
-    facts = facts.join(F.broadcast(m), ["entity", "source"], "left").filter(
-        F.col("updated_at") >= F.coalesce(F.col("_mark"), default_mark(default))
-    )
-    # The record travels with its version, so the change table holds whole rows to merge.
-    record = F.to_json("rec")
-    agg = facts.groupBy("entity", "source", "id").agg(F.max(_version()).alias("v"), F.max_by(record, _version()).alias("record"))
-    q1 = _changes_sink(agg, f"{out_dir}/changes", f"{out_dir}/_checkpoints/facts")
-    q2 = _file_sink(rejected_responses(stream), f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects")
-    _await(q1, q2)
-    return f"{out_dir}/changes"
+    kept = "entity string, source string, _mark timestamp"
+    if not list_names(spark, f"{out_dir}/marks"):
+        targets.marks(FACT_ENTITIES).write.parquet(f"{out_dir}/marks")
+    marks = read_back(spark, f"{out_dir}/marks", kept)
+
+    def merge(pages: DataFrame, batch_id: int) -> None:
+        facts = only_active(parsed_records(pages), tenants).join(F.broadcast(marks), ["entity", "source"], "left")
+        facts = facts.filter(F.col("updated_at") >= F.coalesce("_mark", default_mark())).drop("_mark").persist()
+        try:
+            rows, columns = staged_rows(facts, tenants, run_time)
+            targets.merge(rows, FACT_ENTITIES, f"stream-{batch_id}", columns, stream=(out_dir, batch_id))
+        finally:
+            facts.unpersist()
 
-
-def fact_state(spark: SparkSession, changes_path: str, target_keys: DataFrame) -> DataFrame:
-    """Fact targets after the stream: streamed winners over the keys the targets held."""
-    latest = latest_from_changes(spark, changes_path, ("entity", "source", "id")).select(
-        "entity", "source", "id", F.col("updated_at").alias("s_updated_at")
+    stream = landed_stream(spark, landing_dir, schema, files_per_trigger)
+    merged = (
+        stream.filter(F.col("entity").isin(*FACT_ENTITIES)).writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/facts").trigger(availableNow=True).start()
     )
-    j = target_keys.join(latest, ["entity", "source", "id"], "full_outer")
-    return j.select("entity", "source", "id", F.coalesce("s_updated_at", "updated_at").alias("updated_at"))
+    _await(merged, _file_sink(rejected_responses(stream), f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects"))
