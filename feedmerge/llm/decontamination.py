@@ -45,7 +45,7 @@ def contained_items(
 
     Texts are compared as lower-case words, so spacing and punctuation don't matter.  NULL and
     empty texts hold nothing and are held by nothing.  An item of fewer than ``shingle_words``
-    words is found only in documents of exactly those words.  Repeated rows give one result
+    words is one shingle, and documents are searched for shingles of that length, too.  Repeated rows give one result
     row a pair; rows with a NULL id are left out.  Sketches and found pairs are broadcast up to
     ``broadcast_rows`` rows, items up to a hundredth of that, and joined by a shuffle beyond.
     """
@@ -57,17 +57,23 @@ def contained_items(
     corpus = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body")).filter("doc is not null and body is not null")
     # explode_outer: for a plain explode, the optimizer would copy the array into a filter below it.
     read = corpus.select("doc", words(F.col("body")).alias("_words"))
-    probes = read.select("doc", F.explode_outer(shingles(F.col("_words"), shingle_words, F.xxhash64)).alias("h"))
+    short = [r["n"] for r in tests.select(F.size("_words").alias("n")).filter(F.col("n").between(1, shingle_words - 1)).distinct().collect()]
+
+    def every_length(tokens: str, join) -> Column:
+        lengths = [shingles(F.col(tokens), n, join) for n in sorted(short)]
+        return F.concat(shingles(F.col(tokens), shingle_words, join), *lengths) if short else shingles(F.col(tokens), shingle_words, join)
+
+    probes = read.select("doc", F.explode_outer(every_length("_words", F.xxhash64)).alias("h"))
     found = probes.join(small(sketch_items(tests, shingle_words, threshold)), "h").select("doc", "item").distinct().checkpoint()
 
-    def phrases(tokens: str) -> Column:
-        return F.array_distinct(shingles(F.col(tokens), shingle_words, lambda s: F.array_join(s, " ")))
+    def joined(s: Column) -> Column:
+        return F.array_join(s, " ")
 
-    wanted = tests.select("item", "item_id", phrases("_words").alias("wanted"))
+    wanted = tests.select("item", "item_id", F.array_distinct(shingles(F.col("_words"), shingle_words, joined)).alias("wanted"))
     held = read.join(small(found.select("doc").distinct()), "doc", "left_semi")
     share = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
     return (
-        held.select("doc", phrases("_words").alias("held")).join(small(found), "doc")
+        held.select("doc", F.array_distinct(every_length("_words", joined)).alias("held")).join(small(found), "doc")
         .join(small(wanted, broadcast_rows // 100), "item")  # whole texts, so fewer of them
         .select("doc", "item_id", share.alias("containment")).filter(F.col("containment") >= threshold)
         .groupBy("doc", "item_id").agg(F.max("containment").alias("containment")).toDF(id_col, item_id, "containment")

@@ -40,6 +40,8 @@ INLINE = frozenset(
     "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+#: What follows the host, with the query: on many sites only that tells pages apart.
+ADDRESS = r"(?s)^.*?://[^/?#]*([^#]*)"
 #: Paths sampled for each range of a large host, about.
 SAMPLED = 50
 
@@ -56,14 +58,16 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool, str]] = []
         self.open: list[tuple[str, str, bool]] = []  # tag, what it is (hidden, article, a template place or ""), marked by its tag
+        self.places: list[str] = []  # template places among the open tags
+        self.tags: Counter[str] = Counter()  # of the open tags, so that no tag has to look through them all
+        self.kinds: Counter[str] = Counter()
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
-        if text and not any(kind == "hidden" for _, kind, _ in self.open):
-            place = next((kind for _, kind, _ in self.open if kind not in ("", "article")), "")
-            self.lines.append((text, any(kind == "article" for _, kind, _ in self.open), place))
+        if text and not self.kinds["hidden"]:
+            self.lines.append((text, self.kinds["article"] > 0, self.places[0] if self.places else ""))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("-", " ").replace("_", " ").split()} & MARKS
@@ -73,7 +77,7 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        if tag not in INLINE and any(t == "p" for t, _, _ in self.open):
+        if tag not in INLINE and self.tags["p"]:
             self.pop_to("p")  # a paragraph ends where the next block begins
         if tag in HIDDEN:
             kind = "hidden"
@@ -84,16 +88,28 @@ class PageLines(HTMLParser):
         else:
             kind = min(marks) if marks and tag not in ("html", "body") else ""
         self.open.append((tag, kind, bool(marks)))
-
-    def pop_to(self, tag: str) -> None:
-        while self.open and self.open.pop()[0] != tag:
-            pass
+        self.tags[tag] += 1
+        self.kinds[kind] += 1
+        if kind not in ("", "hidden", "article"):
+            self.places.append(kind)
+
+    def pop_to(self, tag: str) -> bool:
+        """Close tags up to the last open ``tag``; whether that one was marked."""
+        while True:
+            closed, kind, marked = self.open.pop()
+            self.tags[closed] -= 1
+            self.kinds[kind] -= 1
+            if kind not in ("", "hidden", "article"):
+                self.places.pop()
+            if closed == tag:
+                return marked
 
     def handle_endtag(self, tag: str) -> None:
-        entry = next((e for e in reversed(self.open) if e[0] == tag), None)
-        if tag not in INLINE or entry and entry[2]:
+        if tag not in INLINE:
+            self.end_block()
+        elif self.tags[tag] and next(marked for t, _, marked in reversed(self.open) if t == tag):
             self.end_block()
-        if entry:
+        if self.tags[tag]:
             self.pop_to(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -220,7 +236,8 @@ def extract_text(
     markup does not mark as template.  Very large hosts are sorted in ranges, with the same result.
     """
     ship_packages(pages.sparkSession, "feedmerge")
-    host, path = host_and_path(F.col("_url"))
+    host, _ = host_and_path(F.col("_url"))
+    path = F.regexp_extract(F.coalesce("_url", F.lit("")), ADDRESS, 1)
     slim = pages.select(F.struct(*keep).alias("_keep"), F.col(url_col).alias("_url"), F.col(html_col).alias("_html"))
     blocks = _block(slim, host, path, most_hosts, pages_per_block)
     read = blocks.select("_keep", "_blocks", host.alias("_host"), path.alias("_path"), _read_page("_html").alias("_page"))

@@ -49,6 +49,19 @@ def test_alignment_is_a_longest_common_subsequence():
         assert len(shared_lines(keys(a), keys(b))) == longest(a, b)
 
 
+def test_pages_that_differ_in_the_query_only_meet_their_neighbour(spark):
+    texts = [prose(900 + i, 8) for i in range(12)]
+    rows = [(i, f"http://a.com/index.php?id={100 + i if i < 6 else 200 + i}", page(f"<div>{'News' if i < 6 else 'Sport'} desk</div><div>{t}</div>")) for i, t in enumerate(texts)]
+    for block in (1000, 2):
+        got = rows_by(extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"), pages_per_block=block), "page_id")
+        assert [got[i].text for i in range(12)] == texts
+
+
+def test_a_page_of_unclosed_tags_is_parsed_in_one_go():
+    lines = page_lines("<div>x<b>y" * 100_000)
+    assert len(lines) == 100_000
+
+
 def test_broken_markup_keeps_its_text():
     text = [t for t, _, _ in page_lines("<p>a<b>b</p></i><div>c<p>d &unknown; <3 </div")]
     assert text[0] == "ab" and "c" in text and text[-1].startswith("d &unknown;")
