@@ -268,15 +268,10 @@ def latest_version_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_candidates(landing(spark, data_dir)).select("source", "id", "updated_at", "origin")
 
 
-def candidate_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate records of all sources grouped into persons through shared emails or phones."""
-    L = landing(spark, data_dir)
-    cands = current_candidates(L).select(
-        "source", "id", normalized_email("email").alias("email"), normalized_phone("phone").alias("phone")
-    )
-    node = F.struct("source", "id")
-    links = cands.select(
-        node.alias("node"),
+def person_clusters(contacts: DataFrame) -> DataFrame:
+    """``(source, id, cluster_id, cluster_size)``: records grouped through shared values of ``email`` or ``phone``."""
+    links = contacts.select(
+        F.struct("source", "id").alias("node"),
         F.explode(F.array(F.concat(F.lit("e:"), "email"), F.concat(F.lit("p:"), "phone"))).alias("key"),
     )
     labels = connected_components(links)
@@ -288,6 +283,12 @@ def candidate_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def candidate_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate records of all sources grouped into persons through shared emails or phones."""
+    return person_clusters(current_candidates(landing(spark, data_dir)).select(
+        "source", "id", normalized_email("email").alias("email"), normalized_phone("phone").alias("phone")))
+
+
 _SUMMARY = r"^Number of rows inserted: (\d+) / Updated: (\d+)$"
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from feedmerge.plans.oracles import oracle_queries
 
-MODULES = ["scan", "normalize", "facts", "related", "reports", "sync", "hiring", "streams"]
+MODULES = ["scan", "normalize", "facts", "related", "reports", "sync", "hiring", "people", "changes", "streams"]
 
 
 def job(name):
