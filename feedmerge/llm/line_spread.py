@@ -53,12 +53,14 @@ def drop_widespread_lines(
     ensure_checkpoint_dir(docs.sparkSession)
     parts = F.split(F.col(text_col), "\n")
     hashes = F.array_compact(F.array_distinct(F.transform(parts, line_hash)))
-    lines = docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.explode_outer(hashes).alias("line")).filter("line is not null")
+    # The text's hash beside the id: documents without an id would otherwise share one key.
+    key = F.xxhash64(text_col)
+    lines = docs.select(F.col(id_col).alias("id"), key.alias("text_hash"), F.col(site_col).alias("site"), F.explode_outer(hashes).alias("line")).filter("line is not null")
     lines = lines.checkpoint()  # ids and hashes only; the texts are split once
     wide = widespread_lines(lines.select("line", "site"), min_sites).checkpoint()
-    cuts = lines.join(wide, "line").groupBy("id").agg(F.collect_set("line").alias("_cuts")).withColumnRenamed("id", "_id")
+    cuts = lines.join(wide, "line").groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("line").alias("_cuts"))
     kept = F.filter(parts, lambda line: ~F.coalesce(F.array_contains("_cuts", line_hash(line)), F.lit(False)))
-    joined = docs.drop("n_lines_cut").join(cuts, docs[id_col].eqNullSafe(F.col("_id")), "left")
+    joined = docs.drop("n_lines_cut").join(cuts, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash")), "left")
     cut = F.when(F.col("_cuts").isNotNull() & F.col(text_col).isNotNull(), F.size(parts) - F.size(kept)).otherwise(0)
     text = F.when(F.col("_cuts").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col(text_col))
     others = [c for c in docs.columns if c != "n_lines_cut"]

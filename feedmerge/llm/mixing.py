@@ -14,6 +14,7 @@ twice.  A hash of the id decides, so a second run takes the same documents.
 from __future__ import annotations
 
 import itertools
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from feedmerge.llm.labelled import labelled_texts, sample_per_class
 from feedmerge.sinks.shipping import ship_packages
 from feedmerge.sinks.workspace import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -98,6 +101,16 @@ def domain_rates(gram: np.ndarray, targets: np.ndarray, steps: int = 5000) -> np
     return rates
 
 
+def missed_targets(gram: np.ndarray, rates: np.ndarray, targets: dict[str, float], by: float = 0.01) -> dict[str, float]:
+    """Expected token shares of the domains that miss their target share by more than ``by``.
+
+    Uncertain posteriors can make targets unreachable: who may be toxic can't be dropped alone.
+    """
+    totals, wanted = gram @ rates, np.array(list(targets.values()))
+    shares = totals / max(totals.sum(), 1e-300)
+    return {d: float(s) for d, s, w in zip(targets, shares, wanted / wanted.sum()) if totals.sum() > 0 and abs(s - w) > by}
+
+
 def mixing_rates(
     docs: DataFrame, labels: DataFrame, targets: dict[str, float], anchor: str, id_col: str = "doc_id", text_col: str = "text",
     domain_col: str = "domain", per_domain: int = 2000, tolerance: float = 0.05,
@@ -108,7 +121,8 @@ def mixing_rates(
     ``anchor`` domain keeps the tokens it has.  ``labels`` gives ``(id, domain)`` for some
     documents, of which about ``per_domain`` of each domain are learned from; labels outside
     ``targets`` are ignored.  A rate within ``tolerance`` of a whole number counts as that number,
-    so documents are not dropped or doubled for small doubts about their domain.  NULL and empty texts have no tokens and the posterior of a text without telling words.
+    so documents are not dropped or doubled for small doubts about their domain.  Targets that the
+    rates cannot reach are logged with the share to expect.  NULL and empty texts have no tokens and the posterior of a text without telling words.
     Repeated rows get the same rate and copies; an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -129,6 +143,8 @@ def mixing_rates(
     gram = np.array([v or 0.0 for v in seen.agg(*[F.sum(F.col("tokens") * a * b) for a in p for b in p]).first()]).reshape(len(p), -1)
     weights, at = np.array(list(targets.values())), domains.index(anchor)
     rates = domain_rates(gram, weights / weights[at] * gram[at].sum())
+    for domain, share in missed_targets(gram, rates, targets).items():
+        log.warning("domain %s is expected to get %.1f %% of the tokens instead of %.1f %%", domain, 100 * share, 100 * targets[domain] / weights.sum())
     rate = sum((a * float(r) for a, r in zip(p, rates)), F.lit(0.0))
     draw = F.pmod(F.xxhash64("id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     drawn = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")

@@ -5,6 +5,10 @@ or simply very many different names at one place) becomes a wildcard.  Sibling b
 labelled shares of bad URLs do not differ measurably are merged, so that evidence adds up.
 What is left are templates such as ``/en/*``; a template is rejected when its smoothed share of
 bad URLs is high.  Without evidence a template passes.
+
+Rules label the URLs that they cover, and words that unwanted sites carry in their names label
+the others.  Such a word alone condemns nothing: a health site's page about poker goes with the
+clean pages around it.
 """
 
 from __future__ import annotations
@@ -19,6 +23,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 #: A segment that is an identifier by its looks: it holds a digit.
 IDENTIFIER = r"[0-9]"
+#: Words that mark a URL as an example of an unwanted one.
+UNWANTED = (
+    "adult ads bet bets betting casino escort escorts gambling jackpot malware phishing pills poker porn roulette sex slots spam tracker "
+    "torrent torrents viagra warez xxx").split()
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -41,21 +49,23 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
 
 
 def rejected_shapes(
-    urls: DataFrame, levels: int = 4, max_names: int = 32, min_share: float = 0.05, min_z: float = 2.0, smoothing: float = 1.0, purity: float = 0.9,
+    urls: DataFrame, max_names: int = 32, min_share: float = 0.05, min_z: float = 2.0, smoothing: float = 1.0, purity: float = 0.7,
 ) -> DataFrame:
     """``(host, shape)`` of the paths whose template is mostly bad.
 
     ``urls`` has ``host``, ``shape`` (array of segments) and ``bad``: true, false, or NULL where
-    unlabelled.  At a place with more than ``max_names`` names, those with less than
-    ``min_share`` of its URLs become a wildcard.  Branches merge unless their bad shares differ
-    by ``min_z`` standard errors; a branch without labels stays alone.
+    unlabelled.  A template is split by its next segment as long as it holds both good and bad
+    URLs, however deep that is.  At a place with more than ``max_names`` names, those with less
+    than ``min_share`` of its URLs become a wildcard.  Branches merge unless their bad shares
+    differ by ``min_z`` standard errors; a branch without labels stays alone.  By default two
+    URLs without a good one beside them reject a template, and a single one never does.
     """
     sums = [F.sum(c).alias(c) for c in ("n", "labelled", "bad")]
-    tree = urls.groupBy("host", "shape").agg(F.count("*").alias("n"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
-    tree = tree.withColumn("template", F.lit("")).checkpoint()
-    at = ["host", "template", "segment"]
-    for level in range(levels):
-        placed = tree.withColumn("segment", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
+    counted = urls.groupBy("host", "shape").agg(F.count("*").alias("n"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
+    split = counted.withColumn("template", F.lit("")).checkpoint()
+    tree, level, at = split.limit(0), 0, ["host", "template", "segment"]
+    while not split.isEmpty():
+        placed = split.withColumn("segment", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
         names = placed.groupBy(at).agg(*sums)
         whole = names.groupBy("host", "template").agg(F.count("*").alias("names"), *[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "bad")])
         rest = F.col("all_labelled") - F.col("labelled")
@@ -64,19 +74,30 @@ def rejected_shapes(
         apart = F.abs(F.col("bad") / F.col("labelled") - (F.col("all_bad") - F.col("bad")) / rest)
         merged = F.when((F.col("labelled") > 0) & (rest > 0), apart <= min_z * error).otherwise(False)
         rare = (F.col("names") > max_names) & (F.col("n") < min_share * F.col("all_n"))
-        step = F.when(F.col("segment") == "", "").when(rare, "/*").when(merged, "/~").otherwise(F.concat(F.lit("/"), "segment"))
-        steps = names.join(whole, ["host", "template"]).select(*at, step.alias("step"))
-        tree = placed.join(steps, at).select("host", "shape", "n", "labelled", "bad", F.concat("template", "step").alias("template")).checkpoint()
+        mixed = (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_labelled"))
+        step = F.when(~mixed | (F.col("segment") == ""), "").when(rare, "/*").when(merged, "/~").otherwise(F.concat(F.lit("/"), "segment"))
+        steps = names.join(whole, ["host", "template"]).select(*at, step.alias("step"), mixed.alias("mixed"))
+        level += 1
+        deeper = F.col("mixed") & (F.size("shape") > level)
+        moved = placed.join(steps, at).select("host", "shape", "n", "labelled", "bad", F.concat("template", "step").alias("template"), deeper.alias("deeper")).checkpoint()
+        tree = tree.unionByName(moved.filter("not deeper").drop("deeper"))
+        split = moved.filter("deeper").drop("deeper")
     evidence = tree.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
     bad = evidence.filter((F.col("bad") + smoothing) / (F.col("labelled") + 2 * smoothing) >= purity)
     return tree.join(bad, ["host", "template"], "left_semi").select("host", "shape")
 
 
-def filter_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url", levels: int = 4) -> DataFrame:
+def names_unwanted(host: Column, path: Column) -> Column:
+    """Whether a word of ``UNWANTED`` stands in the host or path; NULL without a host."""
+    words = F.split(F.lower(F.concat_ws("/", host, path)), "[^a-z]+")
+    return F.when(host != "", F.arrays_overlap(words, F.lit(UNWANTED)))
+
+
+def filter_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
-    A fitting rule decides.  URLs under rules are the labelled examples from which the template
-    tree learns to judge the others.  URLs without a host share one empty host and pass.  Every
+    A fitting rule decides.  For the others the template tree does, which learns from the rules'
+    verdicts and from ``names_unwanted``.  URLs without a host share one empty host and pass.  Every
     row is kept, repeated ones too; existing columns of these names are replaced.
     """
     ensure_checkpoint_dir(pages.sparkSession)
@@ -84,11 +105,10 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url", l
     parsed = pages.withColumns({"_host": host, "_path": path})
     rule, verdict = matching_rule(F.col("_host"), F.col("_path"), rules)
     segments = F.filter(F.split("_path", "/"), lambda s: s != "")
-    generalised = F.transform(segments, lambda s: F.when(s.rlike(IDENTIFIER), "*").otherwise(s))
-    # Segments past the last level count as one more, "**".
-    shape = F.when(F.size(generalised) > levels, F.concat(F.slice(generalised, 1, levels - 1), F.array(F.lit("**")))).otherwise(generalised)
+    shape = F.transform(segments, lambda s: F.when(s.rlike(IDENTIFIER), "*").otherwise(s))
     judged = parsed.withColumns({"_rule": rule, "_verdict": verdict, "_shape": shape})
-    shapes = rejected_shapes(judged.select(F.col("_host").alias("host"), F.col("_shape").alias("shape"), (F.col("_verdict") == "block").alias("bad")), levels)
+    label = F.coalesce(F.col("_verdict") == "block", names_unwanted(F.col("_host"), F.col("_path")))
+    shapes = rejected_shapes(judged.select(F.col("_host").alias("host"), F.col("_shape").alias("shape"), label.alias("bad")))
     bad = shapes.select(F.col("host").alias("_host"), F.col("shape").alias("_shape"), F.lit("block").alias("_learned"))
     return judged.join(bad, ["_host", "_shape"], "left").withColumns({
         "host": F.col("_host"), "path": F.col("_path"), "rule": F.col("_rule"), "verdict": F.coalesce("_verdict", "_learned", F.lit("allow")),

@@ -32,3 +32,10 @@ def test_spread_near_and_far_from_the_threshold_is_exact(spark):
     got = widespread_lines(spark.createDataFrame(lines, "line bigint, site string"), min_sites=30)
     assert sorted(r.line for r in got.collect()) == list(range(30, 60))
     assert widespread_lines(spark.createDataFrame([], "line bigint, site string"), 5).count() == 0
+
+
+def test_documents_without_an_id_are_kept_apart(spark):
+    wide = prose(1, 9)
+    rows = [(None, f"{prose(1000 + i, 9)}\n{wide}" if i % 2 else prose(1000 + i, 9), f"s{i % 9}") for i in range(200)]
+    got = drop_widespread_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert sorted((r.text, r.n_lines_cut) for r in got.collect()) == sorted((prose(1000 + i, 9), i % 2) for i in range(200))

@@ -1,7 +1,7 @@
 import numpy as np
 from helpers import prose, rows_by
 
-from feedmerge.llm.mixing import domain_rates, mix, mixing_rates
+from feedmerge.llm.mixing import domain_rates, missed_targets, mix, mixing_rates
 
 
 def corpus(spark):
@@ -27,6 +27,13 @@ def test_rates_solve_the_least_squares_problem():
     assert all(error <= np.linalg.norm(gram @ np.maximum(0, got + rng.normal(0, 0.1, 3)) - target) + 1e-6 for _ in range(200))
 
 
+def test_missed_targets_are_named():
+    gram = np.array([[8.0, 2.0], [2.0, 1.0]])
+    assert missed_targets(np.diag([4.0, 1.0]), np.array([1.0, 0.0]), {"clean": 1.0, "toxic": 0.0}) == {}
+    assert missed_targets(gram, np.array([1.0, 0.0]), {"clean": 1.0, "toxic": 0.0}) == {"clean": 0.8, "toxic": 0.2}
+    assert missed_targets(gram * 0, np.ones(2), {"clean": 1.0, "toxic": 0.0}) == {}
+
+
 def test_token_shares_meet_the_targets(spark):
     docs, labels = corpus(spark)
     targets = {"law": 0.6, "food": 0.4, "spam": 0.0}
