@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from feedmerge.plans.common import active_sources, entity_records, with_entities
 from feedmerge.plans.sync import SyncRun
 from feedmerge.sources import ENTITIES
-from feedmerge.sources.api import Client, land_links, land_scans, related_links
+from feedmerge.sources.api import land_links, land_scans, related_links
+from feedmerge.sources.client import Client
 
 
 def live_sync(run: SyncRun, base_url: str, client: Client = Client()) -> DataFrame:

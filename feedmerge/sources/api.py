@@ -5,11 +5,6 @@ count then tells which pages remain, and those are spread over tasks.  A first p
 never succeeds lands its errors, and the scan counts as incomplete: it is never taken for a
 scan of one page.
 
-Requests go through a *transport*, a function ``(url, params, source, context) -> (status,
-body)`` named as ``"module:function"`` so executors can import it; ``context`` is one text
-handed to it.  The default transport uses the standard library and reads ``context`` as a
-headers provider (also ``"module:function"``, ``source -> dict``), asked for each tenant's
-credentials on the executor, so credentials never travel through options, plans or logs.
 Non-200 responses are landed too: 429 and 5xx are retried with growing pauses, any other
 status ends that page.
 """
@@ -17,11 +12,8 @@ status ends that page.
 from __future__ import annotations
 
 import datetime as _dt
-import importlib
 import json
-import time
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,68 +22,14 @@ from pyspark.sql import functions as F
 from feedmerge.functions import jstr
 from feedmerge.sinks.shipping import ship_packages
 from feedmerge.sinks.writers import read_back
+from feedmerge.sources.client import PAGE_SCHEMA, SCAN_BITS, Client
 from feedmerge.sources.entities import ENTITIES
+from feedmerge.sources.scans import read_pages
 
-PAGE_SCHEMA = (
-    "page_id bigint, scan_id bigint, source string, entity string, page int, "
-    "fetched_at timestamp, http_status int, body string"
-)
 LINK_SCHEMA = "response_id bigint, source string, url string, page int, fetched_at timestamp, http_status int, body string"
-
-RETRYABLE = {429, 500, 502, 503, 504}
-#: Bits of an id for the scan's number in its run, the page and the attempt; the minute of the run stands above.
-SCAN_BITS, PAGE_BITS, ATTEMPT_BITS = 15, 21, 3
 EPOCH = _dt.datetime(2020, 1, 1, tzinfo=_dt.timezone.utc)
 
 
-def load_callable(spec: str) -> Callable:
-    """Import ``"package.module:function"``."""
-    mod, _, fn = spec.partition(":")
-    return getattr(importlib.import_module(mod), fn)
-
-
-def http_transport(url: str, params: dict | None, source: str, headers_provider: str | None = None,
-                   timeout: float = 60.0) -> tuple[int, str]:  # context: the headers provider
-    """GET with the standard library; headers come from ``headers_provider(source)``."""
-    import urllib.error
-    import urllib.parse
-    import urllib.request
-
-    headers = load_callable(headers_provider)(source) if headers_provider else {}
-    full = url + ("?" + urllib.parse.urlencode(params) if params else "")
-    req = urllib.request.Request(full, headers=headers)
-    try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
-
-
-@dataclass(frozen=True)
-class Client:
-    """How to ask: transport, its context, page size and retries (7 at most)."""
-
-    transport: str = "feedmerge.sources.api:http_transport"
-    context: str | None = None
-    page_size: int = 30
-    max_retries: int = 5
-    backoff: float = 1.0
-
-    def packages(self) -> list[str]:
-        """What executors must be able to import."""
-        return sorted({"feedmerge", self.transport.partition(":")[0].split(".")[0]})
-
-    def responses(self, url: str, params: dict, source: str, page: int | None) -> Iterator[tuple[int, _dt.datetime, int, str]]:
-        """Every response of one request, ``(attempt, time, status, body)``, until one is final."""
-        asked = dict(params) if page is None else {**params, "page[number]": page, "page[size]": self.page_size}
-        for attempt in range(min(self.max_retries, (1 << ATTEMPT_BITS) - 1) + 1):
-            status, body = load_callable(self.transport)(url, asked, source, self.context)
-            yield attempt, _dt.datetime.now(_dt.timezone.utc), status, body
-            if status not in RETRYABLE:
-                return
-            time.sleep(min(self.backoff * 2**attempt, 30.0))
-
-
 def page_count(body: str) -> int:
     """Announced number of pages; 1 for a body that doesn't say."""
     try:
@@ -117,34 +55,22 @@ def scan_requests(plan: DataFrame, base_url: str, started: _dt.datetime, marks:
         mark = known.get((r["entity"], r["source"]))
         if mark is not None:
             params["filter[updated-at][from]"] = mark.astimezone(_dt.timezone.utc).isoformat(timespec="milliseconds")
-        rows.append((minute << SCAN_BITS | n, r["source"], r["entity"], f"{base_url.rstrip('/')}/{spec.endpoint}", params, spec.paged, 1))
-    schema = "scan_id bigint, source string, entity string, url string, params map<string,string>, paged boolean, page int"
+        rows.append((minute << SCAN_BITS | n, r["source"], r["entity"], f"{base_url.rstrip('/')}/{spec.endpoint}", params, spec.paged))
+    schema = "scan_id bigint, source string, entity string, url string, params map<string,string>, paged boolean"
     return plan.sparkSession.createDataFrame(rows, schema)
 
 
-def fetch_pages(requests: DataFrame, client: Client) -> DataFrame:
-    """Every response to every requested page; a task holds one page at a time."""
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for r in batch.itertuples(index=False):
-                for attempt, at, status, body in client.responses(r.url, dict(r.params), r.source, r.page if r.paged else None):
-                    page_id = (r.scan_id << PAGE_BITS | r.page) << ATTEMPT_BITS | attempt
-                    yield pd.DataFrame([(page_id, r.scan_id, r.source, r.entity, r.page, at, status, body)], columns=[
-                        "page_id", "scan_id", "source", "entity", "page", "fetched_at", "http_status", "body"])
-
-    return requests.mapInPandas(fetch, PAGE_SCHEMA)
-
-
 def land_scans(plan: DataFrame, base_url: str, folder: str, client: Client = Client(), marks: DataFrame | None = None) -> DataFrame:
     """Fetch every scan of ``plan`` once, write the responses to ``folder`` and return them."""
     spark = plan.sparkSession
-    ship_packages(spark, *client.packages())
-    first = scan_requests(plan, base_url, _dt.datetime.now(_dt.timezone.utc), marks)
-    fetch_pages(first.repartition("scan_id"), client).write.parquet(folder)
+    scans = [r.asDict() | {"first": 1, "last": 1} for r in scan_requests(plan, base_url, _dt.datetime.now(_dt.timezone.utc), marks).collect()]
+    read_pages(spark, scans, client).write.parquet(folder)
     pages = F.get_json_object("body", "$.meta.page-count").cast("int")
     counts = read_back(spark, folder, PAGE_SCHEMA).filter("http_status = 200").groupBy("scan_id").agg(F.max(pages).alias("pages"))
-    rest = first.filter("paged").join(counts, "scan_id").filter("pages > 1").withColumn("page", F.explode(F.sequence(F.lit(2), "pages"))).drop("pages")
-    fetch_pages(rest.repartition("scan_id", "page"), client).write.mode("append").parquet(folder)
+    last = {r["scan_id"]: r["pages"] or 1 for r in counts.collect()}  # one row for each scan
+    rest = [s | {"first": 2, "last": last.get(s["scan_id"], 1)} for s in scans if s["paged"] and last.get(s["scan_id"], 1) > 1]
+    if rest:
+        read_pages(spark, rest, client).write.mode("append").parquet(folder)
     return read_back(spark, folder, PAGE_SCHEMA)
 
 

@@ -10,7 +10,9 @@ from feed import write_feed
 from feedmerge.plans.common import landing
 from feedmerge.plans.live import live_sync
 from feedmerge.plans.sync import LOADS, sync_run
-from feedmerge.sources.api import Client, land_links, land_scans, scan_requests
+from feedmerge.sources.api import land_links, land_scans, scan_requests
+from feedmerge.sources.client import Client
+from feedmerge.sources.scans import read_pages
 
 
 @pytest.fixture
@@ -28,6 +30,16 @@ def test_a_first_page_that_fails_once_does_not_shorten_the_scan(spark, tmp_path,
     assert len(open(f"{tmp_path}/asked").readlines()) == len(rows)  # landed once, however often it is read
 
 
+def test_pages_are_read_in_ranges(spark, tmp_path, client):
+    scan = {"scan_id": 7, "source": "s1", "entity": "job", "url": "http://api/jobs", "params": {}, "paged": True, "first": 2, "last": 8}
+    pages = read_pages(spark, [scan], client, pages_per_partition=3)
+    pages.write.parquet(f"{tmp_path}/pages")
+    rows = spark.read.parquet(f"{tmp_path}/pages").collect()
+    assert pages.rdd.getNumPartitions() == 3
+    assert sorted(r["page"] for r in rows) == list(range(2, 9)) and {r["scan_id"] for r in rows} == {7}
+    assert len(open(f"{tmp_path}/asked").readlines()) == 7
+
+
 def test_ids_grow_from_run_to_run_and_marks_are_sent(spark):
     plan = spark.createDataFrame([("s1", "job"), ("s2", "job")], "source string, entity string")
     marks = spark.createDataFrame([("job", "s1", dt.datetime(2024, 5, 1, 8))], "entity string, source string, _mark timestamp")
