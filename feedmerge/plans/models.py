@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from feedmerge.functions import referring_host
 from feedmerge.plans.common import landing
 from feedmerge.plans.reports import applications_with_stage
+from feedmerge.sinks import new_run_dir
 
 CATEGORICAL = ["source", "host", "job_key", "sourced"]
 NUMERIC = ["cover_letter_chars", "age_days", "stage_known"]
@@ -51,14 +52,22 @@ def hire_pipeline(num_features: int = 1 << 12, reg: float = 0.01) -> Pipeline:
 
 
 def fit_hire_model(features: DataFrame) -> PipelineModel:
-    return hire_pipeline().fit(features.filter(F.col("label").isNotNull()))
+    """The model learned from the decided applications, saved in a fresh run folder and loaded from there.
+
+    A model just fitted holds a summary of its training, and with it the Spark session.  Once
+    that session has observed metrics of any DataFrame, as merges do, it can't be sent to
+    tasks, nor can the model.  A loaded model has no such summary.
+    """
+    path = new_run_dir(features.sparkSession, "hire_model") + "/model"
+    hire_pipeline().fit(features.filter(F.col("label").isNotNull())).save(path)
+    return PipelineModel.load(path)
 
 
 def held_out_auc(features: DataFrame, seed: int = 7) -> float:
     """Area under ROC on a 20% hold-out of the decided applications."""
     decided = features.filter(F.col("label").isNotNull())
     train, test = decided.randomSplit([0.8, 0.2], seed=seed)
-    model = hire_pipeline().fit(train)
+    model = fit_hire_model(train)
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
 
 
